@@ -11,7 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadfold.operators import integrity, lookups, metrics, rankings, relations, threads
+from threadfold.operators import (
+    integrity,
+    lookups,
+    metrics,
+    rankings,
+    relations,
+    reply_graph,
+    threads,
+)
 from threadfold.sources.tables import load_forum, project_entity, read_table
 
 # ---- typed loads -------------------------------------------------------------
@@ -190,3 +198,26 @@ def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def users_without_questions(spark: SparkSession, root: str) -> DataFrame:
     return rankings.users_without_questions(load_forum(spark, root))
+
+
+# ---- reply threads -------------------------------------------------------------
+
+
+def reply_thread_roots(spark: SparkSession, root: str) -> DataFrame:
+    return reply_graph.thread_roots(load_forum(spark, root))
+
+
+def reply_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return reply_graph.reply_cycles(load_forum(spark, root))
+
+
+def reply_descendants(spark: SparkSession, root: str) -> DataFrame:
+    return reply_graph.reply_descendants(load_forum(spark, root))
+
+
+def reply_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reply_graph.reply_descendant_counts(load_forum(spark, root))
+
+
+def question_thread_shape(spark: SparkSession, root: str) -> DataFrame:
+    return reply_graph.question_thread_shape(load_forum(spark, root))
