@@ -113,6 +113,41 @@ def integrity_audit(forum: Forum) -> DataFrame:
     return not_null.unionByName(pk).unionByName(fk)
 
 
+def audit_table(forum: Forum, table: str) -> DataFrame:
+    """The violations located in one table: its nulls, repeated ids and dangling references."""
+    required = {table: S.REQUIRED[table]}
+    not_null = check_not_null(forum, required).select(
+        F.lit("not_null").alias("check"),
+        "table_name",
+        "column_name",
+        F.lit(None).cast("bigint").alias("key_value"),
+        "num_rows",
+    )
+    frames = [not_null]
+    if table in S.PRIMARY_KEYS:
+        key = S.PRIMARY_KEYS[table]
+        frames.append(
+            forum.table(table)
+            .where(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("num_rows"))
+            .where(F.col("num_rows") > 1)
+            .select(
+                F.lit("primary_key").alias("check"),
+                F.lit(table).alias("table_name"),
+                F.lit(key).alias("column_name"),
+                "key_value",
+                F.col("num_rows").cast("bigint").alias("num_rows"),
+            )
+        )
+    refs = tuple(r for r in S.REFERENCES if r[0] == table)
+    if refs:
+        frames.append(
+            check_foreign_keys(forum, refs).select(F.lit("foreign_key").alias("check"), *_AUDIT_COLS)
+        )
+    return _union(frames)
+
+
 def repeated_links(forum: Forum) -> DataFrame:
     """Follow and like pairs stored more than once, with their row counts."""
     frames = [
