@@ -18,6 +18,7 @@ from threadfold.operators import (
     rankings,
     relations,
     reply_graph,
+    sketches,
     threads,
 )
 from threadfold.sources.tables import load_forum, project_entity, read_table
@@ -221,3 +222,22 @@ def reply_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def question_thread_shape(spark: SparkSession, root: str) -> DataFrame:
     return reply_graph.question_thread_shape(load_forum(spark, root))
+
+
+# ---- approximate summaries ---------------------------------------------------------
+
+
+def approx_distinct_likers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_likers(load_forum(spark, root))
+
+
+def approx_like_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_like_count_quantiles(load_forum(spark, root))
+
+
+def approx_most_liked(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_most_liked(load_forum(spark, root), 10)
+
+
+def approx_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_active_users(load_forum(spark, root))

@@ -8,6 +8,8 @@ of any single machine.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the forum jobs are planned for: adaptive execution re-plans joins
@@ -41,13 +43,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for snapshots and streaming progress.
 
     Read from ``spark.checkpoint.dir`` (session or cluster setting), falling
-    back to a directory set with ``SparkContext.setCheckpointDir``.
+    back to a directory set with ``SparkContext.setCheckpointDir``. Only a
+    session running in local mode with neither set gets a fresh scratch
+    folder of its own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="threadfold-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
