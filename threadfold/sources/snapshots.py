@@ -28,7 +28,7 @@ from threadfold.session import work_root
 MARKER = "_COMMITTED"
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,17 +36,17 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def _statuses(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    fs, jpath, _ = _hadoop(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return [(path, -1, -1)]
     found = []
@@ -74,7 +74,7 @@ def snapshot_location(spark: SparkSession, job: str, key: str) -> str:
 
 
 def _attempts(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
-    fs, jpath, jvm = _hadoop(spark, location)
+    fs, jpath, jvm = hadoop_fs(spark, location)
     if not fs.exists(jpath):
         return []
     found = []
@@ -128,6 +128,6 @@ def publish(
         key = (sort_keys or {}).get(name)
         out = df.sortWithinPartitions(key) if key else df
         out.write.mode("errorifexists").parquet(f"{target}/{name}")
-    fs, _, jvm = _hadoop(spark, target)
+    fs, _, jvm = hadoop_fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), False).close()
     return Snapshot(target, names, written=True)

@@ -1,0 +1,98 @@
+"""Applying user changes as they stream in.
+
+Changes may arrive out of ``seq`` order and more than once. Each micro-batch
+publishes one epoch with two tables:
+
+* ``updates``: per id named in the batch, its highest-``seq`` change;
+* ``inserts``: the batch's null-id changes not seen in an earlier epoch
+  (matched by ``seq``), each with a new id above every id handed out so far.
+
+The current table applies, per stored id, the highest-``seq`` update over
+all epochs, so a late-arriving older change never overrides a newer one,
+and appends every inserted row. Ids of inserted rows are fixed when their
+epoch commits and never change afterwards.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from threadfold import schema as S
+from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id
+from threadfold.streaming.landing import batch_stream, read_log, run_until_caught_up, write_epoch
+
+UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("fname", T.StringType()),
+        T.StructField("lname", T.StringType()),
+    ]
+)
+INSERT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("fname", T.StringType()),
+        T.StructField("lname", T.StringType()),
+    ]
+)
+
+
+def stream_save_users(
+    spark: SparkSession,
+    users: DataFrame,
+    landing: str,
+    location: str,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the change stream until caught up and return the current users table."""
+    log = f"{location}/changes"
+    stored_max = max_id(users)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        unique = batch.dropDuplicates(["seq"])
+        updates = latest_by_key(unique, "id", "seq", ["seq", "fname", "lname"])
+        earlier = read_log(spark, log, "inserts", INSERT_SCHEMA, before=epoch_id)
+        fresh = unique.where(F.col("id").isNull()).join(
+            earlier.select("seq"), "seq", "left_anti"
+        )
+        offset = max(stored_max, max_id(earlier))
+        inserts = assign_dense_ids(fresh.drop("id"), "seq", offset)
+        write_epoch(
+            spark,
+            log,
+            epoch_id,
+            {
+                "updates": updates.select(*UPDATE_SCHEMA.fieldNames()),
+                "inserts": inserts.select(*INSERT_SCHEMA.fieldNames()),
+            },
+        )
+
+    stream = batch_stream(spark, landing, S.USER_CHANGES, files_per_trigger)
+    run_until_caught_up(
+        stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
+    )
+    return current_users(spark, users, log)
+
+
+def current_users(spark: SparkSession, users: DataFrame, log: str) -> DataFrame:
+    """Stored users with every committed change applied, plus inserted users."""
+    updates = read_log(spark, log, "updates", UPDATE_SCHEMA)
+    latest = latest_by_key(updates, "id", "seq", ["fname", "lname"]).select(
+        "id", F.col("fname").alias("_fname"), F.col("lname").alias("_lname"), F.lit(True).alias("_hit")
+    )
+    hit = F.col("_hit").isNotNull()
+    applied = (
+        users.select(*S.columns("users"))
+        .join(latest, "id", "left")
+        .select(
+            "id",
+            F.when(hit, F.col("_fname")).otherwise(F.col("fname")).alias("fname"),
+            F.when(hit, F.col("_lname")).otherwise(F.col("lname")).alias("lname"),
+        )
+    )
+    inserted = read_log(spark, log, "inserts", INSERT_SCHEMA).select(*S.columns("users"))
+    return applied.unionByName(inserted)
