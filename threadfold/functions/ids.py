@@ -39,13 +39,18 @@ def latest_by_key(changes: DataFrame, key: str, order: str, columns: list[str])
     )
 
 
-def assign_dense_ids(df: DataFrame, order: str, offset: int, id_col: str = "id") -> DataFrame:
-    """Add ``id_col`` = ``offset`` + the 1-based rank of ``order`` (unique values)."""
+def assign_dense_ids(df: DataFrame, order, offset: int, id_col: str = "id") -> DataFrame:
+    """Add ``id_col`` = ``offset`` + the 1-based position in ``order``.
+
+    ``order`` is a column name or a list of sort columns that together are
+    unique per row, so positions are deterministic.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    keys = [F.col(order).asc()] if isinstance(order, str) else list(order)
     tagged = (
-        df.repartitionByRange(F.col(order).asc())
-        .sortWithinPartitions(order)
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -70,6 +75,41 @@ def assign_dense_ids(df: DataFrame, order: str, offset: int, id_col: str = "id")
     )
 
 
+def rank_within(df: DataFrame, group: str, order: list, rank_col: str = "rank") -> DataFrame:
+    """Add the 1-based position of each row inside its ``group`` under ``order``.
+
+    Positions come from one global range-partitioned order of
+    ``(group, *order)``, so a group holding a third of all rows is spread over
+    many tasks instead of being buffered by one window task.
+    """
+    placed = assign_dense_ids(df, [F.col(group).asc(), *order], 0, "_pos")
+    starts = placed.groupBy(group).agg(F.min("_pos").alias("_start"))
+    return (
+        placed.join(starts, group, "inner")
+        .withColumn(rank_col, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))
+        .drop("_pos", "_start")
+    )
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each ``group`` under ``order`` (which must be unique per group).
+
+    Two stages: rows are first ranked within ``(group, salt)`` so a hot group
+    is cut down on many tasks, then at most ``salts * k`` rows per group are
+    ranked again.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    return (
+        first.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        .where(F.col("_r") <= k)
+        .withColumnRenamed("_r", "rank")
+        .drop("_salt")
+    )
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest value of ``col``, or 0 for an empty table (a single scalar aggregate)."""
     value = df.agg(F.max(col)).first()[0]

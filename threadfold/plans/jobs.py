@@ -16,6 +16,7 @@ from threadfold.operators import (
     lookups,
     metrics,
     rankings,
+    recommend,
     relations,
     reply_graph,
     sketches,
@@ -241,3 +242,11 @@ def approx_most_liked(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_active_users(load_forum(spark, root))
+
+
+# ---- recommendations -----------------------------------------------------------
+
+
+def recommend_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommended questions per user, from likes and follows."""
+    return recommend.recommend_questions(load_forum(spark, root), 10)
