@@ -9,7 +9,16 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from threadfold.operators import integrity, lookups, metrics, rankings, relations, threads
+from threadfold.operators import (
+    integrity,
+    lookups,
+    metrics,
+    rankings,
+    relations,
+    reply_graph,
+    sketches,
+    threads,
+)
 from threadfold.plans import jobs
 
 CASES = [
@@ -53,6 +62,13 @@ CASES = [
     (jobs.integrity_audit, integrity.INTEGRITY_AUDIT_SQL, False),
     (jobs.repeated_links, integrity.REPEATED_LINKS_SQL, False),
     (jobs.shared_user_names, integrity.SHARED_USER_NAMES_SQL, False),
+    (jobs.reply_thread_roots, reply_graph.REPLY_THREAD_ROOTS_SQL, False),
+    (jobs.reply_cycles, reply_graph.REPLY_CYCLES_SQL, False),
+    (jobs.reply_descendants, reply_graph.REPLY_DESCENDANTS_SQL, False),
+    (jobs.reply_descendant_counts, reply_graph.REPLY_DESCENDANT_COUNTS_SQL, False),
+    (jobs.question_thread_shape, reply_graph.QUESTION_THREAD_SHAPE_SQL, False),
+    (jobs.approx_distinct_likers, sketches.APPROX_DISTINCT_LIKERS_SQL, False),
+    (jobs.approx_active_users, sketches.APPROX_ACTIVE_USERS_SQL, False),
 ]
 
 

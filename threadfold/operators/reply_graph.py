@@ -259,3 +259,54 @@ def question_thread_shape(forum: Forum) -> DataFrame:
             F.col("max_depth").cast("bigint").alias("max_depth"),
         )
     )
+
+
+# Reference SQL: walk every reply upwards, never revisiting a reply on the way.
+_WALK_SQL = """
+WITH RECURSIVE r AS (
+  SELECT DISTINCT id, question_id, parent_reply_id AS p FROM replies WHERE id IS NOT NULL
+), walk(start, cur, depth, path) AS (
+  SELECT id, id, CAST(0 AS BIGINT), [id] FROM r
+  UNION ALL
+  SELECT w.start, up.id, w.depth + 1, list_append(w.path, up.id)
+  FROM walk w
+  JOIN r here ON here.id = w.cur
+  JOIN r up ON up.id = here.p
+  WHERE NOT list_contains(w.path, up.id)
+)
+"""
+REPLY_THREAD_ROOTS_SQL = _WALK_SQL + """
+, ends AS (
+  SELECT start, cur, depth, row_number() OVER (PARTITION BY start ORDER BY depth DESC) AS rn
+  FROM walk
+)
+SELECT e.start AS reply_id, s.question_id,
+       CASE WHEN c.p IS NULL THEN e.cur END AS root_reply_id,
+       CASE WHEN c.p IS NULL THEN e.depth END AS depth
+FROM ends e JOIN r s ON s.id = e.start JOIN r c ON c.id = e.cur
+WHERE e.rn = 1
+"""
+REPLY_CYCLES_SQL = _WALK_SQL + """
+SELECT w.start AS reply_id, w.depth + 1 AS cycle_length
+FROM walk w JOIN r here ON here.id = w.cur
+WHERE here.p = w.start
+"""
+REPLY_DESCENDANTS_SQL = _WALK_SQL + """
+SELECT cur AS ancestor_id, start AS descendant_id, min(depth) AS distance
+FROM walk WHERE depth > 0
+GROUP BY cur, start
+"""
+REPLY_DESCENDANT_COUNTS_SQL = _WALK_SQL + """
+, below AS (SELECT cur AS id, count(DISTINCT start) AS n FROM walk WHERE depth > 0 GROUP BY cur),
+kids AS (SELECT p AS id, count(DISTINCT id) AS n FROM r WHERE p IS NOT NULL AND p <> id GROUP BY p)
+SELECT r.id AS reply_id, coalesce(kids.n, 0) AS num_children, coalesce(below.n, 0) AS num_descendants
+FROM r LEFT JOIN kids ON kids.id = r.id LEFT JOIN below ON below.id = r.id
+"""
+QUESTION_THREAD_SHAPE_SQL = REPLY_THREAD_ROOTS_SQL.replace(
+    "\nSELECT e.start AS reply_id", "\n, roots AS (SELECT e.start AS reply_id", 1
+) + """)
+SELECT s.question_id, count(*) AS num_replies,
+       count(*) FILTER (WHERE s.p IS NULL) AS num_roots, max(roots.depth) AS max_depth
+FROM roots JOIN r s ON s.id = roots.reply_id
+GROUP BY s.question_id
+"""

@@ -124,3 +124,19 @@ def approx_active_users(forum: Forum) -> DataFrame:
         .distinct()
         .agg(F.count(F.lit(1)).cast("double").alias("approx_users"))
     )
+
+
+APPROX_DISTINCT_LIKERS_SQL = """
+SELECT q.id AS question_id, CAST(count(DISTINCT l.user_id) AS DOUBLE) AS approx_likers
+FROM (SELECT DISTINCT id FROM questions WHERE id IS NOT NULL) q
+LEFT JOIN question_likes l ON l.question_id = q.id
+GROUP BY q.id
+"""
+APPROX_ACTIVE_USERS_SQL = """
+SELECT CAST(count(DISTINCT u) AS DOUBLE) AS approx_users FROM (
+  SELECT author_id AS u FROM questions
+  UNION ALL SELECT user_id FROM replies
+  UNION ALL SELECT user_id FROM question_follows
+  UNION ALL SELECT user_id FROM question_likes
+) WHERE u IS NOT NULL
+"""
