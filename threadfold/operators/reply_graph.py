@@ -42,25 +42,21 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _initial_state(nodes: DataFrame) -> DataFrame:
-    stored = nodes.select(F.col("id").alias("p"), F.lit(True).alias("p_stored"))
-    tagged = nodes.join(stored, "p", "left")
-    status = (
-        F.when(F.col("p").isNull(), F.lit(ROOTED))
-        .when(F.col("p_stored").isNull(), F.lit(DEAD))
-        .otherwise(F.lit(OPEN))
-    )
-    anc = F.when(F.col("p").isNull(), F.col("id")).when(F.col("p_stored").isNotNull(), F.col("p"))
-    dist = F.when(F.col("p").isNull(), F.lit(0)).when(F.col("p_stored").isNotNull(), F.lit(1))
-    return tagged.select(
+    """Roots are resolved at depth 0; every other reply is open, pointing at its parent."""
+    root = F.col("p").isNull()
+    return nodes.select(
         "id",
-        status.alias("status"),
-        anc.cast("bigint").alias("anc"),
-        dist.cast("bigint").alias("dist"),
+        F.when(root, F.lit(ROOTED)).otherwise(F.lit(OPEN)).alias("status"),
+        F.when(root, F.col("id")).otherwise(F.col("p")).cast("bigint").alias("anc"),
+        F.when(root, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
     )
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    """One doubling round: open replies adopt their ancestor's state."""
+    """One doubling round: open replies adopt their ancestor's state.
+
+    An ancestor id that is not stored ends the chain: the reply is dead.
+    """
     open_rows = state.where(F.col("status") == OPEN).select("id", "anc", "dist")
     look = state.select(
         F.col("id").alias("anc"),
@@ -68,10 +64,10 @@ def _jump(state: DataFrame) -> DataFrame:
         F.col("anc").alias("a2"),
         F.col("dist").alias("d2"),
     )
-    dead = F.col("s2") == DEAD
-    stepped = open_rows.join(look, "anc", "inner").select(
+    dead = F.col("s2").isNull() | (F.col("s2") == DEAD)
+    stepped = open_rows.join(look, "anc", "left").select(
         "id",
-        F.col("s2").alias("status"),
+        F.when(dead, F.lit(DEAD)).otherwise(F.col("s2")).alias("status"),
         F.when(~dead, F.col("a2")).alias("anc"),
         F.when(~dead, F.col("dist") + F.col("d2")).alias("dist"),
     )
@@ -91,12 +87,14 @@ def resolve_roots(forum: Forum) -> tuple[DataFrame, DataFrame]:
     nothing therefore leaves only replies on or leading into a cycle.
     """
     nodes = _nodes(forum)
-    state = _checkpoint(_initial_state(nodes))
-    still_open = state.where(F.col("status") == OPEN).count()
-    while still_open > 0:
+    # Each round reads the previous state twice, so without a cut the plan
+    # would double every round; a checkpoint per round keeps it one join deep.
+    state = _initial_state(nodes)
+    still_open = None
+    while True:
         state = _checkpoint(_jump(state))
         now_open = state.where(F.col("status") == OPEN).count()
-        if now_open == still_open:
+        if now_open == 0 or now_open == still_open:
             break
         still_open = now_open
     looping = nodes.join(state.where(F.col("status") == OPEN).select("id"), "id", "left_semi")
