@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadfold.functions.keys import all_ids
-from threadfold.operators.metrics import average_karma, link_counts, stored_question_ids
+from threadfold.operators.metrics import average_karma, link_counts
 from threadfold.sources.tables import Forum
 
 # Largest top-n result that is broadcast into the join that adds question text.
@@ -38,17 +38,22 @@ def top_questions(forum: Forum, counts: DataFrame, count_col: str, n: int = 10)
     ``counts`` has one row per ``question_id``. Output: the question's own
     columns (a question stored twice appears once), then ``count_col``.
     """
-    candidates = counts.join(stored_question_ids(forum), "question_id", "left_semi")
+    stored = forum.questions.select(F.col("id").alias("question_id"))
+    candidates = counts.join(stored, "question_id", "left_semi")
     top = _ordered_limit(candidates, count_col, "question_id", n)
-    if 0 < n <= BROADCAST_TOP_N:
-        top = F.broadcast(top)
     questions = forum.questions.select("id", "title", "body", "author_id")
-    joined = questions.join(top, questions["id"] == top["question_id"], "inner").dropDuplicates(
-        ["id"]
-    )
-    return joined.select(
+    order = [F.col(count_col).desc(), F.col("id").asc()]
+    if 0 < n <= BROADCAST_TOP_N:
+        # at most n winners (times stored copies): one small partition both
+        # removes the copies and orders them
+        joined = questions.join(F.broadcast(top), questions["id"] == top["question_id"], "inner")
+        winners = joined.repartition(1).dropDuplicates(["id"]).sortWithinPartitions(*order)
+    else:
+        joined = questions.join(top, questions["id"] == top["question_id"], "inner")
+        winners = joined.dropDuplicates(["id"]).orderBy(*order)
+    return winners.select(
         "id", "title", "body", "author_id", F.col(count_col).cast("bigint").alias(count_col)
-    ).orderBy(F.col(count_col).desc(), F.col("id").asc())
+    )
 
 
 def most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:
