@@ -58,8 +58,14 @@ def _statuses(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *parts: object) -> str:
-    """A short stable hash of the input files (name, size, modification time) and parameters."""
-    digest = hashlib.sha256()
+    """A short stable hash of the input files (name, size, modification time) and parameters.
+
+    The library version is part of it, so a release that changes what a job
+    computes never picks up a snapshot an older release published.
+    """
+    from threadfold import __version__
+
+    digest = hashlib.sha256(f"threadfold {__version__}\n".encode())
     for path in paths:
         for name, size, mtime in _statuses(spark, path):
             digest.update(f"{name}|{size}|{mtime}\n".encode())
