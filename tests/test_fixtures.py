@@ -184,3 +184,29 @@ def test_audits_report_each_planted_violation(spark):
     assert relations.question_likers(forum, 1).count() == 2
     _, got = _audit(spark, {"replies": [(6, "R6", 1, 99, 1)]})
     assert got == [("foreign_key", "replies", "parent_reply_id", 99, 1)]
+
+
+def test_keyed_counts_and_karma_agree_with_every_key(spark, edge):
+    every = {r.question_id: r.num_likes for r in metrics.question_like_counts(edge).collect()}
+    for key in (1, 3, 4, 99):
+        got = [tuple(r) for r in metrics.question_like_counts(edge, key).collect()]
+        assert got == [(key, every.get(key, 0))]
+    frame = spark.createDataFrame([(3,), (3,), (5,), (None,)], "k bigint")
+    assert sorted(tuple(r) for r in metrics.question_like_counts(edge, frame).collect()) == [
+        (3, 3), (5, 0)
+    ]
+    karma = {tuple(r)[0]: tuple(r) for r in metrics.average_karma(edge).collect()}
+    for key in (1, 2, 3, 4):
+        assert [tuple(r) for r in metrics.average_karma(edge, key).collect()] == [karma[key]]
+    users = spark.createDataFrame([(2,), (4,), (77,)], "u bigint")
+    assert sorted(tuple(r) for r in metrics.average_karma(edge, users).collect()) == [
+        karma[2], karma[4]
+    ]
+
+
+def test_scalar_like_count_filters_the_like_scan(spark, testdata):
+    from threadfold.sources.tables import load_forum
+
+    forum = load_forum(spark, str(testdata / "sf0.001"))
+    text = metrics.question_like_counts(forum, 17)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(question_id,17)" in text

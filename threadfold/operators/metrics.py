@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.functions.keys import ALL, all_ids, key_frame
+from threadfold.functions.keys import ALL, all_ids, key_frame, pick
 from threadfold.sources.tables import Forum
 
 
@@ -50,25 +50,38 @@ def _key_table(spark: SparkSession, keys, name: str) -> DataFrame:
 
 
 def question_like_counts(forum: Forum, keys=ALL) -> DataFrame:
-    """Likes of each requested question; unliked and unknown questions give 0."""
-    counts = link_counts(forum.likes, "num_likes")
-    stored = stored_question_ids(forum)
+    """Likes of each requested question; unliked and unknown questions give 0.
+
+    Keys are applied to the like table before counting: a scalar or a list
+    becomes a filter pushed into the scan, a key table a semi join, so
+    answering for a few questions never aggregates the whole table.
+    """
     if keys is ALL:
-        wanted = stored
+        counts = link_counts(forum.likes, "num_likes")
+        wanted = stored_question_ids(forum)
     else:
         wanted = _key_table(forum.questions.sparkSession, keys, "question_id")
-        counts = counts.join(stored, "question_id", "left_semi")
+        narrowed = keys if not isinstance(keys, DataFrame) else wanted
+        likes = pick(forum.likes, "question_id", narrowed)
+        ids = forum.questions.select(F.col("id").alias("question_id"))
+        stored = pick(ids, "question_id", narrowed)
+        counts = link_counts(likes, "num_likes").join(stored, "question_id", "left_semi")
     return wanted.join(counts, "question_id", "left").select(
         "question_id", F.coalesce("num_likes", F.lit(0)).cast("bigint").alias("num_likes")
     )
 
 
-def _karma_parts(forum: Forum) -> DataFrame:
+def _karma_parts(forum: Forum, authors=ALL) -> DataFrame:
     """Per author: distinct questions asked and likes received on them."""
-    likes = link_counts(forum.likes, "n")
-    questions = unique_questions(forum).where(F.col("author_id").isNotNull())
+    questions = pick(unique_questions(forum), "author_id", authors)
+    likes = forum.likes
+    if authors is not ALL:
+        likes = likes.join(
+            questions.select(F.col("id").alias("question_id")), "question_id", "left_semi"
+        )
+    counts = link_counts(likes, "n")
     return (
-        questions.join(likes, questions["id"] == likes["question_id"], "left")
+        questions.join(counts, questions["id"] == counts["question_id"], "left")
         .groupBy("author_id")
         .agg(
             F.count(F.lit(1)).alias("num_questions"),
@@ -89,11 +102,13 @@ def average_karma(forum: Forum, keys=ALL) -> DataFrame:
     tops a descending ranking or spreads NaN into averages.
     """
     users = all_ids(forum.users).select(F.col("id").alias("user_id"))
-    if keys is not ALL:
-        users = users.join(
-            _key_table(forum.users.sparkSession, keys, "user_id"), "user_id", "left_semi"
-        )
-    parts = _karma_parts(forum).withColumnRenamed("author_id", "user_id")
+    authors = keys
+    if isinstance(keys, DataFrame):
+        authors = key_frame(keys, "author_id")
+        users = pick(users, "user_id", authors.select(F.col("author_id").alias("user_id")))
+    elif keys is not ALL:
+        users = pick(users, "user_id", keys)
+    parts = _karma_parts(forum, authors).withColumnRenamed("author_id", "user_id")
     return (
         users.join(parts, "user_id", "left")
         .select(
