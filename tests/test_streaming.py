@@ -114,3 +114,53 @@ def test_user_changes_apply_in_seq_order_whatever_the_arrival(spark, testdata, s
     assert len({r.id for r in inserted}) == len(inserted)
     assert len(got) == stored.count() + sum(want_inserts.values())
     assert S.columns("users") == list(got[0].asDict())
+
+
+def test_compacted_logs_give_the_same_results(spark, testdata, scratch_dir, monkeypatch):
+    from threadfold.streaming import landing as landing_module
+
+    monkeypatch.setattr(landing_module, "COMPACT_EVERY", 2)
+    root, batch = _like_batch(spark, testdata)
+    landing = Path(scratch_dir) / "landing"
+    _land(batch, ["user_id", "question_id"], 5, landing, which=[0, 1, 2])
+    stored = read_table(spark, root, "question_likes")
+    questions = read_table(spark, root, "questions")
+    counts_at = str(Path(scratch_dir) / "counts")
+    top_at = str(Path(scratch_dir) / "top")
+    links.stream_counts(spark, stored, questions, str(landing), counts_at, "num_likes", 1).collect()
+    _land(batch, ["user_id", "question_id"], 5, landing, which=[3, 4])
+    got = {
+        r.question_id: r.num_likes
+        for r in links.stream_counts(
+            spark, stored, questions, str(landing), counts_at, "num_likes", 1
+        ).collect()
+    }
+    assert (Path(counts_at) / "deltas" / "_compacted").is_dir()
+    ids = {r.id for r in questions.collect() if r.id is not None}
+    want = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
+    assert got == {q: want.get(q, 0) for q in ids}
+    top = [
+        (r.id, r.num_likes)
+        for r in links.stream_top(spark, stored, questions, str(landing), top_at, 10, 1).collect()
+    ]
+    assert top == sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+
+
+def test_compacted_user_changes(spark, testdata, scratch_dir, monkeypatch):
+    from threadfold.streaming import landing as landing_module
+
+    monkeypatch.setattr(landing_module, "COMPACT_EVERY", 2)
+    root = str(testdata / "odd")
+    change_rows = [tuple(r) for r in read_table(spark, root, "user_changes").collect()]
+    arrival = sorted(change_rows, key=lambda r: -r[0]) + change_rows[:5]
+    landing = Path(scratch_dir) / "landing"
+    _land(arrival, ["seq", "id", "fname", "lname"], 5, landing)
+    stored = read_table(spark, root, "users")
+    got = users.stream_save_users(spark, stored, str(landing), str(Path(scratch_dir) / "p"), 1)
+    got = got.collect()
+    expected = changes.update_by_id(stored, read_table(spark, root, "user_changes"), "users")
+    stored_max = max(r.id for r in stored.collect())
+    assert Counter(tuple(r) for r in got if r.id <= stored_max) == Counter(map(tuple, expected.collect()))
+    inserted = [r for r in got if r.id > stored_max]
+    assert len(inserted) == len({r[0] for r in change_rows if r[1] is None})
+    assert len({r.id for r in inserted}) == len(inserted)

@@ -84,6 +84,10 @@ def committed_epochs(spark: SparkSession, log: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+COMPACT_EVERY = 32
+_COMPACTED = "_compacted"
+
+
 def read_log(
     spark: SparkSession,
     log: str,
@@ -92,12 +96,43 @@ def read_log(
     before: int | None = None,
     through: int | None = None,
 ) -> DataFrame:
-    """Union of one table over the committed epochs of a log, optionally bounded by epoch id."""
-    paths = [
-        f"{folder}/{table}"
-        for epoch, folder in committed_epochs(spark, log)
-        if (before is None or epoch < before) and (through is None or epoch <= through)
-    ]
+    """Rows of one table standing for all committed epochs up to a bound.
+
+    Reads the newest compaction within the bound plus the epochs after it,
+    so the cost stays bounded however long the stream has run.
+    """
+    bound = through if through is not None else (before - 1 if before is not None else None)
+
+    def keep(epoch: int) -> bool:
+        return bound is None or epoch <= bound
+
+    merged = [(e, f) for e, f in committed_epochs(spark, f"{log}/{_COMPACTED}") if keep(e)]
+    start, paths = -1, []
+    if merged:
+        start, folder = merged[-1]
+        paths.append(f"{folder}/{table}")
+    paths += [f"{folder}/{table}" for e, folder in committed_epochs(spark, log) if start < e and keep(e)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(
+    spark: SparkSession,
+    log: str,
+    epoch_id: int,
+    tables: dict[str, tuple[T.StructType, object]],
+) -> None:
+    """Every ``COMPACT_EVERY`` epochs, merge the log through ``epoch_id`` into one folder.
+
+    ``tables`` maps a table name to its schema and a function that merges
+    the table's rows (for example summing counts per key). Compactions are
+    published like epochs, so a replay finds the committed one.
+    """
+    if (epoch_id + 1) % COMPACT_EVERY:
+        return
+    merged = {
+        name: merge(read_log(spark, log, name, schema, through=epoch_id))
+        for name, (schema, merge) in tables.items()
+    }
+    publish(spark, epoch_folder(f"{log}/{_COMPACTED}", epoch_id), merged)

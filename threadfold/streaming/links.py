@@ -17,6 +17,7 @@ from threadfold.operators.rankings import BROADCAST_TOP_N
 from threadfold.sources.snapshots import committed_attempt, path_exists, publish
 from threadfold.streaming.landing import (
     batch_stream,
+    compact,
     committed_epochs,
     read_log,
     run_until_caught_up,
@@ -28,6 +29,10 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("question_id").agg(F.sum("n").alias("n"))
+
+
 def _stored_ids(questions: DataFrame) -> DataFrame:
     return (
         questions.select(F.col("id").alias("question_id"))
@@ -82,6 +87,7 @@ def stream_counts(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(spark, log, epoch_id, {"counts": link_counts(batch, "n")})
+        compact(spark, log, epoch_id, {"counts": (COUNT_SCHEMA, _sum_counts)})
 
     stream = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger)
     run_until_caught_up(
@@ -144,6 +150,7 @@ def stream_top(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         increments = link_counts(batch, "n").join(ids, "question_id", "left_semi")
         write_epoch(spark, deltas, epoch_id, {"counts": increments})
+        compact(spark, deltas, epoch_id, {"counts": (COUNT_SCHEMA, _sum_counts)})
         streamed = read_log(spark, deltas, "counts", COUNT_SCHEMA, through=epoch_id)
         keys = increments.select("question_id")
         totals = (

@@ -21,7 +21,13 @@ from pyspark.sql import types as T
 
 from threadfold import schema as S
 from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id
-from threadfold.streaming.landing import batch_stream, read_log, run_until_caught_up, write_epoch
+from threadfold.streaming.landing import (
+    batch_stream,
+    compact,
+    read_log,
+    run_until_caught_up,
+    write_epoch,
+)
 
 UPDATE_SCHEMA = T.StructType(
     [
@@ -41,6 +47,12 @@ INSERT_SCHEMA = T.StructType(
 )
 
 
+def _latest_updates(updates: DataFrame) -> DataFrame:
+    return latest_by_key(updates, "id", "seq", ["seq", "fname", "lname"]).select(
+        *UPDATE_SCHEMA.fieldNames()
+    )
+
+
 def stream_save_users(
     spark: SparkSession,
     users: DataFrame,
@@ -70,6 +82,12 @@ def stream_save_users(
                 "inserts": inserts.select(*INSERT_SCHEMA.fieldNames()),
             },
         )
+        compact(
+            spark,
+            log,
+            epoch_id,
+            {"updates": (UPDATE_SCHEMA, _latest_updates), "inserts": (INSERT_SCHEMA, lambda df: df)},
+        )
 
     stream = batch_stream(spark, landing, S.USER_CHANGES, files_per_trigger)
     run_until_caught_up(
