@@ -7,6 +7,7 @@ import pytest
 from tests.oracle import assert_same
 from threadfold.operators import changes
 from threadfold.plans import nightly
+from threadfold.sources.tables import read_published, read_table
 
 TABLE_SQL = {
     "users": changes.SAVE_USERS_SQL,
@@ -26,11 +27,11 @@ def test_nightly_snapshot_matches_batch_results(spark, testdata, export):
     folder = summary[0].snapshot
     assert all(r.snapshot == folder for r in summary)
     for name, sql in TABLE_SQL.items():
-        published = spark.read.parquet(f"{folder}/{name}")
+        published = read_table(spark, folder, name)
         n = assert_same(published, root, sql)
         assert n == next(r.num_rows for r in summary if r.table_name == name)
-    held = spark.read.parquet(f"{folder}/held_drafts").count()
-    questions = spark.read.parquet(f"{folder}/questions")
+    held = read_published(spark, folder, "held_drafts").count()
+    questions = read_table(spark, folder, "questions")
     if held:
         assert_same(questions, root, changes.SAVE_QUESTIONS_SQL)
     # a rerun publishes nothing new and reports the same snapshot

@@ -122,3 +122,30 @@ def test_unresolved_drafts_write_nothing(spark, testdata):
             ["users", "questions", "question_follows", "replies", "question_likes", "question_drafts"],
         )
         assert committed_attempt(spark, location) is None
+
+
+def test_append_writes_only_the_batch_and_chains(spark, testdata, scratch_dir):
+    from threadfold.sources.snapshots import appended_to, publish
+    from threadfold.sources.tables import read_table, table_folders
+
+    root = str(testdata / "odd")
+    stored = read_table(spark, root, "question_likes")
+    batch = read_table(spark, root, "like_batch")
+    result = writes.append_likes(spark, root)
+    files = result.inputFiles()
+    # the stored export file is read in place, not copied into the snapshot
+    assert any(f.endswith("odd/question_likes.parquet") for f in files)
+    snapshot = next(f for f in files if "/attempt-" in f).split("/question_likes.parquet")[0]
+    own = spark.read.parquet(snapshot + "/question_likes.parquet")
+    assert own.count() == batch.count()
+    assert result.count() == stored.count() + batch.count()
+
+    more = spark.createDataFrame([(1, 2), (1, 2)], "user_id bigint, question_id bigint")
+    second = publish(
+        spark,
+        scratch_dir + "/second",
+        {"question_likes": appended_to(spark, snapshot, "question_likes", more)},
+    )
+    chained = read_table(spark, second.path, "question_likes")
+    assert chained.count() == stored.count() + batch.count() + 2
+    assert len(table_folders(spark, second.path, "question_likes")) == 3

@@ -12,8 +12,11 @@ Order of application, so that each step sees the ids the previous ones made:
 
 The forum after all steps is audited with the full integrity audit, and the
 five tables plus the audit are written as one snapshot under one commit
-marker, so readers see either the old forum or the whole new one. The
-result is a per-table summary of the published snapshot.
+marker, so readers see either the old forum or the whole new one. Entity
+tables are written in full; the link tables only grow, so the snapshot
+holds just the batch rows and lists the stored link files as read-only
+parts. The snapshot is itself an export folder, so the next night's run
+can start from it. The result is a per-table summary of the snapshot.
 """
 
 from __future__ import annotations
@@ -27,8 +30,15 @@ from pyspark.sql import functions as F
 from threadfold import schema as S
 from threadfold.operators import changes, integrity
 from threadfold.session import ensure_checkpoint_dir
-from threadfold.sources.snapshots import fingerprint, publish, snapshot_location
-from threadfold.sources.tables import Forum, load_forum, read_table, table_path
+from threadfold.sources.snapshots import appended_to, fingerprint, publish, snapshot_location
+from threadfold.sources.tables import (
+    Forum,
+    conform,
+    load_forum,
+    read_published,
+    read_table,
+    table_inputs,
+)
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +85,12 @@ def apply_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum, D
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
     counts = [
-        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("num_rows"))
+        read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("num_rows"))
         .select(F.lit(name).alias("table_name"), "num_rows")
         for name in S.FORUM_TABLES
     ]
     found = (
-        spark.read.parquet(f"{folder}/violations")
+        read_published(spark, folder, "violations")
         .groupBy("table_name")
         .agg(F.sum("num_rows").alias("violating_rows"), F.count(F.lit(1)).alias("violations"))
     )
@@ -100,7 +110,7 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
     """Validate and apply all pending batches of the export; publish and summarise the snapshot."""
     ensure_checkpoint_dir(spark)
-    inputs = [table_path(root, name) for name in S.FORUM_TABLES + BATCHES]
+    inputs = [p for name in S.FORUM_TABLES + BATCHES for p in table_inputs(spark, root, name)]
     location = snapshot_location(spark, "apply_change_batches", fingerprint(spark, inputs))
     forum = load_forum(spark, root)
     batches = {name: read_table(spark, root, name) for name in BATCHES}
@@ -111,7 +121,10 @@ def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
             "apply_change_batches: %d drafts have no resolvable author; all drafts held back",
             held_count,
         )
-    tables = {name: after.table(name) for name in S.FORUM_TABLES}
+    tables = {name: after.table(name) for name in S.ENTITY_TABLES}
+    # link tables only grow: publish the batch rows next to the stored files
+    for name, batch in (("question_likes", "like_batch"), ("question_follows", "follow_batch")):
+        tables[name] = appended_to(spark, root, name, conform(batches[batch], S.SCHEMAS[name]))
     tables["violations"] = integrity.integrity_audit(after)
     tables["held_drafts"] = held
     snapshot = publish(spark, location, tables, sort_keys=_SORT)

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadfold.sources.snapshots import fingerprint
-from threadfold.sources.tables import read_table, table_path
+from threadfold.sources.tables import read_table, table_inputs, table_path
 from threadfold.streaming import links, users
 from threadfold.streaming.landing import stream_location
 
 
 def _location(spark: SparkSession, root: str, job: str, inputs: list[str]) -> str:
-    key = fingerprint(spark, [table_path(root, name) for name in inputs], job)
+    paths = [p for name in inputs for p in table_inputs(spark, root, name)]
+    key = fingerprint(spark, paths, job)
     return stream_location(spark, job, key)
 
 

@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 from threadfold import schema as S
 from threadfold.operators import changes, integrity
 from threadfold.session import ensure_checkpoint_dir
-from threadfold.sources.snapshots import Snapshot, fingerprint, publish, snapshot_location
-from threadfold.sources.tables import load_forum, read_table, table_path
+from threadfold.sources.snapshots import (
+    Snapshot,
+    appended_to,
+    fingerprint,
+    publish,
+    snapshot_location,
+)
+from threadfold.sources.tables import conform, load_forum, read_table, table_inputs
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +41,7 @@ _SORT = {
 
 
 def _location(spark: SparkSession, root: str, job: str, inputs: list[str]) -> str:
-    paths = [table_path(root, name) for name in inputs]
+    paths = [p for name in inputs for p in table_inputs(spark, root, name)]
     return snapshot_location(spark, job, fingerprint(spark, paths, job))
 
 
@@ -51,7 +57,7 @@ def _publish_table(
     job: str,
     inputs: list[str],
     table: str,
-    result: DataFrame,
+    result,
     violations: DataFrame,
 ) -> DataFrame:
     location = _location(spark, root, job, inputs)
@@ -74,31 +80,37 @@ def _new_link_violations(spark: SparkSession, root: str, batch_name: str, table:
 
 
 def append_likes(spark: SparkSession, root: str) -> DataFrame:
-    """The like table after appending ``like_batch``, published as a snapshot."""
-    stored = read_table(spark, root, "question_likes")
-    batch = read_table(spark, root, "like_batch")
+    """The like table after appending ``like_batch``, published as a snapshot.
+
+    Only the batch rows are written; the stored like files become read-only
+    parts of the new table.
+    """
+    batch = conform(read_table(spark, root, "like_batch"), S.QUESTION_LIKES)
     return _publish_table(
         spark,
         root,
         "append_likes",
         ["question_likes", "like_batch", "users", "questions"],
         "question_likes",
-        changes.append_links(stored, batch),
+        appended_to(spark, root, "question_likes", batch),
         _new_link_violations(spark, root, "like_batch", "question_likes"),
     )
 
 
 def append_follows(spark: SparkSession, root: str) -> DataFrame:
-    """The follow table after appending ``follow_batch``, published as a snapshot."""
-    stored = read_table(spark, root, "question_follows")
-    batch = read_table(spark, root, "follow_batch")
+    """The follow table after appending ``follow_batch``, published as a snapshot.
+
+    Only the batch rows are written; the stored follow files become read-only
+    parts of the new table.
+    """
+    batch = conform(read_table(spark, root, "follow_batch"), S.QUESTION_FOLLOWS)
     return _publish_table(
         spark,
         root,
         "append_follows",
         ["question_follows", "follow_batch", "users", "questions"],
         "question_follows",
-        changes.append_links(stored, batch),
+        appended_to(spark, root, "question_follows", batch),
         _new_link_violations(spark, root, "follow_batch", "question_follows"),
     )
 

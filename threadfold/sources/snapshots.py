@@ -1,11 +1,13 @@
 """Publishing table snapshots so that reruns are safe.
 
-A snapshot is a folder of one or more Parquet tables written together. It
-lives at a location derived from the job name and a fingerprint of its
-inputs, so rerunning the same job on the same inputs finds the same
-location:
-
-    <location>/attempt-<k>/<table>/part-*.parquet
+A snapshot is a folder of one or more Parquet tables written together, in
+the same layout as an export, so a snapshot can be read as the input of the
+next job. It lives at a location derived from the job name and a
+fingerprint of its inputs, so rerunning the same job on the same inputs
+finds the same location:
+
+    <location>/attempt-<k>/<table>.parquet/part-*.parquet
+    <location>/attempt-<k>/<table>.parquet.parts   (appended tables only)
     <location>/attempt-<k>/_COMMITTED
 
 Every write goes into a new ``attempt-<k>`` folder and the ``_COMMITTED``
@@ -14,6 +16,10 @@ lowest committed attempt. A job that stopped half way leaves an attempt
 without a marker, which is ignored; the rerun writes the next attempt, and a
 rerun after success writes nothing and returns the committed snapshot. No
 folder is ever deleted or overwritten, and inputs are only read.
+
+An append-only table (likes, follows) can be published as ``Appended``: only
+the new rows are written, and the table's earlier folders are listed in the
+``.parts`` sidecar, so appending a batch costs the batch, not the table.
 """
 
 from __future__ import annotations
@@ -23,28 +29,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadfold import schema as S
 from threadfold.session import work_root
+from threadfold.sources.files import hadoop_fs, qualify, write_lines
+from threadfold.sources.tables import (
+    PARTS_SUFFIX,
+    read_published,
+    read_table,
+    table_folders,
+    table_path,
+)
 
 MARKER = "_COMMITTED"
 
 
-def hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = hadoop_fs(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
-
-
 def _statuses(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     fs, jpath, _ = hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -100,6 +98,22 @@ def committed_attempt(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+@dataclass(frozen=True)
+class Appended:
+    """A table published as its existing folders plus new rows.
+
+    The folders in ``base`` are only read, never copied or changed.
+    """
+
+    base: tuple[str, ...]
+    rows: DataFrame
+
+
+def appended_to(spark: SparkSession, root: str, name: str, rows: DataFrame) -> Appended:
+    """``rows`` appended to table ``name`` as stored at ``root`` (itself possibly appended)."""
+    return Appended(tuple(qualify(spark, p) for p in table_folders(spark, root, name)), rows)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A committed snapshot folder and the tables it holds."""
@@ -109,13 +123,15 @@ class Snapshot:
     written: bool
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{table}")
+        if table in S.SCHEMAS:
+            return read_table(spark, self.path, table)
+        return read_published(spark, self.path, table)
 
 
 def publish(
     spark: SparkSession,
     location: str,
-    tables: dict[str, DataFrame],
+    tables: dict[str, DataFrame | Appended],
     sort_keys: dict[str, str] | None = None,
 ) -> Snapshot:
     """Write ``tables`` as one snapshot at ``location`` unless one is committed there.
@@ -130,10 +146,13 @@ def publish(
     attempts = _attempts(spark, location)
     number = (attempts[-1][0] + 1) if attempts else 0
     target = f"{location}/attempt-{number}"
-    for name, df in tables.items():
+    for name, table in tables.items():
+        rows = table.rows if isinstance(table, Appended) else table
         key = (sort_keys or {}).get(name)
-        out = df.sortWithinPartitions(key) if key else df
-        out.write.mode("errorifexists").parquet(f"{target}/{name}")
+        out = rows.sortWithinPartitions(key) if key else rows
+        out.write.mode("errorifexists").parquet(table_path(target, name))
+        if isinstance(table, Appended):
+            write_lines(spark, table_path(target, name) + PARTS_SUFFIX, list(table.base))
     fs, _, jvm = hadoop_fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), False).close()
     return Snapshot(target, names, written=True)

@@ -4,6 +4,12 @@ A forum export is a folder holding one Parquet dataset per table
 (``<root>/<table>.parquet``). Reads always apply the declared schema, so a
 file with a drifted or widened type fails loudly instead of being silently
 reinterpreted, and column pruning and filter pushdown reach the scan.
+
+An append-only table may also be published as several folders: a sidecar
+file ``<root>/<table>.parquet.parts`` lists earlier folders (one per line,
+only ever read) that belong to the table besides ``<root>/<table>.parquet``.
+This lets a new like table be the old one plus one folder of new rows
+instead of a full copy.
 """
 
 from __future__ import annotations
@@ -15,15 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadfold import schema as S
+from threadfold.sources.files import path_exists, read_lines
+
+PARTS_SUFFIX = ".parts"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Every folder or file holding rows of table ``name`` at ``root``."""
+    path = table_path(root, name)
+    sidecar = path + PARTS_SUFFIX
+    listed = read_lines(spark, sidecar) if path_exists(spark, sidecar) else []
+    return [*listed, path]
+
+
+def table_inputs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths whose contents define table ``name`` at ``root``, for fingerprinting."""
+    return [*table_folders(spark, root, name), table_path(root, name) + PARTS_SUFFIX]
+
+
+def read_published(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read any table at ``root``, including one published as several folders."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*table_folders(spark, root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table or batch with its declared schema; every row is kept as stored."""
-    return spark.read.schema(S.SCHEMAS[name]).parquet(table_path(root, name))
+    return read_published(spark, root, name, S.SCHEMAS[name])
 
 
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:

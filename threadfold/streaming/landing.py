@@ -16,13 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threadfold.sources.snapshots import (
-    Snapshot,
-    hadoop_fs,
-    committed_attempt,
-    is_directory,
-    publish,
-)
+from threadfold.sources.files import hadoop_fs, is_directory
+from threadfold.sources.snapshots import Snapshot, committed_attempt, publish
+from threadfold.sources.tables import table_path
 from threadfold.session import work_root
 
 
@@ -110,8 +106,12 @@ def read_log(
     start, paths = -1, []
     if merged:
         start, folder = merged[-1]
-        paths.append(f"{folder}/{table}")
-    paths += [f"{folder}/{table}" for e, folder in committed_epochs(spark, log) if start < e and keep(e)]
+        paths.append(table_path(folder, table))
+    paths += [
+        table_path(folder, table)
+        for e, folder in committed_epochs(spark, log)
+        if start < e and keep(e)
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from threadfold import schema as S
 from threadfold.operators.metrics import link_counts
 from threadfold.operators.rankings import BROADCAST_TOP_N
-from threadfold.sources.snapshots import committed_attempt, path_exists, publish
+from threadfold.sources.files import path_exists
+from threadfold.sources.snapshots import committed_attempt, publish
+from threadfold.sources.tables import read_published
 from threadfold.streaming.landing import (
     batch_stream,
     compact,
@@ -139,13 +141,13 @@ def stream_top(
         base = link_counts(stored, "n").join(ids, "question_id", "left_semi")
         publish(spark, base_location, {"counts": base, "top": _top(base, n)})
     base_folder = committed_attempt(spark, base_location)
-    base_counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{base_folder}/counts")
+    base_counts = read_published(spark, base_folder, "counts", COUNT_SCHEMA)
     deltas, tops = f"{location}/deltas", f"{location}/top"
 
     def previous_top(epoch_id: int) -> DataFrame:
         earlier = [folder for e, folder in committed_epochs(spark, tops) if e < epoch_id]
         folder = earlier[-1] if earlier else base_folder
-        return spark.read.schema(COUNT_SCHEMA).parquet(f"{folder}/top")
+        return read_published(spark, folder, "top", COUNT_SCHEMA)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         increments = link_counts(batch, "n").join(ids, "question_id", "left_semi")
@@ -173,7 +175,7 @@ def stream_top(
     )
     done = committed_epochs(spark, tops)
     folder = done[-1][1] if done else base_folder
-    top = F.broadcast(spark.read.schema(COUNT_SCHEMA).parquet(f"{folder}/top"))
+    top = F.broadcast(read_published(spark, folder, "top", COUNT_SCHEMA))
     q = questions.select("id", "title", "body", "author_id")
     return (
         q.join(top, q["id"] == top["question_id"], "inner")
