@@ -78,3 +78,9 @@ def test_small_forum(spark):
 def test_whole_export_matches_brute_force(spark, testdata, k):
     forum = load_forum(spark, str(testdata / "odd"))
     assert _got(recommend.recommend_questions(forum, k)) == _brute(forum, k)
+
+
+def test_chunked_rank_ranges_give_the_same_answer(spark, testdata, monkeypatch):
+    monkeypatch.setattr(recommend, "RANK_CHUNK", 3)
+    forum = load_forum(spark, str(testdata / "odd"))
+    assert _got(recommend.recommend_questions(forum, 4)) == _brute(forum, 4)

@@ -9,12 +9,12 @@ by the user's affinity to the question's author, then popularity, then id.
 The result is exact for this score without scoring every user against every
 question. Within one author every question has the same affinity, so only
 that author's first ``k`` admissible questions in popularity order can
-matter, and those sit at ranks ``1..k`` or within ``k`` ranks after a
-question the user liked. Candidate ranks therefore come from a fixed-size
-expansion of each (user, author) pair and each like, and are looked up with
-an equi-join on ``(author, rank)``, which spreads a prolific author over many
-tasks. The same construction over the forum-wide popularity order supplies
-questions by authors the user never engaged with. Ranks within an author come
+matter, and those sit at ranks ``1 .. k + m``, where m counts the author's
+questions the user liked. Candidate ranks therefore cost ``k`` per (user,
+author) pair plus one per like, and are looked up with an equi-join on
+``(author, rank)``, which spreads a prolific author over many tasks. The
+same construction over the forum-wide popularity order supplies questions
+by authors the user never engaged with. Ranks within an author come
 from one range-partitioned global order, and the final top ``k`` per user is
 taken in two salted stages, so neither a hot author nor a hot user lands on a
 single task.
@@ -44,9 +44,25 @@ def interactions(forum: Forum) -> DataFrame:
     return links.where(F.col("user_id").isNotNull()).join(questions, "question_id", "inner")
 
 
-def _expand(df: DataFrame, rank_col: str, start, k: int) -> DataFrame:
-    """Rows of ``df`` repeated for the ranks ``start + 1 .. start + k``."""
-    return df.withColumn(rank_col, F.explode(F.sequence(start + 1, start + F.lit(k))))
+# Ranks expanded per task in one step; longer ranges are spread over tasks first.
+RANK_CHUNK = 4096
+
+
+def _rank_range(df: DataFrame, keys: list[str], total: str, rank_col: str) -> DataFrame:
+    """``keys`` repeated for ranks ``1 .. total``.
+
+    A range is first cut into chunks of ``RANK_CHUNK`` ranks that are hashed
+    over tasks, so a user with a huge range does not expand on one task.
+    """
+    chunk = F.lit(RANK_CHUNK)
+    chunks = df.select(
+        *keys,
+        total,
+        F.explode(F.sequence(F.lit(0), ((F.col(total) - 1) / chunk).cast("bigint"))).alias("_c"),
+    ).repartition(*keys, "_c")
+    first = F.col("_c") * chunk + 1
+    last = F.least(F.col(total), (F.col("_c") + 1) * chunk)
+    return chunks.select(*keys, F.explode(F.sequence(first, last)).alias(rank_col))
 
 
 def recommend_questions(forum: Forum, k: int = 10) -> DataFrame:
@@ -75,41 +91,40 @@ def recommend_questions(forum: Forum, k: int = 10) -> DataFrame:
         .join(users, "user_id", "left_semi")
     )
 
-    # questions of engaged authors
-    pair_ranks = _expand(affinity.select("user_id", "author_id"), "arank", F.lit(0), k)
-    after_likes = _expand(
-        liked.join(by_author.select("question_id", "author_id", F.col("arank").alias("r")), "question_id")
-        .join(affinity.select("user_id", "author_id"), ["user_id", "author_id"], "left_semi")
-        .select("user_id", "author_id", "r"),
-        "arank",
-        F.col("r"),
-        k,
-    ).select("user_id", "author_id", "arank")
+    # Within one ranked list the first k questions a user may be offered lie
+    # at ranks 1 .. k + m, m being how many questions of that list the user
+    # is excluded from; only those ranks are looked up.
+    liked_by_author = (
+        liked.join(by_author.select("question_id", "author_id"), "question_id")
+        .groupBy("user_id", "author_id")
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
+    author_totals = affinity.join(liked_by_author, ["user_id", "author_id"], "left").select(
+        "user_id", "author_id", (F.coalesce("m", F.lit(0)) + k).alias("total")
+    )
     from_authors = (
-        pair_ranks.unionByName(after_likes)
-        .distinct()
+        _rank_range(author_totals, ["user_id", "author_id"], "total", "arank")
         .join(by_author, ["author_id", "arank"], "inner")
         .join(affinity, ["user_id", "author_id"], "inner")
         .select("user_id", "question_id", "author_id", "aff", "pop")
     )
 
-    # forum-wide popularity order, for authors the user never engaged with
+    # the forum-wide popularity order, for authors the user never engaged with
     own = unique_questions(forum).select(
         F.col("author_id").alias("user_id"), F.col("id").alias("question_id")
     )
-    excluded = liked.unionByName(own).join(users, "user_id", "left_semi")
-    skip_ranks = _expand(
-        excluded.join(overall.select("question_id", F.col("grank").alias("r")), "question_id").select(
-            "user_id", "r"
-        ),
-        "grank",
-        F.col("r"),
-        k,
-    ).select("user_id", "grank")
-    from_everyone = (
-        _expand(users, "grank", F.lit(0), k)
-        .unionByName(skip_ranks)
+    excluded = (
+        liked.unionByName(own)
         .distinct()
+        .join(overall.select("question_id"), "question_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
+    user_totals = users.join(excluded, "user_id", "left").select(
+        "user_id", (F.coalesce("m", F.lit(0)) + k).alias("total")
+    )
+    from_everyone = (
+        _rank_range(user_totals, ["user_id"], "total", "grank")
         .join(overall, "grank", "inner")
         .select("user_id", "question_id", "author_id", F.lit(0.0).alias("aff"), "pop")
     )
