@@ -64,13 +64,16 @@ def save_batch(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     return update_by_id(stored, changes, table).unionByName(new_rows(changes, offset, table))
 
 
-def author_lookup(users: DataFrame) -> DataFrame:
-    """Per exact name pair, the smallest user id holding it."""
-    return (
-        users.where(F.col("fname").isNotNull() & F.col("lname").isNotNull())
-        .groupBy("fname", "lname")
-        .agg(F.min("id").alias("author_id"))
-    )
+def author_lookup(users: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Per exact name pair, the smallest user id holding it.
+
+    With ``names`` (``fname, lname``), only users holding one of those pairs
+    are grouped, so resolving a batch of drafts does not shuffle every user.
+    """
+    named = users.where(F.col("fname").isNotNull() & F.col("lname").isNotNull())
+    if names is not None:
+        named = named.join(names.select("fname", "lname"), ["fname", "lname"], "left_semi")
+    return named.groupBy("fname", "lname").agg(F.min("id").alias("author_id"))
 
 
 def resolve_drafts(forum: Forum, drafts: DataFrame) -> DataFrame:
@@ -82,7 +85,8 @@ def resolve_drafts(forum: Forum, drafts: DataFrame) -> DataFrame:
     in ``seq`` order either way.
     """
     unique = drafts.dropDuplicates(["seq"])
-    resolved = unique.join(author_lookup(forum.users), ["fname", "lname"], "left")
+    lookup = author_lookup(forum.users, unique.select("fname", "lname"))
+    resolved = unique.join(lookup, ["fname", "lname"], "left")
     offset = max_id(forum.questions)
     return assign_dense_ids(resolved, "seq", offset).select(
         "seq", "id", "title", "body", "author_id"
