@@ -47,6 +47,8 @@ CASES = [
     (jobs.cross_question_replies, threads.CROSS_QUESTION_REPLIES_SQL, False),
     (jobs.question_like_counts, metrics.QUESTION_LIKE_COUNTS_SQL, False),
     (jobs.average_karma, metrics.AVERAGE_KARMA_SQL, False),
+    (jobs.question_follow_counts, metrics.QUESTION_FOLLOW_COUNTS_SQL, False),
+    (jobs.top_repliers, rankings.TOP_REPLIERS_SQL, True),
     (jobs.user_activity_summary, metrics.USER_ACTIVITY_SUMMARY_SQL, False),
     (jobs.question_engagement, metrics.QUESTION_ENGAGEMENT_SQL, False),
     (jobs.self_likes, metrics.SELF_LIKES_SQL, False),

@@ -71,6 +71,14 @@ def question_like_counts(forum: Forum, keys=ALL) -> DataFrame:
     )
 
 
+def question_follow_counts(forum: Forum) -> DataFrame:
+    """Follow rows of every stored question, repeats counted; 0 when unfollowed."""
+    counts = link_counts(forum.follows, "num_followers")
+    return stored_question_ids(forum).join(counts, "question_id", "left").select(
+        "question_id", F.coalesce("num_followers", F.lit(0)).cast("bigint").alias("num_followers")
+    )
+
+
 def _karma_parts(forum: Forum, authors=ALL) -> DataFrame:
     """Per author: distinct questions asked and likes received on them."""
     questions = pick(unique_questions(forum), "author_id", authors)
@@ -202,6 +210,12 @@ def self_likes(forum: Forum) -> DataFrame:
     )
 
 
+QUESTION_FOLLOW_COUNTS_SQL = """
+SELECT q.id AS question_id, count(f.question_id) AS num_followers
+FROM (SELECT DISTINCT id FROM questions WHERE id IS NOT NULL) q
+LEFT JOIN question_follows f ON f.question_id = q.id
+GROUP BY q.id
+"""
 QUESTION_LIKE_COUNTS_SQL = """
 SELECT q.id AS question_id, count(l.question_id) AS num_likes
 FROM (SELECT DISTINCT id FROM questions WHERE id IS NOT NULL) q

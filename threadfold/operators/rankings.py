@@ -84,6 +84,21 @@ def karma_leaderboard(forum: Forum, n: int = 10) -> DataFrame:
     return _ordered_limit(karma, "average_karma", "user_id", n)
 
 
+def top_repliers(forum: Forum, n: int = 10) -> DataFrame:
+    """The n stored users who wrote the most distinct replies, ties by ascending id."""
+    users = all_ids(forum.users).select(F.col("id").alias("user_id"))
+    counts = (
+        forum.replies.select("id", "user_id")
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("num_replies"))
+        .join(users, "user_id", "left_semi")
+    )
+    ranked = _ordered_limit(counts, "num_replies", "user_id", n)
+    return ranked.select("user_id", F.col("num_replies").cast("bigint").alias("num_replies"))
+
+
 def unanswered_questions(forum: Forum) -> DataFrame:
     """Stored questions that no reply points at, one row per id."""
     answered = forum.replies.select(F.col("question_id").alias("id")).where(
@@ -144,6 +159,14 @@ FROM k
 ORDER BY average_karma DESC, user_id ASC
 LIMIT 10
 """
+TOP_REPLIERS_SQL = """
+SELECT r.user_id, count(DISTINCT r.id) AS num_replies
+FROM replies r
+WHERE r.id IS NOT NULL AND r.user_id IN (SELECT id FROM users)
+GROUP BY r.user_id
+ORDER BY num_replies DESC, r.user_id ASC
+LIMIT 10
+"""
 UNANSWERED_QUESTIONS_SQL = """
 SELECT DISTINCT id, title, body, author_id FROM questions q
 WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM replies r WHERE r.question_id = q.id)

@@ -161,6 +161,10 @@ def question_like_counts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.question_like_counts(load_forum(spark, root))
 
 
+def question_follow_counts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.question_follow_counts(load_forum(spark, root))
+
+
 def average_karma(spark: SparkSession, root: str) -> DataFrame:
     return metrics.average_karma(load_forum(spark, root))
 
@@ -194,6 +198,10 @@ def karma_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return rankings.karma_leaderboard(load_forum(spark, root), 10)
 
 
+def top_repliers(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.top_repliers(load_forum(spark, root), 10)
+
+
 def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
     return rankings.unanswered_questions(load_forum(spark, root))
 
