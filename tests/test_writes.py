@@ -48,6 +48,7 @@ def test_dense_ids_follow_seq_across_partitions(spark):
 
 
 def _seed(spark):
+    # a tiny made-up forum: two users, three questions, a short thread
     users = spark.createDataFrame([(1, "Ada", "Stone"), (2, "Lin", "Park")], "id bigint, fname string, lname string")
     questions = spark.createDataFrame(
         [(1, "T1", "B1", 1), (2, "T2", "B2", 2), (3, "T3", "B3", 2)],
