@@ -81,11 +81,14 @@ def stream_counts(
 ) -> DataFrame:
     """Per stored question: stored plus streamed link rows, 0 when none.
 
-    Each micro-batch publishes its per-question increments as one epoch of
-    the ``deltas`` log; increments are pre-aggregated within the batch, so
-    a hot question adds one row per batch.
+    Stored counts are aggregated once, before the stream starts, and kept as
+    a table with every stored question (0 when none). Each micro-batch then
+    publishes its per-question increments as one epoch of the ``deltas``
+    log; increments are pre-aggregated within the batch, so a hot question
+    adds one row per batch.
     """
     log = f"{location}/deltas"
+    base = _base_counts(spark, stored, questions, f"{location}/base")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(spark, log, epoch_id, {"counts": link_counts(batch, "n")})
@@ -95,21 +98,29 @@ def stream_counts(
     run_until_caught_up(
         stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
     )
-    return current_counts(spark, stored, questions, log, count_col)
+    return current_counts(spark, base, log, count_col)
 
 
-def current_counts(
-    spark: SparkSession, stored: DataFrame, questions: DataFrame, log: str, count_col: str
+def _base_counts(
+    spark: SparkSession, stored: DataFrame, questions: DataFrame, location: str
 ) -> DataFrame:
-    """Stored counts plus every committed increment, for every stored question."""
-    totals = (
-        link_counts(stored, "n")
-        .unionByName(read_log(spark, log, "counts", COUNT_SCHEMA))
-        .groupBy("question_id")
-        .agg(F.sum("n").alias("n"))
+    """Stored link rows per stored question, 0 included, published once at ``location``."""
+    if committed_attempt(spark, location) is None:
+        counts = _stored_ids(questions).join(link_counts(stored, "n"), "question_id", "left")
+        base = counts.select("question_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+        publish(spark, location, {"counts": base})
+    return read_published(spark, committed_attempt(spark, location), "counts", COUNT_SCHEMA)
+
+
+def current_counts(spark: SparkSession, base: DataFrame, log: str, count_col: str) -> DataFrame:
+    """Base counts plus every committed increment of a stored question."""
+    streamed = read_log(spark, log, "counts", COUNT_SCHEMA).join(
+        base.select("question_id"), "question_id", "left_semi"
     )
-    return _stored_ids(questions).join(totals, "question_id", "left").select(
-        "question_id", F.coalesce("n", F.lit(0)).cast("bigint").alias(count_col)
+    return (
+        base.unionByName(streamed)
+        .groupBy("question_id")
+        .agg(F.sum("n").cast("bigint").alias(count_col))
     )
 
 
