@@ -150,3 +150,37 @@ def test_append_writes_only_the_batch_and_chains(spark, testdata, scratch_dir):
     chained = read_table(spark, second.path, "question_likes")
     assert chained.count() == stored.count() + batch.count() + 2
     assert len(table_folders(spark, second.path, "question_likes")) == 3
+
+
+def test_saves_are_merged_on_read_and_chain(spark, testdata, scratch_dir):
+    from threadfold.sources.snapshots import merged_onto, publish
+    from threadfold.sources.tables import change_folders, read_table
+
+    root = str(testdata / "odd")
+    stored = read_table(spark, root, "users")
+    batch = read_table(spark, root, "user_changes")
+    first = writes.save_users(spark, root)
+    snapshot = next(f for f in first.inputFiles() if "/attempt-" in f).split("/users.parquet")[0]
+    inserts = batch.where("id IS NULL").dropDuplicates(["seq"]).count()
+    assert spark.read.parquet(snapshot + "/users.parquet").count() == inserts
+    assert first.count() == stored.count() + inserts
+
+    after_first = read_table(spark, snapshot, "users")
+    newest = after_first.agg({"id": "max"}).first()[0]
+    oldest = stored.agg({"id": "min"}).first()[0]
+    # made-up follow-up changes: one for a stored user, one for a user the first batch added
+    second_batch = spark.createDataFrame(
+        [(10**15, oldest, "Zed", "Zed"), (10**15 + 1, newest, "New", "Name")],
+        "seq bigint, id bigint, fname string, lname string",
+    )
+    latest = changes.stored_changes(after_first, second_batch, "users")
+    empty = after_first.limit(0)
+    second = publish(
+        spark,
+        scratch_dir + "/second",
+        {"users": merged_onto(spark, snapshot, "users", empty, latest)},
+    )
+    got = sorted(map(tuple, read_table(spark, second.path, "users").collect()), key=repr)
+    want = changes.update_by_id(after_first, second_batch, "users").collect()
+    assert got == sorted(map(tuple, want), key=repr)
+    assert len(change_folders(spark, second.path, "users")) == 2

@@ -39,6 +39,27 @@ def latest_by_key(changes: DataFrame, key: str, order: str, columns: list[str])
     )
 
 
+def overwrite_latest(
+    stored: DataFrame, changes: DataFrame, columns: list[str], key: str = "id", order: str = "seq"
+) -> DataFrame:
+    """``stored`` with ``columns`` replaced by the latest change for each row's ``key``.
+
+    Every stored row with a changed key takes the winning change's values,
+    nulls included; rows without a change, and changes for keys that are not
+    stored, are left alone. Row multiplicity and column order are kept.
+    """
+    latest = latest_by_key(changes, key, order, columns).select(
+        key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit")
+    )
+    hit = F.col("_hit").isNotNull()
+    return stored.join(latest, key, "left").select(
+        *[
+            (F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) if c in columns else F.col(c)).alias(c)
+            for c in stored.columns
+        ]
+    )
+
+
 def assign_dense_ids(df: DataFrame, order, offset: int, id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = ``offset`` + the 1-based position in ``order``.
 

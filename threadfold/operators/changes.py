@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadfold import schema as S
-from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id
+from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id, overwrite_latest
 from threadfold.sources.tables import Forum, conform
 
 
@@ -35,15 +35,18 @@ def _value_columns(table: str) -> list[str]:
 
 def update_by_id(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Overwrite stored rows with the latest change for their id."""
+    return overwrite_latest(conform(stored, S.SCHEMAS[table]), changes, _value_columns(table))
+
+
+def stored_changes(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """The latest change (``seq`` and the entity's columns) for each id already stored.
+
+    This is what a batch contributes as updates; changes naming ids that are
+    not stored are dropped here, so they can never apply later.
+    """
     values = _value_columns(table)
-    latest = latest_by_key(changes, "id", "seq", values).select(
-        "id", *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_hit")
-    )
-    joined = conform(stored, S.SCHEMAS[table]).join(latest, "id", "left")
-    hit = F.col("_hit").isNotNull()
-    return joined.select(
-        "id", *[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in values]
-    )
+    latest = latest_by_key(changes, "id", "seq", ["seq", *values])
+    return latest.join(stored.select("id"), "id", "left_semi").select("seq", "id", *values)
 
 
 def new_rows(changes: DataFrame, offset: int, table: str) -> DataFrame:

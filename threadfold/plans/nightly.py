@@ -12,10 +12,10 @@ Order of application, so that each step sees the ids the previous ones made:
 
 The forum after all steps is audited with the full integrity audit, and the
 five tables plus the audit are written as one snapshot under one commit
-marker, so readers see either the old forum or the whole new one. Entity
-tables are written in full; the link tables only grow, so the snapshot
-holds just the batch rows and lists the stored link files as read-only
-parts. The snapshot is itself an export folder, so the next night's run
+marker, so readers see either the old forum or the whole new one. Nothing
+stored is copied: entity tables are published as their new rows plus the
+latest change per stored id, applied on read, and link tables as the batch
+rows, with the stored files listed as read-only parts. The snapshot is itself an export folder, so the next night's run
 can start from it. The result is a per-table summary of the snapshot.
 """
 
@@ -30,7 +30,14 @@ from pyspark.sql import functions as F
 from threadfold import schema as S
 from threadfold.operators import changes, integrity
 from threadfold.session import ensure_checkpoint_dir
-from threadfold.sources.snapshots import appended_to, fingerprint, publish, snapshot_location
+from threadfold.functions.ids import max_id
+from threadfold.sources.snapshots import (
+    appended_to,
+    fingerprint,
+    merged_onto,
+    publish,
+    snapshot_location,
+)
 from threadfold.sources.tables import (
     Forum,
     conform,
@@ -59,18 +66,36 @@ _SORT = {
 }
 
 
-def apply_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum, DataFrame]:
-    """The forum after all batches, and the drafts held back (empty if all applied)."""
-    users = changes.save_batch(forum.users, batches["user_changes"], "users").checkpoint(eager=True)
-    questions = changes.save_batch(forum.questions, batches["question_changes"], "questions")
-    questions = questions.checkpoint(eager=True)
+def _entity_step(
+    stored: DataFrame, batch: DataFrame, table: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(table after the batch, inserted rows, latest change per stored id)``."""
+    inserted = changes.new_rows(batch, max_id(stored), table).checkpoint(eager=True)
+    latest = changes.stored_changes(stored, batch, table).checkpoint(eager=True)
+    after = changes.update_by_id(stored, latest, table).unionByName(inserted)
+    return after, inserted, latest
+
+
+def apply_batches(
+    forum: Forum, batches: dict[str, DataFrame]
+) -> tuple[Forum, DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
+    """The forum after all batches, the drafts held back, and per entity table
+    the ``(inserted rows, latest changes)`` that make up its new state."""
+    users, new_users, user_updates = _entity_step(forum.users, batches["user_changes"], "users")
+    questions, new_questions, question_updates = _entity_step(
+        forum.questions, batches["question_changes"], "questions"
+    )
     staged = forum.with_tables(users=users, questions=questions)
     drafts = changes.resolve_drafts(staged, batches["question_drafts"]).checkpoint(eager=True)
     held = drafts.where(F.col("author_id").isNull())
     if held.limit(1).count() == 0:
-        questions = questions.unionByName(drafts.select(*S.columns("questions")))
+        drafted = drafts.select(*S.columns("questions"))
+        questions = questions.unionByName(drafted)
+        new_questions = new_questions.unionByName(drafted)
         held = drafts.limit(0)
-    replies = changes.save_batch(forum.replies, batches["reply_changes"], "replies")
+    replies, new_replies, reply_updates = _entity_step(
+        forum.replies, batches["reply_changes"], "replies"
+    )
     likes = changes.append_links(forum.likes, batches["like_batch"])
     follows = changes.append_links(forum.follows, batches["follow_batch"])
     after = forum.with_tables(
@@ -80,7 +105,12 @@ def apply_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum, D
         question_likes=likes,
         question_follows=follows,
     )
-    return after, held
+    parts = {
+        "users": (new_users, user_updates),
+        "questions": (new_questions, question_updates),
+        "replies": (new_replies, reply_updates),
+    }
+    return after, held, parts
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,14 +144,18 @@ def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
     location = snapshot_location(spark, "apply_change_batches", fingerprint(spark, inputs))
     forum = load_forum(spark, root)
     batches = {name: read_table(spark, root, name) for name in BATCHES}
-    after, held = apply_batches(forum, batches)
+    after, held, parts = apply_batches(forum, batches)
     held_count = held.count()
     if held_count:
         log.warning(
             "apply_change_batches: %d drafts have no resolvable author; all drafts held back",
             held_count,
         )
-    tables = {name: after.table(name) for name in S.ENTITY_TABLES}
+    # entity tables: new rows and latest changes on top of the stored files
+    tables = {
+        name: merged_onto(spark, root, name, rows, latest)
+        for name, (rows, latest) in parts.items()
+    }
     # link tables only grow: publish the batch rows next to the stored files
     for name, batch in (("question_likes", "like_batch"), ("question_follows", "follow_batch")):
         tables[name] = appended_to(spark, root, name, conform(batches[batch], S.SCHEMAS[name]))

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from threadfold import schema as S
 from threadfold.operators import changes, integrity
 from threadfold.session import ensure_checkpoint_dir
+from threadfold.functions.ids import max_id
 from threadfold.sources.snapshots import (
     Snapshot,
     appended_to,
     fingerprint,
+    merged_onto,
     publish,
     snapshot_location,
 )
@@ -116,19 +118,27 @@ def append_follows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _save(spark: SparkSession, root: str, job: str, table: str, batch: str, mode: str) -> DataFrame:
+    """Apply one change batch to one entity table and publish it merge-on-read.
+
+    The snapshot holds only the batch's new rows and its latest change per
+    stored id; the stored files are read in place and the changes applied
+    when the table is read.
+    """
+    ensure_checkpoint_dir(spark)
     forum = load_forum(spark, root)
     stored = forum.table(table)
     change_rows = read_table(spark, root, batch)
-    if mode == "insert":
-        result = changes.insert_with_ids(stored, change_rows, table)
-    elif mode == "update":
-        result = changes.update_by_id(stored, change_rows, table)
-    else:
-        result = changes.save_batch(stored, change_rows, table)
+    empty = change_rows.limit(0)
+    inserts = change_rows if mode != "update" else empty
+    updates = change_rows if mode != "insert" else empty
+    inserted = changes.new_rows(inserts, max_id(stored), table).checkpoint(eager=True)
+    latest = changes.stored_changes(stored, updates, table)
+    result = changes.update_by_id(stored, latest, table).unionByName(inserted)
     after = forum.with_tables(**{table: result})
     violations = integrity.audit_table(after, table)
+    published = merged_onto(spark, root, table, inserted, latest)
     return _publish_table(
-        spark, root, job, list(S.FORUM_TABLES) + [batch], table, result, violations
+        spark, root, job, list(S.FORUM_TABLES) + [batch], table, published, violations
     )
 
 

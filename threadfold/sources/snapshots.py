@@ -19,7 +19,10 @@ folder is ever deleted or overwritten, and inputs are only read.
 
 An append-only table (likes, follows) can be published as ``Appended``: only
 the new rows are written, and the table's earlier folders are listed in the
-``.parts`` sidecar, so appending a batch costs the batch, not the table.
+``.parts`` sidecar, so appending a batch costs the batch, not the table. An
+entity table can be published as ``MergedOnRead``: its new rows plus one
+folder of changes, listed with the earlier change folders in the
+``.updates`` sidecar and applied when the table is read.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from threadfold.session import work_root
 from threadfold.sources.files import hadoop_fs, qualify, write_lines
 from threadfold.sources.tables import (
     PARTS_SUFFIX,
+    UPDATES_SUFFIX,
+    change_folders,
     read_published,
     read_table,
     table_folders,
@@ -114,6 +119,32 @@ def appended_to(spark: SparkSession, root: str, name: str, rows: DataFrame) -> A
     return Appended(tuple(qualify(spark, p) for p in table_folders(spark, root, name)), rows)
 
 
+@dataclass(frozen=True)
+class MergedOnRead:
+    """An entity table published as its existing folders, new rows and a folder of changes.
+
+    ``changes`` holds ``seq`` and the entity's columns, one row per changed
+    stored id; ``updates`` lists earlier change folders, only ever read.
+    """
+
+    base: tuple[str, ...]
+    updates: tuple[str, ...]
+    rows: DataFrame
+    changes: DataFrame
+
+
+def merged_onto(
+    spark: SparkSession, root: str, name: str, rows: DataFrame, changes: DataFrame
+) -> MergedOnRead:
+    """New ``rows`` and ``changes`` on top of entity table ``name`` as stored at ``root``."""
+    return MergedOnRead(
+        tuple(qualify(spark, p) for p in table_folders(spark, root, name)),
+        tuple(qualify(spark, p) for p in change_folders(spark, root, name)),
+        rows,
+        changes,
+    )
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A committed snapshot folder and the tables it holds."""
@@ -131,7 +162,7 @@ class Snapshot:
 def publish(
     spark: SparkSession,
     location: str,
-    tables: dict[str, DataFrame | Appended],
+    tables: dict[str, DataFrame | Appended | MergedOnRead],
     sort_keys: dict[str, str] | None = None,
 ) -> Snapshot:
     """Write ``tables`` as one snapshot at ``location`` unless one is committed there.
@@ -147,12 +178,19 @@ def publish(
     number = (attempts[-1][0] + 1) if attempts else 0
     target = f"{location}/attempt-{number}"
     for name, table in tables.items():
-        rows = table.rows if isinstance(table, Appended) else table
+        rows = table if isinstance(table, DataFrame) else table.rows
         key = (sort_keys or {}).get(name)
         out = rows.sortWithinPartitions(key) if key else rows
-        out.write.mode("errorifexists").parquet(table_path(target, name))
-        if isinstance(table, Appended):
-            write_lines(spark, table_path(target, name) + PARTS_SUFFIX, list(table.base))
+        path = table_path(target, name)
+        out.write.mode("errorifexists").parquet(path)
+        if isinstance(table, (Appended, MergedOnRead)):
+            write_lines(spark, path + PARTS_SUFFIX, list(table.base))
+        if isinstance(table, MergedOnRead):
+            changes_path = table_path(target, f"{name}.changes")
+            table.changes.write.mode("errorifexists").parquet(changes_path)
+            write_lines(
+                spark, path + UPDATES_SUFFIX, [*table.updates, qualify(spark, changes_path)]
+            )
     fs, _, jvm = hadoop_fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), False).close()
     return Snapshot(target, names, written=True)

@@ -10,6 +10,12 @@ file ``<root>/<table>.parquet.parts`` lists earlier folders (one per line,
 only ever read) that belong to the table besides ``<root>/<table>.parquet``.
 This lets a new like table be the old one plus one folder of new rows
 instead of a full copy.
+
+An entity table (users, questions, replies) may in addition carry a sidecar
+``<root>/<table>.parquet.updates`` listing folders of changes (``seq`` plus
+the entity's columns). Reading applies, per id, the change with the highest
+``seq`` to every row with that id, so saving a batch writes only its new
+rows and its changes instead of rewriting the table.
 """
 
 from __future__ import annotations
@@ -21,9 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadfold import schema as S
+from threadfold.functions.ids import overwrite_latest
 from threadfold.sources.files import path_exists, read_lines
 
 PARTS_SUFFIX = ".parts"
+UPDATES_SUFFIX = ".updates"
+# Schema of the change folders an entity table's updates sidecar lists.
+CHANGE_SCHEMAS = {
+    "users": S.USER_CHANGES,
+    "questions": S.QUESTION_CHANGES,
+    "replies": S.REPLY_CHANGES,
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,9 +52,21 @@ def table_folders(spark: SparkSession, root: str, name: str) -> list[str]:
     return [*listed, path]
 
 
+def change_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of changes to apply when reading entity table ``name`` at ``root``."""
+    sidecar = table_path(root, name) + UPDATES_SUFFIX
+    return read_lines(spark, sidecar) if path_exists(spark, sidecar) else []
+
+
 def table_inputs(spark: SparkSession, root: str, name: str) -> list[str]:
     """Paths whose contents define table ``name`` at ``root``, for fingerprinting."""
-    return [*table_folders(spark, root, name), table_path(root, name) + PARTS_SUFFIX]
+    path = table_path(root, name)
+    return [
+        *table_folders(spark, root, name),
+        *change_folders(spark, root, name),
+        path + PARTS_SUFFIX,
+        path + UPDATES_SUFFIX,
+    ]
 
 
 def read_published(
@@ -53,7 +79,12 @@ def read_published(
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table or batch with its declared schema; every row is kept as stored."""
-    return read_published(spark, root, name, S.SCHEMAS[name])
+    rows = read_published(spark, root, name, S.SCHEMAS[name])
+    updates = change_folders(spark, root, name) if name in CHANGE_SCHEMAS else []
+    if not updates:
+        return rows
+    changes = spark.read.schema(CHANGE_SCHEMAS[name]).parquet(*updates)
+    return overwrite_latest(rows, changes, [c for c in S.columns(name) if c != "id"])
 
 
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:
