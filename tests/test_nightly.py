@@ -37,3 +37,21 @@ def test_nightly_snapshot_matches_batch_results(spark, testdata, export):
     # a rerun publishes nothing new and reports the same snapshot
     again = nightly.apply_change_batches(spark, str(root)).collect()
     assert {r.snapshot for r in again} == {folder}
+
+
+def test_compaction_folds_parts_and_changes(spark, testdata):
+    from collections import Counter
+
+    from threadfold import schema as S
+    from threadfold.plans import maintenance
+    from threadfold.sources.tables import change_folders, table_folders
+
+    root = testdata / "odd"
+    folder = nightly.apply_change_batches(spark, str(root)).first().snapshot
+    compacted = maintenance.compact_forum(spark, folder)
+    for name in S.FORUM_TABLES:
+        assert table_folders(spark, compacted.path, name) == [f"{compacted.path}/{name}.parquet"]
+        assert change_folders(spark, compacted.path, name) == []
+        before = Counter(map(tuple, read_table(spark, folder, name).collect()))
+        after = Counter(map(tuple, read_table(spark, compacted.path, name).collect()))
+        assert before == after

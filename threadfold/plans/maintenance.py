@@ -1,0 +1,33 @@
+"""Folding a forum's appended parts and pending changes back into plain tables.
+
+Snapshots list the files they build on and, for users, questions and
+replies, changes applied on read. After many batches those lists grow and
+every read pays for them. ``compact_forum`` rewrites the five tables once,
+with all changes applied and each file sorted by key, into a new snapshot
+that has no sidecars; the folders it read stay untouched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from threadfold import schema as S
+from threadfold.sources.snapshots import Snapshot, fingerprint, publish, snapshot_location
+from threadfold.sources.tables import read_table, table_inputs
+
+# Column each rewritten table is sorted by within its files.
+SORT_KEYS = {
+    "users": "id",
+    "questions": "id",
+    "replies": "id",
+    "question_likes": "question_id",
+    "question_follows": "question_id",
+}
+
+
+def compact_forum(spark: SparkSession, root: str) -> Snapshot:
+    """Rewrite the forum at ``root`` as plain tables in a new snapshot."""
+    inputs = [p for name in S.FORUM_TABLES for p in table_inputs(spark, root, name)]
+    location = snapshot_location(spark, "compact_forum", fingerprint(spark, inputs))
+    tables = {name: read_table(spark, root, name) for name in S.FORUM_TABLES}
+    return publish(spark, location, tables, sort_keys=SORT_KEYS)
