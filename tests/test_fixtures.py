@@ -76,6 +76,8 @@ def test_users_by_name_is_exact(spark, seed, edge):
     names = spark.createDataFrame([("Ada", "Stone")], "fname string, lname string")
     assert [r.id for r in lookups.users_by_name(seed, names).collect()] == [1]
     assert sorted(r.id for r in lookups.users_by_name(edge, names).collect()) == [1, 3]
+    inline = [("Ada", "Stone"), ("ada", "Stone"), ("Lin", None)]
+    assert sorted(r.id for r in lookups.users_by_name(edge, inline).collect()) == [1, 3, 4]
 
 
 @pytest.mark.parametrize(

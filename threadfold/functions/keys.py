@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class _AllKeys:
@@ -61,9 +62,13 @@ def pick(df: DataFrame, col: str, keys=ALL) -> DataFrame:
 
 
 def pick_pairs(df: DataFrame, cols: list[str], keys: DataFrame | Iterable[tuple]) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` equal one of the requested tuples exactly."""
+    """Rows of ``df`` whose ``cols`` equal one of the requested tuples exactly.
+
+    ``keys`` is a DataFrame with those columns, or a few tuples given inline.
+    """
     if not isinstance(keys, DataFrame):
-        raise TypeError("pair keys must be given as a DataFrame")
+        fields = [df.schema[c] for c in cols]
+        keys = df.sparkSession.createDataFrame([tuple(k) for k in keys], T.StructType(fields))
     cond: Column | None = None
     for c in cols:
         part = F.col(c).isNotNull()

@@ -26,11 +26,12 @@ def find_by_id(forum: Forum, table: str, keys=ALL) -> DataFrame:
     return pick(scan_all(forum, table), "id", keys)
 
 
-def users_by_name(forum: Forum, names: DataFrame) -> DataFrame:
+def users_by_name(forum: Forum, names) -> DataFrame:
     """Users whose first and last name both equal a requested pair exactly.
 
-    ``names`` holds ``fname`` and ``lname``; a pair with a null part matches
-    nothing. Output: the requested pair, then the matching user's id.
+    ``names`` is a DataFrame with ``fname`` and ``lname`` or a few
+    ``(fname, lname)`` tuples; a pair with a null part matches nothing.
+    Output: the requested pair, then the matching user's id.
     """
     users = forum.users.select("fname", "lname", "id")
     return pick_pairs(users, ["fname", "lname"], names).select("fname", "lname", "id")
