@@ -143,22 +143,27 @@ def _save(spark: SparkSession, root: str, job: str, table: str, batch: str, mode
 
 
 def insert_users_with_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Users after inserting the null-id changes under new ids, published as a snapshot."""
     return _save(spark, root, "insert_users_with_ids", "users", "user_changes", "insert")
 
 
 def update_questions_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Questions after applying the latest change per stored id, published as a snapshot."""
     return _save(spark, root, "update_questions_by_id", "questions", "question_changes", "update")
 
 
 def save_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users after the change batch (updates and inserts), audited and published."""
     return _save(spark, root, "save_users", "users", "user_changes", "save")
 
 
 def save_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Questions after the change batch (updates and inserts), audited and published."""
     return _save(spark, root, "save_questions", "questions", "question_changes", "save")
 
 
 def save_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Replies after the change batch (updates and inserts), audited and published."""
     return _save(spark, root, "save_replies", "replies", "reply_changes", "save")
 
 
