@@ -3,7 +3,8 @@
     python -m threadfold list
     python -m threadfold most_liked_questions /exports/forum/2027-01-09 --show 10
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/forum \\
-        -m threadfold question_like_counts hdfs:///exports/forum/2027-01-09 \\
+        --py-files threadfold.zip threadfold/__main__.py \\
+        question_like_counts hdfs:///exports/forum/2027-01-09 \\
         --out hdfs:///reports/like_counts/2027-01-09
 
 Every job reads the export folder it is given and returns a table; ``--out``
