@@ -7,10 +7,11 @@ from threadfold.__main__ import available_jobs, main
 
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
-    names = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
+    lines = capsys.readouterr().out.splitlines()
+    names = [line.split("\t")[0] for line in lines]
     assert names == sorted(available_jobs())
     assert {"most_liked_questions", "save_users", "streaming_like_counts"} <= set(names)
-    assert all(line.split("\t")[1] for line in capsys.readouterr().out.splitlines())
+    assert all(line.split("\t")[1] for line in lines)
 
 
 def test_writes_a_result(spark, testdata, scratch_dir):
