@@ -162,3 +162,56 @@ def test_whole_export_matches_brute_force(spark, testdata, export):
             d = depth if d is None else max(d, depth)
         want_shape[q] = (n + 1, k + (p is None), d)
     assert shape == want_shape
+
+
+def _random_forest(seed: int):
+    """Made-up parent links: roots, dangling parents, cycles of length 1-7 and deep tails."""
+    import random
+
+    rng = random.Random(seed)
+    rows, next_id = [], 1
+    anchors = []
+    for length in range(1, 8):
+        ids = list(range(next_id, next_id + length))
+        next_id += length
+        for i, node in enumerate(ids):
+            rows.append((node, length, ids[(i + 1) % length]))
+        anchors += ids
+    for _ in range(6):
+        rows.append((next_id, 0, None))
+        anchors.append(next_id)
+        next_id += 1
+    rows.append((next_id, 0, 10_000))
+    anchors.append(next_id)
+    next_id += 1
+    for _ in range(250):
+        parent = rng.choice(anchors)
+        rows.append((next_id, rng.randint(0, 9), parent))
+        anchors.append(next_id)
+        next_id += 1
+    # one long chain hanging off a cycle member
+    tip = 3
+    for _ in range(40):
+        rows.append((next_id, 99, tip))
+        tip = next_id
+        next_id += 1
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_forests_match_brute_force(spark, seed):
+    rows = _random_forest(seed)
+    forum = _forum(spark, rows)
+    roots, cycles, _ = _walks(rows)
+    got_roots = {
+        r.reply_id: (r.root_reply_id, r.depth) for r in reply_graph.thread_roots(forum).collect()
+    }
+    assert got_roots == roots
+    got_cycles = {r.reply_id: r.cycle_length for r in reply_graph.reply_cycles(forum).collect()}
+    assert got_cycles == cycles
+    assert sorted(set(got_cycles.values())) == list(range(1, 8))
+    got_pairs = {
+        (r.ancestor_id, r.descendant_id): r.distance
+        for r in reply_graph.reply_descendants(forum).collect()
+    }
+    assert got_pairs == _brute_descendants(rows)

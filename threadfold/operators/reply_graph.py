@@ -9,9 +9,10 @@ joins driven from the Spark driver; only row counts come back to it.
   to its current ancestor's ancestor, so a chain of depth h resolves in
   about log2(h) rounds. Replies left open when a round resolves nothing
   lie on or lead into a cycle.
-* ``reply_cycles`` works on those looping replies only: it jumps far enough
-  ahead to land on cycle members, then labels each cycle by its smallest id,
-  again by doubling, so a cycle's length is a group count.
+* ``reply_cycles`` works on those looping replies only: one more doubling
+  loop jumps far enough ahead to land on cycle members while tracking the
+  smallest id passed, which labels each cycle, so a cycle's length is a
+  group count.
 * ``reply_descendants`` expands one level per round; its output has one row
   per (ancestor, descendant) pair, so the work per round is what it emits.
 
@@ -101,18 +102,6 @@ def resolve_roots(forum: Forum) -> tuple[DataFrame, DataFrame]:
     return state, looping.select("id", "p")
 
 
-def _double(pointers: DataFrame, size: int) -> DataFrame:
-    """Follow ``a`` pointers (``id, a``) at least ``size`` links ahead."""
-    span = 1
-    while span < size:
-        nxt = pointers.select(F.col("id").alias("a"), F.col("a").alias("a2"))
-        pointers = _checkpoint(
-            pointers.join(nxt, "a", "inner").select("id", F.col("a2").alias("a"))
-        )
-        span *= 2
-    return pointers
-
-
 def thread_roots(forum: Forum) -> DataFrame:
     """For every reply: its question, the root of its thread and its depth.
 
@@ -139,27 +128,40 @@ def reply_cycles(forum: Forum) -> DataFrame:
     _, looping = resolve_roots(forum)
     looping = _checkpoint(looping)
     size = looping.count()
-    # Every looping reply lies fewer than ``size`` links before its cycle, so
-    # jumping ``size`` links ahead lands on a cycle member; on each cycle the
-    # jump is a rotation, so every member is reached.
-    ahead = _double(looping.select("id", F.col("p").alias("a")), size)
-    members = ahead.select(F.col("a").alias("id")).distinct()
-    edges = _checkpoint(looping.join(members, "id", "left_semi"))
-    count = edges.count()
-    # window state: ``a`` starts the next window of 2^k links, ``m`` is the
-    # smallest id within the current window
-    state = _checkpoint(edges.select("id", F.col("p").alias("a"), F.col("id").alias("m")))
+    # One doubling loop over the looping replies: ``a`` is the reply 2^k links
+    # ahead and ``m`` the smallest id among the 2^k replies from here to it.
+    # The set of ``a`` values only shrinks, and it shrinks in every round
+    # until it holds exactly the cycle members (on a cycle the jump is a
+    # rotation); once a member's window covers its whole cycle its ``m`` is
+    # the cycle's smallest id and stops changing, and until then some member
+    # of that cycle changes every round. So the first round in which neither
+    # the set of targets nor any ``m`` changes leaves members labelled by
+    # cycle. 2^k reaching the number of looping replies bounds the rounds.
+    state = _checkpoint(looping.select("id", F.col("p").alias("a"), F.col("id").alias("m")))
+    targets = state.select("a").distinct().count()
     span = 1
-    while span < count:
+    while span < size:
         nxt = state.select(F.col("id").alias("a"), F.col("a").alias("a2"), F.col("m").alias("m2"))
         state = _checkpoint(
             state.join(nxt, "a", "inner").select(
-                "id", F.col("a2").alias("a"), F.least("m", "m2").alias("m")
+                "id",
+                F.col("a2").alias("a"),
+                F.least("m", "m2").alias("m"),
+                (F.col("m2") < F.col("m")).alias("moved"),
             )
         )
         span *= 2
-    lengths = state.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_length"))
-    return state.join(lengths, "m", "inner").select(
+        seen = state.agg(
+            F.count_distinct("a").alias("targets"), F.max(F.col("moved").cast("int")).alias("moved")
+        ).first()
+        if seen["targets"] == targets and not seen["moved"]:
+            break
+        targets = seen["targets"]
+        state = state.drop("moved")
+    members = state.select(F.col("a").alias("id")).distinct()
+    on_cycle = state.join(members, "id", "left_semi")
+    lengths = on_cycle.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_length"))
+    return on_cycle.join(lengths, "m", "inner").select(
         F.col("id").alias("reply_id"), F.col("cycle_length").cast("bigint").alias("cycle_length")
     )
 
