@@ -7,6 +7,10 @@ into a snapshot folder under ``spark.checkpoint.dir`` (see
 snapshot location is derived from the job and a fingerprint of the input
 files, so a rerun after a stop yields the same committed snapshot and never
 appends a row twice. The returned DataFrame reads the published table back.
+
+Stored rows are never copied: a link append publishes only the batch rows,
+and an entity save only its new rows and the latest change per stored id,
+which readers apply (see ``threadfold.sources.tables``).
 """
 
 from __future__ import annotations
