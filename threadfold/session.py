@@ -14,8 +14,10 @@ from pyspark.sql import SparkSession
 
 # Settings the forum jobs are planned for: adaptive execution re-plans joins
 # and splits skewed shuffle partitions (hot questions and prolific users), and
-# the session time zone is pinned so runs are reproducible.
+# the session time zone is pinned so runs are reproducible. The web UI stays
+# off unless a caller asks for it through ``conf``.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
