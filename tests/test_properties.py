@@ -89,3 +89,53 @@ def test_dense_ids_ignore_partitioning(spark, seqs, parts, offset):
     df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").repartition(parts)
     got = {r.seq: r.id for r in assign_dense_ids(df, "seq", offset).collect()}
     assert got == {s: offset + k + 1 for k, s in enumerate(sorted(seqs))}
+
+
+@st.composite
+def user_batches(draw):
+    """Made-up users and a change batch with re-deliveries, inserts, unknown ids and nulls."""
+    ids = draw(st.lists(st.integers(0, 30), min_size=0, max_size=8))
+    name = st.one_of(st.none(), st.sampled_from(["Ada", "ada", " Ada", "Lin"]))
+    users = [(i, draw(name), draw(name)) for i in ids]
+    seqs = draw(st.lists(st.integers(0, 10**6), min_size=0, max_size=12, unique=True))
+    batch = [
+        (s, draw(st.one_of(st.none(), st.integers(0, 35))), draw(name), draw(name)) for s in seqs
+    ]
+    batch += draw(st.lists(st.sampled_from(batch), max_size=3)) if batch else []
+    return users, batch
+
+
+def _model(users, batch, mode):
+    unique = {row[0]: row for row in batch}.values()
+    stored_ids = {u[0] for u in users}
+    latest = {}
+    for seq, i, f, l in sorted(unique):
+        if i is not None and i in stored_ids:
+            latest[i] = (f, l)
+    out = []
+    if mode != "insert":
+        out += [(i, *latest.get(i, (f, l))) for i, f, l in users]
+    else:
+        out += list(users)
+    if mode != "update":
+        top = max(stored_ids, default=0)
+        inserts = sorted(r for r in unique if r[1] is None)
+        out += [(top + k + 1, f, l) for k, (_, _, f, l) in enumerate(inserts)]
+    return Counter(out)
+
+
+@SETTINGS
+@given(data=user_batches())
+def test_change_batches_follow_the_model(spark, data):
+    from threadfold.operators import changes
+
+    users, batch = data
+    stored = spark.createDataFrame(users, "id bigint, fname string, lname string")
+    rows = spark.createDataFrame(batch, "seq bigint, id bigint, fname string, lname string")
+    for mode, op in (
+        ("save", changes.save_batch),
+        ("update", changes.update_by_id),
+        ("insert", changes.insert_with_ids),
+    ):
+        got = Counter(map(tuple, op(stored, rows, "users").collect()))
+        assert got == _model(users, batch, mode), mode
