@@ -164,3 +164,24 @@ def test_compacted_user_changes(spark, testdata, scratch_dir, monkeypatch):
     inserted = [r for r in got if r.id > stored_max]
     assert len(inserted) == len({r[0] for r in change_rows if r[1] is None})
     assert len({r.id for r in inserted}) == len(inserted)
+
+
+def test_top_ten_survives_a_restart(spark, testdata, scratch_dir):
+    root, batch = _like_batch(spark, testdata)
+    landing = Path(scratch_dir) / "landing"
+    _land(batch, ["user_id", "question_id"], 4, landing, which=[0, 1])
+    stored = read_table(spark, root, "question_likes")
+    questions = read_table(spark, root, "questions")
+    location = str(Path(scratch_dir) / "progress")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    links.stream_top(spark, stored, questions, str(landing), location, 10, 1).collect()
+    assert spark.conf.get(provider, None) == before
+    _land(batch, ["user_id", "question_id"], 4, landing, which=[2, 3])
+    got = [
+        (r.id, r.num_likes)
+        for r in links.stream_top(spark, stored, questions, str(landing), location, 10, 1).collect()
+    ]
+    ids = {r.id for r in questions.collect() if r.id is not None}
+    counts = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
+    assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]

@@ -7,9 +7,11 @@ stored rows with what the stream has committed so far.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from threadfold import schema as S
 from threadfold.operators.metrics import link_counts
@@ -128,6 +130,47 @@ def _top(counts: DataFrame, n: int) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("question_id").asc()).limit(n)
 
 
+class RunningCount(StatefulProcessor):
+    """Keeps one question's like total in keyed state; emits it whenever likes arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.total.update((int(initialState["n"].sum()),))
+
+    def handleInputRows(self, key, rows, timerValues):
+        n = self.total.get()[0] if self.total.exists() else 0
+        for batch in rows:
+            n += len(batch)
+        self.total.update((n,))
+        yield pd.DataFrame({"question_id": [key[0]], "n": [n]})
+
+    def close(self) -> None:
+        pass
+
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_keyed_state(spark: SparkSession, writer) -> None:
+    """Start a query whose keyed state needs the RocksDB state store.
+
+    The provider is set for this query's start only (a query keeps the
+    settings it started with) and the session's own setting is restored.
+    """
+    before = spark.conf.get(_STATE_PROVIDER, None)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        run_until_caught_up(writer)
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_PROVIDER)
+        else:
+            spark.conf.set(_STATE_PROVIDER, before)
+
+
 def stream_top(
     spark: SparkSession,
     stored: DataFrame,
@@ -139,10 +182,11 @@ def stream_top(
 ) -> DataFrame:
     """The n stored questions with the most stored plus streamed likes.
 
-    Counts only grow, so after a micro-batch the top n lies among the
-    previous top n and the questions the batch touched. Each epoch therefore
-    looks up totals for the touched questions only (stored counts, kept once
-    as a table, plus committed increments) and publishes the new top n.
+    Each stored question's total lives in keyed streaming state, seeded once
+    with the stored counts, so a micro-batch updates and emits the totals of
+    just the questions it touched. Counts only grow, so the new top n lies
+    among the previous top n and those emitted totals; each epoch publishes
+    it.
     """
     if not 0 < n <= BROADCAST_TOP_N:
         raise ValueError(f"n must be between 1 and {BROADCAST_TOP_N}")
@@ -153,36 +197,35 @@ def stream_top(
         publish(spark, base_location, {"counts": base, "top": _top(base, n)})
     base_folder = committed_attempt(spark, base_location)
     base_counts = read_published(spark, base_folder, "counts", COUNT_SCHEMA)
-    deltas, tops = f"{location}/deltas", f"{location}/top"
+    tops = f"{location}/top"
 
     def previous_top(epoch_id: int) -> DataFrame:
         earlier = [folder for e, folder in committed_epochs(spark, tops) if e < epoch_id]
         folder = earlier[-1] if earlier else base_folder
         return read_published(spark, folder, "top", COUNT_SCHEMA)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        increments = link_counts(batch, "n").join(ids, "question_id", "left_semi")
-        write_epoch(spark, deltas, epoch_id, {"counts": increments})
-        compact(spark, deltas, epoch_id, {"counts": (COUNT_SCHEMA, _sum_counts)})
-        streamed = read_log(spark, deltas, "counts", COUNT_SCHEMA, through=epoch_id)
-        keys = increments.select("question_id")
-        totals = (
-            base_counts.join(keys, "question_id", "left_semi")
-            .unionByName(streamed.join(keys, "question_id", "left_semi"))
-            .groupBy("question_id")
-            .agg(F.sum("n").alias("n"))
-        )
+    def apply(totals: DataFrame, epoch_id: int) -> None:
         candidates = (
             previous_top(epoch_id)
-            .unionByName(totals)
+            .unionByName(totals.select("question_id", "n"))
             .groupBy("question_id")
             .agg(F.max("n").alias("n"))
         )
         write_epoch(spark, tops, epoch_id, {"top": _top(candidates, n)})
 
-    stream = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger)
-    run_until_caught_up(
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
+    likes = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger).join(
+        ids, "question_id", "left_semi"
+    )
+    totals = likes.groupBy("question_id").transformWithStateInPandas(
+        statefulProcessor=RunningCount(),
+        outputStructType="question_id long, n long",
+        outputMode="Update",
+        timeMode="None",
+        initialState=base_counts.groupBy("question_id"),
+    )
+    _start_with_keyed_state(
+        spark,
+        totals.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
     )
     done = committed_epochs(spark, tops)
     folder = done[-1][1] if done else base_folder
