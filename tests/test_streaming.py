@@ -36,7 +36,9 @@ def test_stream_job_matches_sql(spark, testdata, export, job, sql, ordered):
 _TEXT = {"fname", "lname"}
 
 
-def _land(rows: list[tuple], names: list[str], parts: int, folder: Path, which=None) -> None:
+def _land(
+    rows: list[tuple], names: list[str], parts: int, folder: Path, which=None, prefix="batch"
+) -> None:
     """Write the rows as ``parts`` Parquet files (or only the chosen ones) into a landing folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for k in range(parts) if which is None else which:
@@ -45,7 +47,7 @@ def _land(rows: list[tuple], names: list[str], parts: int, folder: Path, which=N
             n: pa.array([r[i] for r in chunk], pa.string() if n in _TEXT else pa.int64())
             for i, n in enumerate(names)
         }
-        pq.write_table(pa.table(columns), folder / f"batch-{k:03d}.parquet")
+        pq.write_table(pa.table(columns), folder / f"{prefix}-{k:03d}.parquet")
 
 
 def _like_batch(spark, testdata):
@@ -185,3 +187,24 @@ def test_top_ten_survives_a_restart(spark, testdata, scratch_dir):
     ids = {r.id for r in questions.collect() if r.id is not None}
     counts = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
     assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+
+
+def test_user_changes_repeated_after_a_restart_apply_once(spark, testdata, scratch_dir):
+    root = str(testdata / "odd")
+    change_rows = [tuple(r) for r in read_table(spark, root, "user_changes").collect()]
+    landing = Path(scratch_dir) / "landing"
+    names = ["seq", "id", "fname", "lname"]
+    _land(change_rows, names, 2, landing, which=[0])
+    stored = read_table(spark, root, "users")
+    location = str(Path(scratch_dir) / "p")
+    users.stream_save_users(spark, stored, str(landing), location, 1).collect()
+    # the second delivery repeats every change, then adds the rest
+    _land(change_rows + change_rows, names, 2, landing, which=[0, 1], prefix="again")
+    _land(change_rows, names, 2, landing, which=[1])
+    got = users.stream_save_users(spark, stored, str(landing), location, 1).collect()
+    stored_max = max(r.id for r in stored.collect())
+    inserted = [r for r in got if r.id > stored_max]
+    assert len(inserted) == len({r[0] for r in change_rows if r[1] is None})
+    assert sorted(r.id for r in inserted) == list(range(stored_max + 1, stored_max + 1 + len(inserted)))
+    expected = changes.update_by_id(stored, read_table(spark, root, "user_changes"), "users")
+    assert Counter(tuple(r) for r in got if r.id <= stored_max) == Counter(map(tuple, expected.collect()))

@@ -1,11 +1,16 @@
 """Applying user changes as they stream in.
 
-Changes may arrive out of ``seq`` order and more than once. Each micro-batch
-publishes one epoch with two tables:
+Changes may arrive out of ``seq`` order and more than once. A repeated
+delivery is dropped by the stream itself (``dropDuplicates`` on ``seq``,
+kept in the query's state store), so each micro-batch sees only changes it
+has not seen before, at a cost that depends on the batch, not on the
+stream's age. Each micro-batch publishes one epoch with three tables:
 
 * ``updates``: per id named in the batch, its highest-``seq`` change;
-* ``inserts``: the batch's null-id changes not seen in an earlier epoch
-  (matched by ``seq``), each with a new id above every id handed out so far.
+* ``inserts``: the batch's null-id changes, each with a new id above every
+  id handed out so far;
+* ``high``: the largest id handed out so far, so the next epoch knows where
+  to continue without reading earlier inserts.
 
 The current table applies, per stored id, the highest-``seq`` update over
 all epochs, so a late-arriving older change never overrides a newer one,
@@ -21,8 +26,10 @@ from pyspark.sql import types as T
 
 from threadfold import schema as S
 from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id
+from threadfold.sources.tables import read_published
 from threadfold.streaming.landing import (
     batch_stream,
+    committed_epochs,
     compact,
     read_log,
     run_until_caught_up,
@@ -64,15 +71,17 @@ def stream_save_users(
     log = f"{location}/changes"
     stored_max = max_id(users)
 
+    def handed_out(epoch_id: int) -> int:
+        earlier = [folder for e, folder in committed_epochs(spark, log) if e < epoch_id]
+        if not earlier:
+            return stored_max
+        return int(read_published(spark, earlier[-1], "high").first()["high"])
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        unique = batch.dropDuplicates(["seq"])
-        updates = latest_by_key(unique, "id", "seq", ["seq", "fname", "lname"])
-        earlier = read_log(spark, log, "inserts", INSERT_SCHEMA, before=epoch_id)
-        fresh = unique.where(F.col("id").isNull()).join(
-            earlier.select("seq"), "seq", "left_anti"
-        )
-        offset = max(stored_max, max_id(earlier))
-        inserts = assign_dense_ids(fresh.drop("id"), "seq", offset)
+        updates = latest_by_key(batch, "id", "seq", ["seq", "fname", "lname"])
+        offset = handed_out(epoch_id)
+        inserts = assign_dense_ids(batch.where(F.col("id").isNull()).drop("id"), "seq", offset)
+        high = offset + inserts.count()
         write_epoch(
             spark,
             log,
@@ -80,6 +89,7 @@ def stream_save_users(
             {
                 "updates": updates.select(*UPDATE_SCHEMA.fieldNames()),
                 "inserts": inserts.select(*INSERT_SCHEMA.fieldNames()),
+                "high": spark.createDataFrame([(high,)], "high bigint"),
             },
         )
         compact(
@@ -89,7 +99,7 @@ def stream_save_users(
             {"updates": (UPDATE_SCHEMA, _latest_updates), "inserts": (INSERT_SCHEMA, lambda df: df)},
         )
 
-    stream = batch_stream(spark, landing, S.USER_CHANGES, files_per_trigger)
+    stream = batch_stream(spark, landing, S.USER_CHANGES, files_per_trigger).dropDuplicates(["seq"])
     run_until_caught_up(
         stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
     )
