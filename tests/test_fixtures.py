@@ -212,3 +212,12 @@ def test_scalar_like_count_filters_the_like_scan(spark, testdata):
     forum = load_forum(spark, str(testdata / "sf0.001"))
     text = metrics.question_like_counts(forum, 17)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(question_id,17)" in text
+
+
+def test_follow_counts_by_key(spark, edge):
+    every = {r.question_id: r.num_followers for r in metrics.question_follow_counts(edge).collect()}
+    assert every == {1: 2, 2: 2, 3: 2, 4: 0, 5: 0}
+    assert [tuple(r) for r in metrics.question_follow_counts(edge, 2).collect()] == [(2, 2)]
+    assert sorted(tuple(r) for r in metrics.question_follow_counts(edge, [1, 99]).collect()) == [
+        (1, 2), (99, 0)
+    ]

@@ -49,34 +49,37 @@ def _key_table(spark: SparkSession, keys, name: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{name} bigint").distinct()
 
 
-def question_like_counts(forum: Forum, keys=ALL) -> DataFrame:
-    """Likes of each requested question; unliked and unknown questions give 0.
+def _link_counts_for(forum: Forum, links: DataFrame, name: str, keys) -> DataFrame:
+    """Rows of ``links`` per requested question, 0 for unlinked and unknown questions.
 
-    Keys are applied to the like table before counting: a scalar or a list
+    Keys are applied to the link table before counting: a scalar or a list
     becomes a filter pushed into the scan, a key table a semi join, so
     answering for a few questions never aggregates the whole table.
     """
     if keys is ALL:
-        counts = link_counts(forum.likes, "num_likes")
+        counts = link_counts(links, name)
         wanted = stored_question_ids(forum)
     else:
         wanted = _key_table(forum.questions.sparkSession, keys, "question_id")
         narrowed = keys if not isinstance(keys, DataFrame) else wanted
-        likes = pick(forum.likes, "question_id", narrowed)
         ids = forum.questions.select(F.col("id").alias("question_id"))
         stored = pick(ids, "question_id", narrowed)
-        counts = link_counts(likes, "num_likes").join(stored, "question_id", "left_semi")
+        counts = link_counts(pick(links, "question_id", narrowed), name).join(
+            stored, "question_id", "left_semi"
+        )
     return wanted.join(counts, "question_id", "left").select(
-        "question_id", F.coalesce("num_likes", F.lit(0)).cast("bigint").alias("num_likes")
+        "question_id", F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
     )
 
 
-def question_follow_counts(forum: Forum) -> DataFrame:
-    """Follow rows of every stored question, repeats counted; 0 when unfollowed."""
-    counts = link_counts(forum.follows, "num_followers")
-    return stored_question_ids(forum).join(counts, "question_id", "left").select(
-        "question_id", F.coalesce("num_followers", F.lit(0)).cast("bigint").alias("num_followers")
-    )
+def question_like_counts(forum: Forum, keys=ALL) -> DataFrame:
+    """Likes of each requested question; unliked and unknown questions give 0."""
+    return _link_counts_for(forum, forum.likes, "num_likes", keys)
+
+
+def question_follow_counts(forum: Forum, keys=ALL) -> DataFrame:
+    """Follows of each requested question; unfollowed and unknown questions give 0."""
+    return _link_counts_for(forum, forum.follows, "num_followers", keys)
 
 
 def _karma_parts(forum: Forum, authors=ALL) -> DataFrame:
