@@ -6,12 +6,12 @@ SAMPLES = Samples((("aa", b"banana bandana cabana"), ("zz", b"zyx yxz xyz zzyy")
 
 
 def greedy(text, sample):
-    count, at = 0, 0
-    while at < len(text):
-        end = at + 1
-        while end < len(text) and text[at : end + 1] in sample:
-            end += 1
-        count, at = count + 1, end
+    """A phrase ends where the sample doesn't go on; bytes it lacks end one and start none."""
+    count, phrase = min(1, len(text)), b""
+    for k in range(len(text)):
+        phrase += text[k : k + 1]
+        if phrase not in sample:
+            count, phrase = count + 1, text[k : k + 1] if text[k : k + 1] in sample else b""
     return count
 
 

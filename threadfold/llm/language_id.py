@@ -132,7 +132,11 @@ def _tables(samples: Samples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, samples: Samples) -> np.ndarray:
-    """Phrases per language (rows) and text (columns); segments of long texts are parsed apart."""
+    """Phrases per language (rows) and text (columns).
+
+    Segments of long texts are parsed apart. A byte that a language lacks
+    ends the phrase before it.
+    """
     table, column, roots, _ = _tables(samples)
     symbols = column[data].astype(np.int32)
     size = np.diff(offsets)

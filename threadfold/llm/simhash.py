@@ -61,7 +61,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         if n < 32:
             acc = np.full(len(rows), U64(SEED) + P5)
         else:
-            lanes = [np.full(len(rows), U64(SEED) + x) for x in (P1 + P2, P2, U64(0), U64(0) - P1)]
+            starting = (SEED + int(P1) + int(P2), SEED + int(P2), SEED, SEED - int(P1))
+            lanes = [np.full(len(rows), U64(x % 2**64)) for x in starting]
             while done + 32 <= n:
                 for k, lane in enumerate(lanes):
                     lanes[k] = _turn(lane + eights[at + done + 8 * k] * P2, 31) * P1
