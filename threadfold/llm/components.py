@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadfold.session import work_root
+from threadfold.sources.files import hadoop_fs
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -21,6 +24,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def passing(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is needed only inside the ``with`` block; its folder goes after it."""
+    spark = frame.sparkSession
+    path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    yield spark.read.schema(frame.schema).parquet(path)
+    fs, folder, _ = hadoop_fs(spark, path)
+    fs.delete(folder, True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) reaches: (node, root).
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadfold.llm.buffers import WHITE_SPACE, WORD_BASE, Chunk, Rolling, Words, anchors, chunks, covered, inside_rows, runs_of
-from threadfold.llm.components import stored
+from threadfold.llm.components import passing, stored
 
 SHARD_BYTES = 2 << 20
 
@@ -134,26 +134,29 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(key.alias("key"), text.alias("text"))
     kind = "struct<id: long, row: long>"
 
-    marks = stored(
+    found = (
         source.where("key.id is not null")
         .mapInArrow(partial(_anchors, window=window), f"key {kind}, grams array<long>, at array<long>")
         .select("key", F.explode(F.arrays_zip("grams", "at")).alias("x"))
-        .select("key", F.col("x.grams").alias("gram"), "x.at"),
-        "anchors",
-    )
-    shared = marks.groupBy("gram").agg(F.min("key.id").alias("a"), F.max("key.id").alias("b")).where("a < b")
-    places = marks.join(shared, "gram").groupBy("key").agg(F.collect_set("at").alias("at"))
-    windows = stored(
-        source.join(places, "key")
-        .select("key", "text", "at")
-        .mapInArrow(partial(_windows, window=window), f"key {kind}, hashes array<long>, at array<long>")
-        .select("key", F.explode(F.arrays_zip("hashes", "at")).alias("x"))
-        .select("key", F.col("x.hashes").alias("hash"), "x.at"),
-        "windows",
+        .select("key", F.col("x.grams").alias("gram"), "x.at")
     )
+    with passing(found, "anchors") as marks:
+        # both sides of the joins below are stored tables, so that Spark can split the rows of a common passage
+        ids = marks.groupBy("gram").agg(F.min("key.id").alias("a"), F.max("key.id").alias("b"))
+        shared = stored(ids.where("a < b").select("gram"), "shared-anchors")
+        places = marks.join(shared, "gram").groupBy("key").agg(F.collect_set("at").alias("at"))
+        windows = stored(
+            source.join(places, "key")
+            .select("key", "text", "at")
+            .mapInArrow(partial(_windows, window=window), f"key {kind}, hashes array<long>, at array<long>")
+            .select("key", F.explode(F.arrays_zip("hashes", "at")).alias("x"))
+            .select("key", F.col("x.hashes").alias("hash"), "x.at"),
+            "windows",
+        )
     firsts = windows.groupBy("hash").agg(F.min("key.id").alias("first"), F.max("key.id").alias("last"))
+    firsts = stored(firsts.where("first < last").select("hash", "first"), "first-documents")
     confirmed = (
-        windows.join(firsts.where("first < last"), "hash")
+        windows.join(firsts, "hash")
         .where("key.id > first")
         .groupBy("key")
         .agg(F.collect_set(F.struct("at", "first")).alias("confirmed"))
