@@ -10,7 +10,6 @@ never cut: a chunk holds whole texts, and grows if a single text needs it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,14 +73,19 @@ def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    def series(x: int) -> np.ndarray:
-        out = np.full(1 << bits, x, U64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
+_series: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    return series(base), series(pow(base, -1, 1 << 64))
+
+def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of ``base`` and of its inverse modulo 2**64; kept, and grown if need be."""
+    if base not in _series or len(_series[base][0]) < n:
+        both = []
+        for x in (base, pow(base, -1, 1 << 64)):
+            powers = np.full(n + n // 8, x, U64)
+            powers[0] = 1
+            both.append(np.multiply.accumulate(powers, out=powers))
+        _series[base] = tuple(both)
+    return _series[base]
 
 
 class Rolling:
@@ -92,8 +96,7 @@ class Rolling:
     """
 
     def __init__(self, values: np.ndarray, base: int):
-        bits = max(16, int(len(values) + 1).bit_length())
-        power, self._inverse = _powers(base, bits)
+        power, self._inverse = _powers(base, len(values) + 1)
         self._sums = np.zeros(len(values) + 1, U64)
         np.cumsum(values * power[: len(values)], out=self._sums[1:])
 

@@ -111,7 +111,7 @@ def _tables(samples: Samples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """
     plain = [_CLASS[np.frombuffer(t, np.uint8)] for _, t in samples.texts]
     used = np.unique(np.concatenate(plain))
-    column = np.ones(256, np.int64)  # column 1: symbols that no sample has
+    column = np.ones(256, np.int32)  # column 1: symbols that no sample has
     column[used] = np.arange(len(used)) + 2
     column = column[_CLASS]
     width = len(used) + 2
@@ -138,7 +138,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, samples: Samples) -> np.ndarr
     ends the phrase before it.
     """
     table, column, roots, _ = _tables(samples)
-    symbols = column[data].astype(np.int32)
+    symbols = column[data]
     size = np.diff(offsets)
     pieces = -(-size // SEGMENT)
     row = np.repeat(np.arange(len(size)), pieces)
@@ -166,8 +166,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray, samples: Samples) -> np.ndarr
 def _identify(batches: Iterator[pa.RecordBatch], samples: Samples) -> Iterator[pa.RecordBatch]:
     names = np.array([lang for lang, _ in samples.texts] + [UNDETERMINED], object)
     for batch in batches:
-        for chunk in chunks(batch, 4 << 20):
-            letters = np.concatenate(([0], np.cumsum(_LETTER[chunk.data])))[chunk.offsets]
+        for chunk in chunks(batch, 2 << 20):
+            letters = np.concatenate(([0], np.cumsum(_LETTER[chunk.data], dtype=np.int32)))[chunk.offsets]
             known = np.diff(letters) > 0
             for i in np.flatnonzero(~known):
                 known[i] = any(c.isalpha() for c in chunk.text(i).decode(errors="ignore"))

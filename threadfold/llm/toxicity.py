@@ -28,6 +28,7 @@ PATTERNS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (
 LETTERS = 64
 WORST = 3
 PIECE = 5
+LONGEST = 40  # longer words teach nothing, but are scored
 
 # letters from 1, digits, then bytes beyond ASCII; 0 is no letter and only fills a gap
 _LETTER = np.zeros(256, np.int32)
@@ -102,32 +103,33 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 384, rounds: i
     machine and taking each toxic text's worst word, and the next if it is at
     least half as bad, against the words of clean texts that come closest.
     """
-    bags = [sorted({w for w in t.translate(LOWER.tobytes()).split() if 3 <= len(w) <= 40}) for t in texts]
-    bad, good = Counter(), Counter()
     pieces = lambda w: {w[i : i + PIECE] for i in range(max(1, len(w) - PIECE + 1))}
-    for bag, label in zip(bags, toxic):
+    words_of = lambda t: {w for w in t.translate(LOWER.tobytes()).split() if 3 <= len(w) <= LONGEST}
+    bad, good, plain = Counter(), Counter(), Counter()
+    for text, label in zip(texts, toxic):
+        bag = words_of(text)
         (bad if label else good).update(set().union(*map(pieces, bag)))
+        if not label:
+            plain.update(bag)
     share = max(1, (toxic == 0).sum()) / max(1, toxic.sum())
 
     def evidence(word: bytes) -> float:
         """How much more often toxic texts hold some piece of the word than clean ones."""
         return max(np.log((bad[p] * share + 1) / (good[p] + 1)) * min(bad[p], 20) ** 0.5 for p in pieces(word))
 
-    typical = {w: evidence(w) for bag, label in zip(bags, toxic) if label for w in bag}
-    good = Counter(w for bag, label in zip(bags, toxic) if not label for w in bag)
-    spread = sorted(good, key=lambda w: (-good[w], w))
+    typical = {w: evidence(w) for w in set().union(*[words_of(t) for t, label in zip(texts, toxic) if label])}
+    spread = sorted(plain, key=lambda w: (-plain[w], w))
     chosen = sorted(typical, key=lambda w: (-typical[w], w))[: landmarks * 3 // 4] + spread[:: max(1, len(spread) // (landmarks // 4))]
     chosen = [w for w in dict.fromkeys(chosen) if any(_LETTER[list(w)])][:landmarks]
     if not chosen or not toxic.any() or toxic.all():
         rate = np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99)
         return Model(np.zeros(LETTERS**3), 0.0, np.array([0.0] * WORST + [np.log(rate / (1 - rate))]))
     word, code, weight = _features(chosen)
-    table = np.zeros((len(chosen), LETTERS**3), np.float32)
-    np.add.at(table, (word, code), weight)
-    used = np.flatnonzero(table.any(axis=0))
+    used = np.unique(code)
     place = np.full(LETTERS**3, -1)
     place[used] = np.arange(len(used))
-    basis = table[:, used].astype(np.float64)
+    basis = np.zeros((len(chosen), len(used)))
+    np.add.at(basis, (word, place[code]), weight)
     values, vectors = np.linalg.eigh(basis @ basis.T)
     keep = values > 1e-6 * values[-1]
     whiten = vectors[:, keep] / np.sqrt(values[keep])  # from kernel values to Nyström features
@@ -135,8 +137,8 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 384, rounds: i
 
     def embed(words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), project.shape[1]))
-        for first in range(0, len(words), 2000):
-            part = words[first : first + 2000]
+        for first in range(0, len(words), 500):
+            part = words[first : first + 500]
             w, c, x = _features(part)
             c = place[c]
             dense = np.zeros((len(part), len(used)))
@@ -148,17 +150,19 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 384, rounds: i
     ends = np.cumsum([len(t) + 1 for t in texts])
     every = Words(Chunk(None, data, np.minimum(np.concatenate(([0], ends)), len(data))), WHITE_SPACE)
     lower = LOWER[data].tobytes()
-    names = [lower[a:b] for a, b in zip(every.starts, every.ends)]
+    name = lambda i: lower[every.starts[i] : every.ends[i]]
     clean = np.repeat(toxic == 0, every.counts())
-    score = np.array([0.0 if c else typical.get(w, 0.0) for w, c in zip(names, clean)])
+    score = np.zeros(len(every))
+    for i in np.flatnonzero(~clean):
+        score[i] = typical.get(name(i), 0.0)
     against = set(spread[:3000])
     weights = np.zeros(LETTERS**3)
     for _ in range(rounds):
         index, value = worst_words(score, every.offsets)
         clear = (value > value[:, :1] / 2) & (np.arange(WORST) < 2) & (toxic == 1)[:, None]
-        worst = [names[i] for i in index[clear]]
+        worst = [name(i) for i in index[clear]]
         hard = np.flatnonzero(clean)[np.argsort(-score[clean])[:3000]]
-        against |= {names[i] for i in hard if len(names[i]) <= 40}
+        against |= {name(i) for i in hard if every.ends[i] - every.starts[i] <= LONGEST}
         x = embed(worst + sorted(against))
         x = np.column_stack((x, np.ones(len(x))))
         y = np.where(np.arange(len(x)) < len(worst), 1.0, -1.0)
@@ -199,7 +203,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ).withColumnRenamed("_id", id_col)
 
 
-def sample(labelled: DataFrame, order: Column, text_col: str = "text", label_col: str = "toxic", each: int = 3000) -> tuple[list[bytes], np.ndarray]:
+def sample(labelled: DataFrame, order: Column, text_col: str = "text", label_col: str = "toxic", each: int = 2000) -> tuple[list[bytes], np.ndarray]:
     """About ``each`` texts of either label, chosen by the hash ``order``; no more reaches the driver."""
     usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in usable.groupBy(label_col).count().collect()}
