@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.llm.buffers import LOWER, WHITE_SPACE, Chunk, Words, chunks
+from threadfold.llm.buffers import CHUNK_BYTES, LOWER, WHITE_SPACE, Chunk, Words, chunks
 
 # offsets of the second and third letter, and the weight: one half for each letter skipped
 PATTERNS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25))
@@ -37,14 +37,13 @@ _LETTER[48:58] = np.arange(27, 37)
 _LETTER[128:] = 37 + np.arange(128) % 27
 
 
-def subsequences(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pattern: where it starts, the code of its three letters, and its weight."""
     letter = _LETTER[LOWER[data]]
-    left = np.zeros(len(data) + 1, np.int32)  # bytes to the end of the word
-    left[:-1][~WHITE_SPACE[data]] = 1
-    size = words.ends - words.starts
+    left = np.zeros(len(data), np.int32)  # bytes to the end of the word
+    size = ends - starts
     at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    left[np.repeat(words.starts, size) + at] = np.repeat(size, size) - at
+    left[np.repeat(starts, size) + at] = np.repeat(size, size) - at
     for second, third, weight in PATTERNS:
         n = max(0, len(data) - third)
         a, b, c = letter[:n], letter[second : second + n], letter[third : third + n]
@@ -54,20 +53,28 @@ def subsequences(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, n
 
 def word_scores(data: np.ndarray, words: Words, weights: np.ndarray) -> np.ndarray:
     """The kernel product of every word with ``weights``, the word at length 1."""
-    value, size = np.zeros(len(data) + 1), np.zeros(len(data) + 1)
-    for at, code, weight in subsequences(data, words):
-        value[at] += weight * weights[code]
-        size[at] += weight * weight
-    total = [np.concatenate(([0.0], np.cumsum(x))) for x in (value, size)]
-    value, size = (t[words.ends] - t[words.starts] for t in total)
-    return value / np.sqrt(np.maximum(size, 1e-9)) * (size > 1e-6)
+    out = np.zeros(len(words))
+    first = 0
+    while first < len(words):  # about a megabyte of words at a time
+        base = words.starts[first]
+        last = max(first + 1, int(np.searchsorted(words.ends, base + CHUNK_BYTES)))
+        starts, ends = words.starts[first:last] - base, words.ends[first:last] - base
+        part = data[base : base + ends[-1]]
+        value, size = np.zeros(len(part)), np.zeros(len(part))
+        for at, code, weight in subsequences(part, starts, ends):
+            value[at] += weight * weights[code]
+            size[at] += weight * weight
+        value, size = np.add.reduceat(value, starts), np.add.reduceat(size, starts)
+        out[first:last] = np.where(size > 0, value / np.sqrt(np.maximum(size, 1e-9)), 0)
+        first = last
+    return out
 
 
 def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The subsequences of words at length 1: (word, code, weight)."""
     data = np.frombuffer(b" ".join(words), np.uint8)
     found = Words(Chunk(None, data, np.array([0, len(data)])), WHITE_SPACE)
-    parts = [(np.searchsorted(found.starts, at, "right") - 1, code, np.full(len(at), w)) for at, code, w in subsequences(data, found)]
+    parts = [(np.searchsorted(found.starts, at, "right") - 1, code, np.full(len(at), w)) for at, code, w in subsequences(data, found.starts, found.ends)]
     word, code, weight = (np.concatenate(x) for x in zip(*parts))
     size = np.sqrt(np.bincount(word, weight**2, minlength=len(words)))
     return word, code, weight / size[word]
@@ -95,7 +102,7 @@ class Model:
     line: np.ndarray
 
 
-def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 384, rounds: int = 5, cost: float = 10.0) -> Model:
+def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int = 5, cost: float = 10.0) -> Model:
     """Fit the machine to labelled texts.
 
     A toxic text is only known to hold some toxic word. Training starts from
@@ -137,8 +144,8 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 384, rounds: i
 
     def embed(words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), project.shape[1]))
-        for first in range(0, len(words), 500):
-            part = words[first : first + 500]
+        for first in range(0, len(words), 100):
+            part = words[first : first + 100]
             w, c, x = _features(part)
             c = place[c]
             dense = np.zeros((len(part), len(used)))
@@ -203,7 +210,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ).withColumnRenamed("_id", id_col)
 
 
-def sample(labelled: DataFrame, order: Column, text_col: str = "text", label_col: str = "toxic", each: int = 2000) -> tuple[list[bytes], np.ndarray]:
+def sample(labelled: DataFrame, order: Column, text_col: str = "text", label_col: str = "toxic", each: int = 1500) -> tuple[list[bytes], np.ndarray]:
     """About ``each`` texts of either label, chosen by the hash ``order``; no more reaches the driver."""
     usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in usable.groupBy(label_col).count().collect()}
