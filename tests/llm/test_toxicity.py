@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from threadfold.llm.toxicity import sample, score_texts, toxicity_report, train
 
@@ -17,7 +16,7 @@ def test_finds_altered_words_and_takes_odd_texts(spark):
 
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, toxic int")
-    model = train(*sample(docs, F.xxhash64("doc_id")))
+    model = train(*sample(docs.select("doc_id", "text"), docs))
     assert 0 <= score_texts(docs, model).first().score < 0.5
     assert score_texts(docs.limit(0), model).count() == 0
 

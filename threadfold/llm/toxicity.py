@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadfold.llm.buffers import CHUNK_BYTES, LOWER, WHITE_SPACE, Chunk, Words, chunks
@@ -210,15 +210,22 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ).withColumnRenamed("_id", id_col)
 
 
-def sample(labelled: DataFrame, order: Column, text_col: str = "text", label_col: str = "toxic", each: int = 1500) -> tuple[list[bytes], np.ndarray]:
-    """About ``each`` texts of either label, chosen by the hash ``order``; no more reaches the driver."""
-    usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    sizes = {r[0]: r[1] for r in usable.groupBy(label_col).count().collect()}
+def sample(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", each: int = 1500
+) -> tuple[list[bytes], np.ndarray]:
+    """About ``each`` texts of either label (0 or 1), chosen by the hash of their id.
+
+    Only the chosen ids are sent to the documents, and no more texts reach the driver.
+    """
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
+    sizes = {r[0]: r[1] for r in labels.groupBy(label_col).count().collect()}
     share = F.lit(0)
     for label, n in sizes.items():
         share = F.when(F.col(label_col) == label, F.lit(int(min(1.0, each / n) * (1 << 30)))).otherwise(share)
-    rows = usable.where(F.pmod(order, F.lit(1 << 30)) <= share).select(order, label_col, text_col).collect()
-    rows.sort()
+    order = F.xxhash64(id_col)
+    chosen = labels.where(F.pmod(order, F.lit(1 << 30)) <= share)
+    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col)
+    rows = sorted(texts.join(F.broadcast(chosen), id_col).select(order, label_col, text_col).collect())
     return [r[2].encode() for r in rows], np.array([r[1] for r in rows], np.int64)
 
 
@@ -227,7 +234,7 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(fold != 1)
-    model = train(*sample(docs.join(labels, "doc_id"), F.xxhash64("doc_id")))
+    model = train(*sample(docs, labels))
     return score_texts(docs, model).select(
         "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
