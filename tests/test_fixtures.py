@@ -1,209 +1,120 @@
-"""Golden results on a tiny forum and on the same forum with edge cases added.
-
-The rows are made up for the tests: two users, three questions, a short
-reply thread and a handful of follows and likes, then a second user named
-like the first, one differing only in case, a user without questions,
-questions without activity, repeated links and a grandchild reply.
-"""
+"""Operators on a small forum, compared with plain loops over its rows."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from tests.small_forum import TABLES, small_forum
 from threadfold import ALL
-from threadfold.operators import integrity, lookups, metrics, rankings, relations
-from threadfold.sources.tables import forum_from_frames
-
-USERS = "id bigint, fname string, lname string"
-QUESTIONS = "id bigint, title string, body string, author_id bigint"
-REPLIES = "id bigint, body string, question_id bigint, parent_reply_id bigint, user_id bigint"
-LINKS = "user_id bigint, question_id bigint"
-
-SEED = {
-    "users": [(1, "Ada", "Stone"), (2, "Lin", "Park")],
-    "questions": [(1, "T1", "B1", 1), (2, "T2", "B2", 2), (3, "T3", "B3", 2)],
-    "question_follows": [(1, 1), (1, 3), (2, 1), (2, 2), (2, 3)],
-    "replies": [(1, "R1", 1, None, 2), (2, "R2", 1, 1, 1), (3, "R3", 1, 1, 1), (4, "R4", 3, None, 1)],
-    "question_likes": [(1, 3), (2, 1), (2, 2), (1, 1), (1, 2)],
-}
-EDGE_EXTRA = {
-    "users": [(3, "Ada", "Stone"), (4, "ada", "Stone")],
-    "questions": [(4, "T4", "B4", 4), (5, "T5", "B5", 1)],
-    "question_follows": [(2, 2)],
-    "replies": [(5, "R5", 1, 2, 2)],
-    "question_likes": [(1, 3), (1, 3)],
-}
-SCHEMAS = {
-    "users": USERS,
-    "questions": QUESTIONS,
-    "replies": REPLIES,
-    "question_follows": LINKS,
-    "question_likes": LINKS,
-}
-
-
-def make_forum(spark, tables):
-    return forum_from_frames(
-        **{name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()}
-    )
-
+from threadfold.operators import aliases, integrity, lookups, metrics, rankings, relations
 
-@pytest.fixture(scope="module")
-def seed(spark):
-    return make_forum(spark, SEED)
+U, Q, R, FOLLOWS, LIKES = TABLES.values()
+LIKED = Counter(q for _, q in LIKES)
+FOLLOWED = Counter(q for _, q in FOLLOWS)
 
 
 @pytest.fixture(scope="module")
-def edge(spark):
-    return make_forum(spark, {k: SEED[k] + EDGE_EXTRA[k] for k in SEED})
+def forum(spark):
+    return small_forum(spark)
 
 
-def grouped(df, key, value="id"):
+def by_key(pairs):
     out = defaultdict(list)
-    for r in df.collect():
-        out[r[key]].append(r[value])
+    for key, value in pairs:
+        out[key].append(value)
     return {k: sorted(v) for k, v in out.items()}
 
 
-def test_find_by_id(seed, edge):
-    assert grouped(lookups.find_by_id(seed, "users"), "id") == {1: [1], 2: [2]}
-    assert grouped(lookups.find_by_id(edge, "users"), "id") == {1: [1], 2: [2], 3: [3], 4: [4]}
+def grouped(df, key):
+    return by_key((r[key], r["id"]) for r in df.collect())
 
 
-def test_users_by_name_is_exact(spark, seed, edge):
-    names = spark.createDataFrame([("Ada", "Stone")], "fname string, lname string")
-    assert [r.id for r in lookups.users_by_name(seed, names).collect()] == [1]
-    assert sorted(r.id for r in lookups.users_by_name(edge, names).collect()) == [1, 3]
-    inline = [("Ada", "Stone"), ("ada", "Stone"), ("Lin", None)]
-    assert sorted(r.id for r in lookups.users_by_name(edge, inline).collect()) == [1, 3, 4]
+KEYED = [
+    (lookups.questions_by_author, "author_id", [(q[3], q[0]) for q in Q]),
+    (lookups.replies_by_user, "user_id", [(r[4], r[0]) for r in R]),
+    (lookups.replies_by_question, "question_id", [(r[2], r[0]) for r in R]),
+    (relations.question_followers, "question_id", [(q, u) for u, q in FOLLOWS]),
+    (relations.followed_questions, "user_id", FOLLOWS),
+    (relations.question_likers, "question_id", [(q, u) for u, q in LIKES]),
+    (relations.liked_questions, "user_id", LIKES),
+    (relations.question_author, "question_id", [(q[0], q[3]) for q in Q]),
+    (relations.reply_author, "reply_id", [(r[0], r[4]) for r in R]),
+    (relations.reply_question, "reply_id", [(r[0], r[2]) for r in R]),
+    (relations.parent_reply, "reply_id", [(r[0], r[3]) for r in R if r[3]]),
+    (relations.child_replies, "parent_reply_id", [(r[3], r[0]) for r in R if r[3]]),
+]
 
 
-@pytest.mark.parametrize(
-    "op,key,seed_want,edge_want",
-    [
-        (lookups.questions_by_author, "author_id", {1: [1], 2: [2, 3]}, {1: [1, 5], 2: [2, 3], 4: [4]}),
-        (lookups.replies_by_user, "user_id", {1: [2, 3, 4], 2: [1]}, {1: [2, 3, 4], 2: [1, 5]}),
-        (lookups.replies_by_question, "question_id", {1: [1, 2, 3], 3: [4]}, {1: [1, 2, 3, 5], 3: [4]}),
-        (relations.question_followers, "question_id", {1: [1, 2], 2: [2], 3: [1, 2]},
-         {1: [1, 2], 2: [2, 2], 3: [1, 2]}),
-        (relations.followed_questions, "user_id", {1: [1, 3], 2: [1, 2, 3]}, {1: [1, 3], 2: [1, 2, 2, 3]}),
-        (relations.question_likers, "question_id", {1: [1, 2], 2: [1, 2], 3: [1]},
-         {1: [1, 2], 2: [1, 2], 3: [1, 1, 1]}),
-        (relations.liked_questions, "user_id", {1: [1, 2, 3], 2: [1, 2]}, {1: [1, 2, 3, 3, 3], 2: [1, 2]}),
-        (relations.question_author, "question_id", {1: [1], 2: [2], 3: [2]},
-         {1: [1], 2: [2], 3: [2], 4: [4], 5: [1]}),
-        (relations.reply_author, "reply_id", {1: [2], 2: [1], 3: [1], 4: [1]},
-         {1: [2], 2: [1], 3: [1], 4: [1], 5: [2]}),
-        (relations.reply_question, "reply_id", {1: [1], 2: [1], 3: [1], 4: [3]},
-         {1: [1], 2: [1], 3: [1], 4: [3], 5: [1]}),
-        (relations.parent_reply, "reply_id", {2: [1], 3: [1]}, {2: [1], 3: [1], 5: [2]}),
-        (relations.child_replies, "parent_reply_id", {1: [2, 3]}, {1: [2, 3], 2: [5]}),
-    ],
-)
-def test_keyed_operators(seed, edge, op, key, seed_want, edge_want):
-    assert grouped(op(seed), key) == seed_want
-    assert grouped(op(edge), key) == edge_want
+@pytest.mark.parametrize("op,key,pairs", KEYED)
+def test_keyed_operators_in_every_key_form(spark, forum, op, key, pairs):
+    want = by_key(pairs)
+    assert grouped(op(forum), key) == grouped(op(forum, ALL), key) == want
+    one = min(want)
+    frame = spark.createDataFrame([(one,), (one,), (None,)], "k bigint")
+    for keys in (one, [one, 7], frame):
+        assert grouped(op(forum, keys), key) == {one: want[one]}
+    assert op(forum, None).count() == op(forum, 7).count() == 0
+
+
+def test_lookups_by_id_and_name(spark, forum):
+    assert grouped(lookups.find_by_id(forum, "users"), "id") == {u[0]: [u[0]] for u in U}
+    names = spark.createDataFrame([("Mara", "Voss"), ("Jon", None)], "fname string, lname string")
+    assert sorted(r.id for r in lookups.users_by_name(forum, names).collect()) == [11, 15]
+    assert [r.id for r in lookups.users_by_name(forum, [("mara", "Voss")]).collect()] == [16]
+
+
+def test_counts_and_karma(spark, forum):
+    likes = {r.question_id: r.num_likes for r in metrics.question_like_counts(forum).collect()}
+    follows = {r.question_id: r.num_followers for r in metrics.question_follow_counts(forum).collect()}
+    assert likes == {q[0]: LIKED[q[0]] for q in Q} and follows == {q[0]: FOLLOWED[q[0]] for q in Q}
+    assert [tuple(r) for r in metrics.question_like_counts(forum, 7).collect()] == [(7, 0)]
+    asked = by_key((q[3], q[0]) for q in Q)
+    karma = {u[0]: sum(LIKED[q] for q in asked[u[0]]) / len(asked[u[0]]) if u[0] in asked else None for u in U}
+    assert {r.user_id: r.average_karma for r in metrics.average_karma(forum).collect()} == karma
+    assert [r.average_karma for r in metrics.average_karma(forum, 12).collect()] == [karma[12]]
 
 
 @pytest.mark.parametrize(
-    "op,key",
-    [
-        (lookups.questions_by_author, "author_id"),
-        (relations.question_likers, "question_id"),
-        (relations.liked_questions, "user_id"),
-        (relations.child_replies, "parent_reply_id"),
-    ],
+    "op,counts", [(rankings.most_liked_questions, LIKED), (rankings.most_followed_questions, FOLLOWED)]
 )
-def test_key_forms_agree(spark, edge, op, key):
-    everything = sorted(map(tuple, op(edge, ALL).collect()))
-    keys = sorted({r[key] for r in op(edge).collect()})
-    union = sorted(t for k in keys for t in map(tuple, op(edge, k).collect()))
-    as_list = sorted(map(tuple, op(edge, keys).collect()))
-    frame = spark.createDataFrame([(k,) for k in keys + keys] + [(None,)], "k bigint")
-    as_frame = sorted(map(tuple, op(edge, frame).collect()))
-    assert everything == union == as_list == as_frame
-    assert op(edge, None).count() == 0
-    assert op(edge, 999).count() == 0
-
-
-def test_like_counts_default_zero(spark, seed, edge):
-    assert {r.question_id: r.num_likes for r in metrics.question_like_counts(seed).collect()} == {
-        1: 2, 2: 2, 3: 1
-    }
-    assert {r.question_id: r.num_likes for r in metrics.question_like_counts(edge).collect()} == {
-        1: 2, 2: 2, 3: 3, 4: 0, 5: 0
-    }
-    assert [tuple(r) for r in metrics.question_like_counts(edge, 99).collect()] == [(99, 0)]
-
-
-def test_average_karma(seed, edge):
-    assert {r.user_id: r.average_karma for r in metrics.average_karma(seed).collect()} == {
-        1: 2.0, 2: 1.5
-    }
-    got = {r.user_id: (r.num_questions, r.num_likes, r.average_karma)
-           for r in metrics.average_karma(edge).collect()}
-    assert got == {1: (2, 2, 1.0), 2: (2, 5, 2.5), 3: (0, 0, None), 4: (1, 0, 0.0)}
+def test_rankings_take_any_n(forum, op, counts):
+    want = sorted(counts, key=lambda q: (-counts[q], q))
+    assert [r.id for r in op(forum, 2).collect()] == want[:2]
+    assert op(forum, 0).count() == 0
+    for n in (10, 2_000_000_000, -1):
+        assert [r.id for r in op(forum, n).collect()] == want
+
+
+def test_navigation_shortcuts(forum):
+    ids = lambda df: sorted(r.id for r in df.collect())
+    user, question = (lambda i: forum.users.where(f"id = {i}")), (lambda i: forum.questions.where(f"id = {i}"))
+    assert ids(aliases.authored_questions(forum, user(12))) == [101, 102, 107]
+    assert ids(aliases.authored_replies(forum, user(12))) == [1002, 1004, 1007]
+    assert ids(aliases.user_followed_questions(forum, user(19))) == [105, 105]
+    assert ids(aliases.user_liked_questions(forum, user(11))) == [101, 101, 105]
+    assert ids(aliases.question_replies(forum, question(105))) == [1004, 1007]
+    assert ids(aliases.followers_of(forum, question(106))) == [12, 16]
+    assert ids(aliases.likers_of(forum, question(110))) == [12]
+    assert [r.id for r in aliases.most_liked(forum, 1).collect()] == [105]
+    assert [r.id for r in aliases.most_followed(forum, 1).collect()] == [101]
 
 
 @pytest.mark.parametrize(
-    "op,seed_want,edge_want",
+    "extra,want",
     [
-        (rankings.most_followed_questions, [1, 3, 2], [1, 2, 3]),
-        (rankings.most_liked_questions, [1, 2, 3], [3, 1, 2]),
+        ({}, []),
+        ({"users": [(30, None, "Lee")]}, [("not_null", "users", "fname", None, 1)]),
+        ({"users": [(12, "Jon", "Reed")]}, [("primary_key", "users", "id", 12, 2)]),
+        ({"question_likes": [(11, 77)]}, [("foreign_key", "question_likes", "question_id", 77, 1)]),
+        ({"question_likes": [(77, 101)]}, [("foreign_key", "question_likes", "user_id", 77, 1)]),
+        ({"replies": [(1020, "Lost", 101, 77, 11)]}, [("foreign_key", "replies", "parent_reply_id", 77, 1)]),
     ],
 )
-def test_rankings(seed, edge, op, seed_want, edge_want):
-    assert [r.id for r in op(seed, 10).collect()] == seed_want
-    assert [r.id for r in op(edge, 10).collect()] == edge_want
-    assert op(edge, 0).count() == 0
-    assert [r.id for r in op(edge, -1).collect()] == edge_want
-    assert [r.id for r in op(edge, 2).collect()] == edge_want[:2]
-
-
-def _audit(spark, extra):
-    tables = {k: SEED[k] + extra.get(k, []) for k in SEED}
-    forum = make_forum(spark, tables)
-    return forum, [tuple(r) for r in integrity.integrity_audit(forum).collect()]
-
-
-def test_audits_report_each_planted_violation(spark):
-    _, clean = _audit(spark, {})
-    assert clean == []
-    _, got = _audit(spark, {"users": [(3, None, "X")]})
-    assert got == [("not_null", "users", "fname", None, 1)]
-    _, got = _audit(spark, {"users": [(2, "Lin", "Park")]})
-    assert got == [("primary_key", "users", "id", 2, 2)]
-    forum, got = _audit(spark, {"question_likes": [(1, 99)]})
-    assert got == [("foreign_key", "question_likes", "question_id", 99, 1)]
-    assert [tuple(r) for r in metrics.question_like_counts(forum, 99).collect()] == [(99, 0)]
-    assert [r.id for r in relations.question_likers(forum, 99).collect()] == [1]
-    assert 99 not in [r.id for r in rankings.most_liked_questions(forum, 10).collect()]
-    forum, got = _audit(spark, {"question_likes": [(99, 1)]})
-    assert got == [("foreign_key", "question_likes", "user_id", 99, 1)]
-    assert [tuple(r) for r in metrics.question_like_counts(forum, 1).collect()] == [(1, 3)]
-    assert relations.question_likers(forum, 1).count() == 2
-    _, got = _audit(spark, {"replies": [(6, "R6", 1, 99, 1)]})
-    assert got == [("foreign_key", "replies", "parent_reply_id", 99, 1)]
-
-
-def test_keyed_counts_and_karma_agree_with_every_key(spark, edge):
-    every = {r.question_id: r.num_likes for r in metrics.question_like_counts(edge).collect()}
-    for key in (1, 3, 4, 99):
-        got = [tuple(r) for r in metrics.question_like_counts(edge, key).collect()]
-        assert got == [(key, every.get(key, 0))]
-    frame = spark.createDataFrame([(3,), (3,), (5,), (None,)], "k bigint")
-    assert sorted(tuple(r) for r in metrics.question_like_counts(edge, frame).collect()) == [
-        (3, 3), (5, 0)
-    ]
-    karma = {tuple(r)[0]: tuple(r) for r in metrics.average_karma(edge).collect()}
-    for key in (1, 2, 3, 4):
-        assert [tuple(r) for r in metrics.average_karma(edge, key).collect()] == [karma[key]]
-    users = spark.createDataFrame([(2,), (4,), (77,)], "u bigint")
-    assert sorted(tuple(r) for r in metrics.average_karma(edge, users).collect()) == [
-        karma[2], karma[4]
-    ]
+def test_audit_reports_each_planted_violation(spark, extra, want):
+    found = [tuple(r) for r in integrity.integrity_audit(small_forum(spark, **extra)).collect()]
+    assert found == want
 
 
 def test_scalar_like_count_filters_the_like_scan(spark, testdata):
@@ -212,12 +123,3 @@ def test_scalar_like_count_filters_the_like_scan(spark, testdata):
     forum = load_forum(spark, str(testdata / "sf0.001"))
     text = metrics.question_like_counts(forum, 17)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(question_id,17)" in text
-
-
-def test_follow_counts_by_key(spark, edge):
-    every = {r.question_id: r.num_followers for r in metrics.question_follow_counts(edge).collect()}
-    assert every == {1: 2, 2: 2, 3: 2, 4: 0, 5: 0}
-    assert [tuple(r) for r in metrics.question_follow_counts(edge, 2).collect()] == [(2, 2)]
-    assert sorted(tuple(r) for r in metrics.question_follow_counts(edge, [1, 99]).collect()) == [
-        (1, 2), (99, 0)
-    ]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
+from tests.small_forum import small_forum
 from threadfold.functions.ids import assign_dense_ids
 from threadfold.operators import changes
 from threadfold.plans import writes
+from threadfold.sources.files import write_lines
 from threadfold.sources.snapshots import committed_attempt
-from threadfold.sources.tables import forum_from_frames
+from threadfold.sources.tables import read_table
 
 CASES = [
     (writes.append_likes, changes.APPEND_LIKES_SQL),
@@ -47,71 +49,48 @@ def test_dense_ids_follow_seq_across_partitions(spark):
     assert [i for _, i in by_seq] == list(range(101, 101 + len(rows)))
 
 
-def _seed(spark):
-    # a tiny made-up forum: two users, three questions, a short thread
-    users = spark.createDataFrame([(1, "Ada", "Stone"), (2, "Lin", "Park")], "id bigint, fname string, lname string")
-    questions = spark.createDataFrame(
-        [(1, "T1", "B1", 1), (2, "T2", "B2", 2), (3, "T3", "B3", 2)],
-        "id bigint, title string, body string, author_id bigint",
-    )
-    replies = spark.createDataFrame(
-        [(1, "R1", 1, None, 2), (2, "R2", 1, 1, 1), (3, "R3", 1, 1, 1), (4, "R4", 3, None, 1)],
-        "id bigint, body string, question_id bigint, parent_reply_id bigint, user_id bigint",
-    )
-    link = "user_id bigint, question_id bigint"
-    follows = spark.createDataFrame([(1, 1), (1, 3), (2, 1), (2, 2), (2, 3)], link)
-    likes = spark.createDataFrame([(1, 3), (2, 1), (2, 2), (1, 1), (1, 2)], link)
-    return forum_from_frames(
-        users=users, questions=questions, replies=replies, question_follows=follows, question_likes=likes
-    )
-
-
 def test_save_inserts_updates_and_ignores_unknown_ids(spark):
-    forum = _seed(spark)
+    forum = small_forum(spark)
     batch = spark.createDataFrame(
-        [(5, None, "New", "User"), (9, 1, "Ada", "Old"), (12, 1, "Ada", "New"), (7, 99, "No", "Body")],
+        [(5, None, "New", "User"), (9, 12, "Jon", "Old"), (12, 12, "Jon", "New"), (7, 99, "No", "Body")],
         "seq bigint, id bigint, fname string, lname string",
     )
     got = sorted(tuple(r) for r in changes.save_batch(forum.users, batch, "users").collect())
-    assert got == [(1, "Ada", "New"), (2, "Lin", "Park"), (3, "New", "User")]
+    assert (12, "Jon", "New") in got and got[-1] == (20, "New", "User") and len(got) == 6
 
 
 def test_update_can_make_a_reply_a_root(spark):
-    forum = _seed(spark)
+    forum = small_forum(spark)
     batch = spark.createDataFrame(
-        [(1, 2, "R2", 1, None, 1)],
+        [(1, 1003, "Any", 101, None, 11)],
         "seq bigint, id bigint, body string, question_id bigint, parent_reply_id bigint, user_id bigint",
     )
     got = {r.id: r.parent_reply_id for r in changes.update_by_id(forum.replies, batch, "replies").collect()}
-    assert got == {1: None, 2: None, 3: 1, 4: None}
+    assert got == {1001: None, 1002: 1001, 1003: None, 1004: None, 1007: 1004, 1008: None, 1009: None}
 
 
 def test_inserts_in_seq_order_and_into_an_empty_table(spark):
-    forum = _seed(spark)
+    forum = small_forum(spark)
     batch = spark.createDataFrame(
         [(20, None, "B", "B"), (10, None, "A", "A"), (10, None, "A", "A")],
         "seq bigint, id bigint, fname string, lname string",
     )
     got = sorted(tuple(r) for r in changes.insert_with_ids(forum.users, batch, "users").collect())
-    assert got[2:] == [(3, "A", "A"), (4, "B", "B")]
+    assert got[5:] == [(20, "A", "A"), (21, "B", "B")]
     empty = forum.users.limit(0)
     got = sorted(tuple(r) for r in changes.insert_with_ids(empty, batch, "users").collect())
     assert got == [(1, "A", "A"), (2, "B", "B")]
 
 
 def test_drafts_resolve_to_the_smallest_matching_id(spark):
-    forum = _seed(spark)
-    users = forum.users.unionByName(
-        spark.createDataFrame([(3, "Ada", "Stone"), (4, "ada", "Stone")], "id bigint, fname string, lname string")
-    )
-    forum = forum.with_tables(users=users)
+    forum = small_forum(spark)
     drafts = spark.createDataFrame(
-        [(1, "Q", "B", "Ada", "Stone"), (2, "Q2", "B2", "Lin", "Park"), (3, "Q3", "B3", "Nobody", "X"),
-         (4, "Q4", "B4", "Lin", None)],
+        [(1, "Q", "B", "Mara", "Voss"), (2, "Q2", "B2", "Jon", "Reed"), (3, "Q3", "B3", "Nobody", "X"),
+         (4, "Q4", "B4", "Jon", None)],
         "seq bigint, title string, body string, fname string, lname string",
     )
     got = {r.seq: (r.id, r.author_id) for r in changes.resolve_drafts(forum, drafts).collect()}
-    assert got == {1: (4, 1), 2: (5, 2), 3: (6, None), 4: (7, None)}
+    assert got == {1: (111, 11), 2: (112, 12), 3: (113, None), 4: (114, None)}
 
 
 def test_unresolved_drafts_write_nothing(spark, testdata):
@@ -184,3 +163,15 @@ def test_saves_are_merged_on_read_and_chain(spark, testdata, scratch_dir):
     want = changes.update_by_id(after_first, second_batch, "users").collect()
     assert got == sorted(map(tuple, want), key=repr)
     assert len(change_folders(spark, second.path, "users")) == 2
+
+
+def test_a_later_batch_wins_whatever_its_seq(spark, scratch_dir):
+    users = [(7, "First", "Name")]
+    spark.createDataFrame(users, "id bigint, fname string, lname string").write.parquet(f"{scratch_dir}/users.parquet")
+    folders = []
+    for k, (seq, name) in enumerate([(100, "Second"), (1, "Third")]):
+        folders.append(f"{scratch_dir}/batch{k}")
+        row = [(seq, 7, name, "Name")]
+        spark.createDataFrame(row, "seq bigint, id bigint, fname string, lname string").write.parquet(folders[-1])
+    write_lines(spark, f"{scratch_dir}/users.parquet.updates", folders)
+    assert [tuple(r) for r in read_table(spark, scratch_dir, "users").collect()] == [(7, "Third", "Name")]

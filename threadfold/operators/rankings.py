@@ -4,9 +4,8 @@ The plan for a question ranking is: count on the link table's key (partial
 aggregate, then one shuffle of small ``(question_id, count)`` rows), keep
 only stored question ids (a semi join on the id column alone), take the
 top n with ``TakeOrderedAndProject`` (each task keeps n rows), and only
-then fetch the wide ``title``/``body`` columns for those n rows. The n
-winners are broadcast into that last join; n is the caller's bound, checked
-against ``BROADCAST_TOP_N`` before broadcasting.
+then fetch the wide ``title``/``body`` columns for those n rows. Spark
+chooses that last join by the measured size of the winners.
 
 Ties are broken by ascending id; ``n == 0`` gives no rows and a negative
 ``n`` returns every candidate, in order.
@@ -21,11 +20,8 @@ from threadfold.functions.keys import all_ids
 from threadfold.operators.metrics import average_karma, link_counts
 from threadfold.sources.tables import Forum
 
-# Largest top-n result that is broadcast into the join that adds question text.
-BROADCAST_TOP_N = 100_000
 
-
-def _ordered_limit(df: DataFrame, count_col: str, key: str, n: int) -> DataFrame:
+def ordered_limit(df: DataFrame, count_col: str, key: str, n: int) -> DataFrame:
     ordered = df.orderBy(F.col(count_col).desc(), F.col(key).asc())
     if n == 0:
         return ordered.limit(0)
@@ -40,17 +36,11 @@ def top_questions(forum: Forum, counts: DataFrame, count_col: str, n: int = 10)
     """
     stored = forum.questions.select(F.col("id").alias("question_id"))
     candidates = counts.join(stored, "question_id", "left_semi")
-    top = _ordered_limit(candidates, count_col, "question_id", n)
+    top = ordered_limit(candidates, count_col, "question_id", n)
     questions = forum.questions.select("id", "title", "body", "author_id")
     order = [F.col(count_col).desc(), F.col("id").asc()]
-    if 0 < n <= BROADCAST_TOP_N:
-        # at most n winners (times stored copies): one small partition both
-        # removes the copies and orders them
-        joined = questions.join(F.broadcast(top), questions["id"] == top["question_id"], "inner")
-        winners = joined.repartition(1).dropDuplicates(["id"]).sortWithinPartitions(*order)
-    else:
-        joined = questions.join(top, questions["id"] == top["question_id"], "inner")
-        winners = joined.dropDuplicates(["id"]).orderBy(*order)
+    joined = questions.join(top, questions["id"] == top["question_id"], "inner")
+    winners = joined.dropDuplicates(["id"]).orderBy(*order)
     return winners.select(
         "id", "title", "body", "author_id", F.col(count_col).cast("bigint").alias(count_col)
     )
@@ -81,7 +71,7 @@ def most_replied_questions(forum: Forum, n: int = 10) -> DataFrame:
 def karma_leaderboard(forum: Forum, n: int = 10) -> DataFrame:
     """The n users with at least one question and the highest average karma."""
     karma = average_karma(forum).where(F.col("num_questions") > 0)
-    return _ordered_limit(karma, "average_karma", "user_id", n)
+    return ordered_limit(karma, "average_karma", "user_id", n)
 
 
 def top_repliers(forum: Forum, n: int = 10) -> DataFrame:
@@ -95,7 +85,7 @@ def top_repliers(forum: Forum, n: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("num_replies"))
         .join(users, "user_id", "left_semi")
     )
-    ranked = _ordered_limit(counts, "num_replies", "user_id", n)
+    ranked = ordered_limit(counts, "num_replies", "user_id", n)
     return ranked.select("user_id", F.col("num_replies").cast("bigint").alias("num_replies"))
 
 
@@ -103,7 +93,7 @@ def unanswered_questions(forum: Forum) -> DataFrame:
     """Stored questions that no reply points at, one row per id."""
     answered = forum.replies.select(F.col("question_id").alias("id")).where(
         F.col("id").isNotNull()
-    )
+    ).distinct()
     return (
         forum.questions.select("id", "title", "body", "author_id")
         .where(F.col("id").isNotNull())
@@ -116,7 +106,7 @@ def users_without_questions(forum: Forum) -> DataFrame:
     """Stored user ids that author no question."""
     authors = forum.questions.select(F.col("author_id").alias("id")).where(
         F.col("id").isNotNull()
-    )
+    ).distinct()
     return all_ids(forum.users).join(authors, "id", "left_anti")
 
 

@@ -3,23 +3,26 @@
 Each job treats the export's batch table as the landing location of a file
 stream, runs the stream until it has consumed everything available, and
 returns the maintained result. Progress lives under ``spark.checkpoint.dir``
-at a location fixed by the job and its inputs, so a rerun after a stop
-resumes from the last committed micro-batch instead of starting over.
+at a location fixed by the job and the export folder, so a rerun, after a
+stop or when more files have landed, goes on from the last committed
+micro-batch instead of starting over.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from threadfold.sources.snapshots import fingerprint
-from threadfold.sources.tables import read_table, table_inputs, table_path
+from threadfold.sources.files import qualify
+from threadfold.sources.tables import read_table, table_path
 from threadfold.streaming import links, users
 from threadfold.streaming.landing import stream_location
 
 
-def _location(spark: SparkSession, root: str, job: str, inputs: list[str]) -> str:
-    paths = [p for name in inputs for p in table_inputs(spark, root, name)]
-    key = fingerprint(spark, paths, job)
+def _location(spark: SparkSession, root: str, job: str) -> str:
+    """Where a job keeps its progress on the folder it streams from, whatever files land there."""
+    key = hashlib.sha256(qualify(spark, root).encode()).hexdigest()[:16]
     return stream_location(spark, job, key)
 
 
@@ -30,7 +33,7 @@ def streaming_like_counts(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "question_likes"),
         read_table(spark, root, "questions"),
         table_path(root, "like_batch"),
-        _location(spark, root, "streaming_like_counts", ["question_likes", "questions", "like_batch"]),
+        _location(spark, root, "streaming_like_counts"),
         "num_likes",
     )
 
@@ -42,9 +45,7 @@ def streaming_follow_counts(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "question_follows"),
         read_table(spark, root, "questions"),
         table_path(root, "follow_batch"),
-        _location(
-            spark, root, "streaming_follow_counts", ["question_follows", "questions", "follow_batch"]
-        ),
+        _location(spark, root, "streaming_follow_counts"),
         "num_followers",
     )
 
@@ -55,7 +56,7 @@ def streaming_append_likes(spark: SparkSession, root: str) -> DataFrame:
         spark,
         read_table(spark, root, "question_likes"),
         table_path(root, "like_batch"),
-        _location(spark, root, "streaming_append_likes", ["question_likes", "like_batch"]),
+        _location(spark, root, "streaming_append_likes"),
     )
 
 
@@ -66,7 +67,7 @@ def streaming_most_liked(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "question_likes"),
         read_table(spark, root, "questions"),
         table_path(root, "like_batch"),
-        _location(spark, root, "streaming_most_liked", ["question_likes", "questions", "like_batch"]),
+        _location(spark, root, "streaming_most_liked"),
         10,
     )
 
@@ -77,5 +78,5 @@ def streaming_save_users(spark: SparkSession, root: str) -> DataFrame:
         spark,
         read_table(spark, root, "users"),
         table_path(root, "user_changes"),
-        _location(spark, root, "streaming_save_users", ["users", "user_changes"]),
+        _location(spark, root, "streaming_save_users"),
     )

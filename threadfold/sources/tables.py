@@ -20,7 +20,8 @@ rows and its changes instead of rewriting the table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +84,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     updates = change_folders(spark, root, name) if name in CHANGE_SCHEMAS else []
     if not updates:
         return rows
-    changes = spark.read.schema(CHANGE_SCHEMAS[name]).parquet(*updates)
-    return overwrite_latest(rows, changes, [c for c in S.columns(name) if c != "id"])
+    batches = [
+        spark.read.schema(CHANGE_SCHEMAS[name]).parquet(path).withColumn("_order", F.struct(F.lit(k), "seq"))
+        for k, path in enumerate(updates)  # a later batch wins whatever its seq
+    ]
+    changes = reduce(DataFrame.unionByName, batches)
+    return overwrite_latest(rows, changes, [c for c in S.columns(name) if c != "id"], order="_order")
 
 
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -108,21 +113,39 @@ def project_entity(df: DataFrame, table: str) -> DataFrame:
     return conform(df, S.SCHEMAS[table])
 
 
-@dataclass(frozen=True)
 class Forum:
-    """An immutable bundle of the five stored forum tables."""
+    """The five stored forum tables; each is given as a DataFrame or as a function that opens it on first use."""
 
-    users: DataFrame
-    questions: DataFrame
-    replies: DataFrame
-    question_follows: DataFrame
-    question_likes: DataFrame
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
 
     def with_tables(self, **tables: DataFrame) -> Forum:
-        return replace(self, **tables)
+        return Forum(**{**self._tables, **tables})
+
+    @property
+    def users(self) -> DataFrame:
+        return self.table("users")
+
+    @property
+    def questions(self) -> DataFrame:
+        return self.table("questions")
+
+    @property
+    def replies(self) -> DataFrame:
+        return self.table("replies")
+
+    @property
+    def question_follows(self) -> DataFrame:
+        return self.table("question_follows")
+
+    @property
+    def question_likes(self) -> DataFrame:
+        return self.table("question_likes")
 
     @property
     def follows(self) -> DataFrame:
@@ -134,8 +157,8 @@ class Forum:
 
 
 def load_forum(spark: SparkSession, root: str) -> Forum:
-    """Lazily read the five stored tables of the export at ``root``."""
-    return Forum(**{name: read_table(spark, root, name) for name in S.FORUM_TABLES})
+    """The five stored tables of the export at ``root``; a table that isn't used isn't opened."""
+    return Forum(**{name: partial(read_table, spark, root, name) for name in S.FORUM_TABLES})
 
 
 def forum_from_frames(**tables: DataFrame) -> Forum:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from threadfold import schema as S
 from threadfold.operators.metrics import link_counts
-from threadfold.operators.rankings import BROADCAST_TOP_N
+from threadfold.operators.rankings import ordered_limit
 from threadfold.sources.files import path_exists
 from threadfold.sources.snapshots import committed_attempt, publish
 from threadfold.sources.tables import read_published
@@ -127,7 +127,7 @@ def current_counts(spark: SparkSession, base: DataFrame, log: str, count_col: st
 
 
 def _top(counts: DataFrame, n: int) -> DataFrame:
-    return counts.orderBy(F.col("n").desc(), F.col("question_id").asc()).limit(n)
+    return ordered_limit(counts, "n", "question_id", n)
 
 
 class RunningCount(StatefulProcessor):
@@ -188,8 +188,6 @@ def stream_top(
     among the previous top n and those emitted totals; each epoch publishes
     it.
     """
-    if not 0 < n <= BROADCAST_TOP_N:
-        raise ValueError(f"n must be between 1 and {BROADCAST_TOP_N}")
     ids = _stored_ids(questions)
     base_location = f"{location}/base"
     if committed_attempt(spark, base_location) is None:
