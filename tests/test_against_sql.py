@@ -10,16 +10,19 @@ import pytest
 
 from tests.oracle import assert_same
 from threadfold.operators import (
+    changes,
+    digests,
     integrity,
     lookups,
     metrics,
     rankings,
     relations,
     reply_graph,
-    sketches,
+    similar_titles,
     threads,
+    validity,
 )
-from threadfold.plans import jobs
+from threadfold.plans import jobs, writes
 
 CASES = [
     (jobs.load_users, lookups.LOAD_USERS_SQL, False),
@@ -69,8 +72,11 @@ CASES = [
     (jobs.reply_descendants, reply_graph.REPLY_DESCENDANTS_SQL, False),
     (jobs.reply_descendant_counts, reply_graph.REPLY_DESCENDANT_COUNTS_SQL, False),
     (jobs.question_thread_shape, reply_graph.QUESTION_THREAD_SHAPE_SQL, False),
-    (jobs.approx_distinct_likers, sketches.APPROX_DISTINCT_LIKERS_SQL, False),
-    (jobs.approx_active_users, sketches.APPROX_ACTIVE_USERS_SQL, False),
+    (jobs.audit_question_drafts, changes.MISSING_DRAFT_VALUES_SQL, False),
+    (jobs.change_receipts, changes.RECEIPTS_SQL, False),
+    (jobs.new_reply_digest, digests.NEW_REPLY_DIGEST_SQL, False),
+    (jobs.existing_questions_for_drafts, similar_titles.SIMILAR_QUESTIONS_SQL, False),
+    (writes.clean_forum, validity.LEFT_OUT_SQL, False),
 ]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
+from tests.small_forum import small_forum
+from threadfold import schema as S
 from threadfold.operators import changes
 from threadfold.plans import nightly
 from threadfold.sources.tables import read_published, read_table
@@ -42,7 +44,6 @@ def test_nightly_snapshot_matches_batch_results(spark, testdata, export):
 def test_compaction_folds_parts_and_changes(spark, testdata):
     from collections import Counter
 
-    from threadfold import schema as S
     from threadfold.plans import maintenance
     from threadfold.sources.tables import change_folders, table_folders
 
@@ -55,3 +56,20 @@ def test_compaction_folds_parts_and_changes(spark, testdata):
         before = Counter(map(tuple, read_table(spark, folder, name).collect()))
         after = Counter(map(tuple, read_table(spark, compacted.path, name).collect()))
         assert before == after
+
+
+def test_batches_that_break_constraints_can_be_refused(spark, scratch_dir):
+    forum = small_forum(spark)
+    for name in S.FORUM_TABLES:
+        forum.table(name).write.parquet(f"{scratch_dir}/stored/{name}.parquet")
+    for folder, user in (("good", 11), ("bad", 999)):
+        for name in nightly.BATCHES:
+            rows = [(user, 101)] if name == "like_batch" else []
+            spark.createDataFrame(rows, S.SCHEMAS[name]).write.parquet(f"{scratch_dir}/{folder}/{name}.parquet")
+    stored = f"{scratch_dir}/stored"
+    with pytest.raises(nightly.NewViolations):
+        nightly.apply_change_batches(spark, stored, f"{scratch_dir}/bad", refuse_new_violations=True)
+    first = nightly.apply_change_batches(spark, stored, f"{scratch_dir}/good", refuse_new_violations=True)
+    # the published snapshot is the next run's input
+    second = nightly.apply_change_batches(spark, first.first().snapshot, f"{scratch_dir}/good")
+    assert read_table(spark, second.first().snapshot, "question_likes").count() == forum.likes.count() + 2

@@ -65,13 +65,11 @@ def test_most_liked_within_bounds(forum):
             assert q in got
 
 
-def test_small_capacity_keeps_its_error_bound(spark, forum):
+def test_few_counters_keep_their_error_bound(forum):
     likes = _likes(forum)
-    total = len(likes)
     exact = Counter(q for _, q in likes)
-    rows = sketches.approx_most_liked(forum, n=50, capacity=64).collect()
-    for r in rows:
-        assert exact[r.question_id] - total / 65 <= r.approx_likes <= exact[r.question_id]
+    for r in sketches.approx_most_liked(forum, n=50, tracked=512).collect():
+        assert abs(r.approx_likes - exact[r.question_id]) <= 3.5 / 512 * len(likes)
 
 
 def test_active_users_within_two_percent(forum):

@@ -4,7 +4,7 @@ maintenance over the users / questions / replies / follows / likes tables
 of a question-and-answer forum.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 from threadfold.functions.keys import ALL, pick
 from threadfold.sources.tables import Forum, forum_from_frames, load_forum, read_table

@@ -101,10 +101,11 @@ def rank_within(df: DataFrame, group: str, order: list, rank_col: str = "rank")
 
     Positions come from one global range-partitioned order of
     ``(group, *order)``, so a group holding a third of all rows is spread over
-    many tasks instead of being buffered by one window task.
+    many tasks instead of being buffered by one window task. Where groups
+    start is stored, so that Spark can also split a large group in the join.
     """
     placed = assign_dense_ids(df, [F.col(group).asc(), *order], 0, "_pos")
-    starts = placed.groupBy(group).agg(F.min("_pos").alias("_start"))
+    starts = placed.groupBy(group).agg(F.min("_pos").alias("_start")).checkpoint()
     return (
         placed.join(starts, group, "inner")
         .withColumn(rank_col, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))

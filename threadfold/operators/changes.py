@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threadfold import schema as S
 from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id, overwrite_latest
+from threadfold.functions.keys import all_ids
 from threadfold.sources.tables import Forum, conform
 
 
@@ -49,10 +50,31 @@ def stored_changes(stored: DataFrame, changes: DataFrame, table: str) -> DataFra
     return latest.join(stored.select("id"), "id", "left_semi").select("seq", "id", *values)
 
 
+def numbered_rows(changes: DataFrame, offset: int, table: str) -> DataFrame:
+    """Distinct null-id changes with ids ``offset`` + 1, + 2, ... by ``seq``, which is kept."""
+    inserts = changes.where(F.col("id").isNull()).dropDuplicates(["seq"])
+    return assign_dense_ids(inserts.drop("id"), "seq", offset).select("seq", *S.columns(table))
+
+
 def new_rows(changes: DataFrame, offset: int, table: str) -> DataFrame:
     """Distinct null-id changes as new rows with ids ``offset`` + 1, + 2, ... by ``seq``."""
-    inserts = changes.where(F.col("id").isNull()).dropDuplicates(["seq"])
-    return assign_dense_ids(inserts.drop("id"), "seq", offset).select(*S.columns(table))
+    return numbered_rows(changes, offset, table).select(*S.columns(table))
+
+
+def receipts(stored: DataFrame, changes: DataFrame, numbered: DataFrame, table: str) -> DataFrame:
+    """What became of each change of a batch: ``table_name, seq, action, row_id``.
+
+    ``numbered`` holds the batch's inserts under their new ids. A change to a
+    stored id counts as an update even if a later one overwrites it; one to an
+    unknown id is ignored and has no row.
+    """
+    known = all_ids(stored).select("id", F.col("id").alias("row_id"))
+    named = changes.where(F.col("id").isNotNull()).select("seq", "id").dropDuplicates(["seq"])
+    updates = named.join(known, "id", "left").select(
+        "seq", F.when(F.col("row_id").isNull(), "ignored").otherwise("updated").alias("action"), "row_id"
+    )
+    inserts = numbered.select("seq", F.lit("inserted").alias("action"), F.col("id").alias("row_id"))
+    return updates.unionByName(inserts).select(F.lit(table).alias("table_name"), "seq", "action", "row_id")
 
 
 def insert_with_ids(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
@@ -96,6 +118,35 @@ def resolve_drafts(forum: Forum, drafts: DataFrame) -> DataFrame:
     )
 
 
+def missing_draft_values(users: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Required question columns that each draft would leave null: ``seq, column_name, fname, lname``."""
+    unique = drafts.dropDuplicates(["seq"])
+    named = unique.join(author_lookup(users, unique), ["fname", "lname"], "left")
+    missing = F.array(*[F.when(F.col(c).isNull(), c) for c in ("title", "body", "author_id")])
+    return named.select("seq", F.explode(F.array_compact(missing)).alias("column_name"), "fname", "lname")
+
+
+MISSING_DRAFT_VALUES_SQL = """
+WITH d AS (
+  SELECT DISTINCT seq, title, body, fname, lname,
+         EXISTS (SELECT 1 FROM users u WHERE u.fname = q.fname AND u.lname = q.lname AND u.id IS NOT NULL) AS known
+  FROM question_drafts q
+)
+SELECT seq, 'title' AS column_name, fname, lname FROM d WHERE title IS NULL
+UNION ALL SELECT seq, 'body', fname, lname FROM d WHERE body IS NULL
+UNION ALL SELECT seq, 'author_id', fname, lname FROM d WHERE NOT known
+"""
+RECEIPTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, seq,
+       CASE WHEN id IS NULL THEN 'inserted' WHEN id IN (SELECT id FROM {table} WHERE id IS NOT NULL) THEN 'updated'
+            ELSE 'ignored' END AS action,
+       CASE WHEN id IS NULL THEN (SELECT coalesce(max(id), 0) FROM {table}) + row_number() OVER (PARTITION BY id ORDER BY seq)
+            WHEN id IN (SELECT id FROM {table} WHERE id IS NOT NULL) THEN id END AS row_id
+FROM (SELECT DISTINCT seq, id FROM {batch})
+"""
+    for table, batch in [("users", "user_changes"), ("questions", "question_changes"), ("replies", "reply_changes")]
+)
 INSERT_USERS_WITH_IDS_SQL = """
 WITH m AS (SELECT coalesce(max(id), 0) AS m FROM users),
 ins AS (SELECT DISTINCT seq, fname, lname FROM user_changes WHERE id IS NULL)

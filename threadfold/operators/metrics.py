@@ -134,7 +134,8 @@ def average_karma(forum: Forum, keys=ALL) -> DataFrame:
 def user_activity_summary(forum: Forum) -> DataFrame:
     """One profile row per user: what they asked, wrote, followed, liked and received."""
     users = all_ids(forum.users).select(F.col("id").alias("user_id"))
-    stored = stored_question_ids(forum)
+    # plain ids, not distinct ones: so Spark can split the links of a hot question
+    stored = forum.questions.select(F.col("id").alias("question_id"))
     karma = _karma_parts(forum).select(
         F.col("author_id").alias("user_id"),
         "num_questions",

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from threadfold.functions.ids import assign_dense_ids, rank_within, top_k_per_group
 from threadfold.functions.keys import all_ids
 from threadfold.operators.metrics import unique_questions
+from threadfold.session import ensure_checkpoint_dir
 from threadfold.sources.tables import Forum
 
 # Interaction weights: a like says more about taste than a follow.
@@ -37,7 +38,9 @@ FOLLOW_WEIGHT = 0.5
 
 def interactions(forum: Forum) -> DataFrame:
     """Weighted likes and follows of stored questions: ``question_id, user_id, w, author_id``."""
-    questions = unique_questions(forum).select(F.col("id").alias("question_id"), "author_id")
+    ensure_checkpoint_dir(forum.questions.sparkSession)
+    # stored, so that Spark can split the links of a hot question in the join
+    questions = unique_questions(forum).select(F.col("id").alias("question_id"), "author_id").checkpoint()
     links = forum.likes.select(
         "user_id", "question_id", F.lit(LIKE_WEIGHT).alias("w")
     ).unionByName(forum.follows.select("user_id", "question_id", F.lit(FOLLOW_WEIGHT).alias("w")))

@@ -123,8 +123,8 @@ def thread_roots(forum: Forum) -> DataFrame:
     )
 
 
-def reply_cycles(forum: Forum) -> DataFrame:
-    """Replies on a parent loop, with the number of links in the loop."""
+def cycle_members(forum: Forum) -> DataFrame:
+    """Replies on a parent loop and the smallest id of their loop: ``id, m``."""
     _, looping = resolve_roots(forum)
     looping = _checkpoint(looping)
     size = looping.count()
@@ -159,7 +159,12 @@ def reply_cycles(forum: Forum) -> DataFrame:
         targets = seen["targets"]
         state = state.drop("moved")
     members = state.select(F.col("a").alias("id")).distinct()
-    on_cycle = state.join(members, "id", "left_semi")
+    return state.join(members, "id", "left_semi").select("id", "m")
+
+
+def reply_cycles(forum: Forum) -> DataFrame:
+    """Replies on a parent loop, with the number of links in the loop."""
+    on_cycle = cycle_members(forum)
     lengths = on_cycle.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_length"))
     return on_cycle.join(lengths, "m", "inner").select(
         F.col("id").alias("reply_id"), F.col("cycle_length").cast("bigint").alias("cycle_length")
@@ -216,17 +221,38 @@ def reply_descendants(forum: Forum) -> DataFrame:
 
 
 def reply_descendant_counts(forum: Forum) -> DataFrame:
-    """Per stored reply: distinct direct children and distinct descendants."""
+    """Per stored reply: distinct direct children and distinct descendants.
+
+    ``s`` counts the replies fewer than 2^k links below a reply, itself
+    included, and ``a`` is the reply 2^k links above it. Each round adds the
+    counts of the replies exactly 2^k links below, so a thread of depth h takes
+    about log2(h) rounds of one row per reply. Parent loops are cut open first;
+    their members share the sum of what hangs below each of them.
+    """
     nodes = _nodes(forum)
     children = (
         nodes.where(F.col("p").isNotNull() & (F.col("p") != F.col("id")))
         .groupBy(F.col("p").alias("reply_id"))
         .agg(F.count(F.lit(1)).alias("num_children"))
     )
+    loops = _checkpoint(cycle_members(forum))
+    counts = _checkpoint(
+        nodes.join(loops, "id", "left").select(
+            "id", F.when(F.col("m").isNull(), F.col("p")).alias("a"), F.lit(1).cast("bigint").alias("s")
+        )
+    )
+    while counts.where(F.col("a").isNotNull()).limit(1).count():
+        more = counts.where(F.col("a").isNotNull()).groupBy(F.col("a").alias("id")).agg(F.sum("s").alias("more"))
+        ahead = counts.select(F.col("id").alias("a"), F.col("a").alias("a2"))
+        counts = _checkpoint(
+            counts.join(more, "id", "left")
+            .join(ahead, "a", "left")
+            .select("id", F.col("a2").alias("a"), (F.col("s") + F.coalesce("more", F.lit(0))).alias("s"))
+        )
+    shared = loops.join(counts, "id").groupBy("m").agg(F.sum("s").alias("all"))
     below = (
-        reply_descendants(forum)
-        .groupBy(F.col("ancestor_id").alias("reply_id"))
-        .agg(F.count(F.lit(1)).alias("num_descendants"))
+        counts.join(loops.join(shared, "m").select("id", "all"), "id", "left")
+        .select(F.col("id").alias("reply_id"), (F.coalesce("all", "s") - 1).alias("num_descendants"))
     )
     return (
         nodes.select(F.col("id").alias("reply_id"))

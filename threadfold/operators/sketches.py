@@ -1,32 +1,13 @@
 """Approximate summaries of forum activity with bounded state per task.
 
-* The forum-wide distinct user count is exact: a partial hash aggregate
-  removes repeats inside each task, one shuffle of distinct ids finishes
-  it. Spark's HyperLogLog++ aggregate at the precision a 2% bound needs
-  (2^15 to 2^16 registers) measured 4 to 10 microseconds per input row on
-  one core, several times the cost of the exact two-stage plan.
-* Distinct likers per question are counted exactly. A HyperLogLog++ buffer
-  holds thousands of registers per group (about 12 KB at the precision the
-  error bound needs), far more than the few rows of the typical question in
-  a heavy-tailed forum, and one register collision in a group of ten likers
-  is already a 10% error. Deduplicating ``(question_id, user_id)`` pairs
-  first shuffles on both columns, which spreads a hot question over all
-  reducers, and the per-question count that follows is a partial aggregate.
-* Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per task).
-* The approximate most-liked list is a mergeable Misra-Gries summary: every
-  partition streams its Arrow batches through a counter table that never
-  holds more than ``2 * capacity`` keys, emits at most ``capacity`` counters,
-  and the counters are summed per question in one small shuffle. Each
-  estimate undercounts by at most ``rows / (capacity + 1)``, whatever the
-  skew, so no hot question can overload a task.
+Each is one of Spark's mergeable sketches: every task reduces its rows to
+small summaries, so that neither single rows nor a hot question's likes are
+shuffled. Sketches of users stay exact and small for questions with few
+likers. Quantiles use ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +17,15 @@ from threadfold.sources.tables import Forum
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx accuracy: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters kept per partition; error at most rows / (capacity + 1).
-HEAVY_HITTER_CAPACITY = 4096
+TRACKED_QUESTIONS = 10_000
+# base-2 logarithms of sketch sizes: standard errors of about 0.8% and 0.4%
+LIKER_SKETCH, USER_SKETCH = 14, 16
 
 
 def approx_distinct_likers(forum: Forum) -> DataFrame:
-    """Per stored question, its number of distinct likers (0 when unliked)."""
-    estimates = (
-        forum.likes.select("question_id", "user_id")
-        .distinct()
-        .groupBy("question_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Per stored question, its approximate number of distinct likers (0 when unliked)."""
+    estimates = forum.likes.groupBy("question_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", LIKER_SKETCH)).alias("n")
     )
     return stored_question_ids(forum).join(estimates, "question_id", "left").select(
         "question_id", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_likers")
@@ -69,74 +48,27 @@ def approx_like_count_quantiles(forum: Forum, quantiles=QUANTILES) -> DataFrame:
     )
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _partition_summary(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            keys, hits = np.unique(batch["question_id"].to_numpy(), return_counts=True)
-            counts = counts.add(pd.Series(hits, index=keys), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity)
-        yield pd.DataFrame(
-            {"question_id": counts.index.to_numpy(dtype="int64"), "c": counts.to_numpy(dtype="int64")}
-        )
-
-    return summarise
-
-
-def approx_most_liked(forum: Forum, n: int = 10, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
+def approx_most_liked(forum: Forum, n: int = 10, tracked: int = TRACKED_QUESTIONS) -> DataFrame:
     """Approximate top-n question ids by like rows, in one pass over the likes.
 
-    Likes of questions that are not stored are counted too. Estimates never
-    exceed the true count and fall short of it by at most
-    ``rows / (capacity + 1)``.
+    Likes of questions that are not stored are counted too. With ``tracked``
+    counters, an estimate is off by at most ``3.5 / tracked`` of all rows.
     """
-    likes = forum.likes.select("question_id").where(F.col("question_id").isNotNull())
-    summaries = likes.mapInPandas(_partition_summary(capacity), "question_id bigint, c bigint")
-    merged = summaries.groupBy("question_id").agg(F.sum("c").alias("approx_likes"))
-    return (
-        merged.orderBy(F.col("approx_likes").desc(), F.col("question_id").asc())
-        .limit(n)
-        .select("question_id", F.col("approx_likes").cast("double").alias("approx_likes"))
+    likes = forum.likes.where(F.col("question_id").isNotNull())
+    top = likes.agg(F.expr(f"approx_top_k(question_id, {int(n)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("question_id"), F.col("count").cast("double").alias("approx_likes")
     )
 
 
 def approx_active_users(forum: Forum) -> DataFrame:
-    """One row: distinct non-null user ids that asked, replied, followed or liked."""
+    """One row: about how many distinct users asked, replied, followed or liked."""
     ids = (
         forum.questions.select(F.col("author_id").alias("u"))
         .unionByName(forum.replies.select(F.col("user_id").alias("u")))
         .unionByName(forum.follows.select(F.col("user_id").alias("u")))
         .unionByName(forum.likes.select(F.col("user_id").alias("u")))
     )
-    return (
-        ids.where(F.col("u").isNotNull())
-        .distinct()
-        .agg(F.count(F.lit(1)).cast("double").alias("approx_users"))
+    return ids.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("u", USER_SKETCH)).cast("double").alias("approx_users")
     )
-
-
-APPROX_DISTINCT_LIKERS_SQL = """
-SELECT q.id AS question_id, CAST(count(DISTINCT l.user_id) AS DOUBLE) AS approx_likers
-FROM (SELECT DISTINCT id FROM questions WHERE id IS NOT NULL) q
-LEFT JOIN question_likes l ON l.question_id = q.id
-GROUP BY q.id
-"""
-APPROX_ACTIVE_USERS_SQL = """
-SELECT CAST(count(DISTINCT u) AS DOUBLE) AS approx_users FROM (
-  SELECT author_id AS u FROM questions
-  UNION ALL SELECT user_id FROM replies
-  UNION ALL SELECT user_id FROM question_follows
-  UNION ALL SELECT user_id FROM question_likes
-) WHERE u IS NOT NULL
-"""

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadfold.operators.metrics import unique_replies
 from threadfold.sources.tables import Forum
 
 
 def cross_question_replies(forum: Forum) -> DataFrame:
-    """Replies whose parent reply belongs to a different question."""
-    child = unique_replies(forum).where(F.col("parent_reply_id").isNotNull())
-    parent = unique_replies(forum).select(
+    """Replies whose parent reply belongs to a different question.
+
+    Copies go after the join, which lets Spark split a popular parent's replies.
+    """
+    replies = forum.replies.where(F.col("id").isNotNull())
+    child = replies.where(F.col("parent_reply_id").isNotNull())
+    parent = replies.select(
         F.col("id").alias("parent_reply_id"), F.col("question_id").alias("parent_question_id")
     )
     return (
@@ -21,6 +24,7 @@ def cross_question_replies(forum: Forum) -> DataFrame:
         .select(
             F.col("id").alias("reply_id"), "question_id", "parent_reply_id", "parent_question_id"
         )
+        .distinct()
     )
 
 

@@ -11,7 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadfold.functions.ids import max_id
 from threadfold.operators import (
+    changes,
+    digests,
+    experts,
     integrity,
     lookups,
     metrics,
@@ -19,6 +23,7 @@ from threadfold.operators import (
     recommend,
     relations,
     reply_graph,
+    similar_titles,
     sketches,
     threads,
 )
@@ -307,3 +312,37 @@ def approx_active_users(spark: SparkSession, root: str) -> DataFrame:
 def recommend_questions(spark: SparkSession, root: str) -> DataFrame:
     """Ten recommended questions per user, from likes and follows."""
     return recommend.recommend_questions(load_forum(spark, root), 10)
+
+
+def rank_experts(spark: SparkSession, root: str) -> DataFrame:
+    """A score per user for answering people who answer others themselves."""
+    return experts.rank_experts(load_forum(spark, root))
+
+
+# ---- batches before and after they are applied ---------------------------------
+
+
+def audit_question_drafts(spark: SparkSession, root: str) -> DataFrame:
+    """Required values, above all the author, that drafted questions would lack."""
+    return changes.missing_draft_values(read_table(spark, root, "users"), read_table(spark, root, "question_drafts"))
+
+
+def existing_questions_for_drafts(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five stored questions per draft whose titles use nearly the same words."""
+    return similar_titles.similar_questions(
+        read_table(spark, root, "questions"), read_table(spark, root, "question_drafts")
+    )
+
+
+def change_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of every user, question and reply change, and the row id it gets."""
+    parts = []
+    for table, batch in (("users", "user_changes"), ("questions", "question_changes"), ("replies", "reply_changes")):
+        stored, sent = read_table(spark, root, table), read_table(spark, root, batch)
+        parts.append(changes.receipts(stored, sent, changes.numbered_rows(sent, max_id(stored), table), table))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def new_reply_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Per follower and followed question, how many new replies others sent."""
+    return digests.new_reply_digest(load_forum(spark, root), read_table(spark, root, "reply_changes"))

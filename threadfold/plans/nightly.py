@@ -24,7 +24,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadfold import schema as S
@@ -33,6 +33,7 @@ from threadfold.session import ensure_checkpoint_dir
 from threadfold.functions.ids import max_id
 from threadfold.sources.snapshots import (
     appended_to,
+    committed_attempt,
     fingerprint,
     merged_onto,
     publish,
@@ -137,14 +138,41 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and apply all pending batches of the export; publish and summarise the snapshot."""
+class NewViolations(ValueError):
+    """Batches would break constraints that the stored forum keeps."""
+
+
+def new_violations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the audit ``after`` that are not in ``before``, or count more rows there."""
+    same = [after[c].eqNullSafe(before[c]) for c in ("check", "table_name", "column_name", "key_value")]
+    return after.join(before, reduce(Column.__and__, same) & (before["num_rows"] >= after["num_rows"]), "left_anti")
+
+
+def apply_change_batches(
+    spark: SparkSession, root: str, batch_root: str | None = None, refuse_new_violations: bool = False
+) -> DataFrame:
+    """Validate and apply all pending batches; publish and summarise the snapshot.
+
+    Batches lie next to the stored tables, or in ``batch_root``. The new state
+    is audited before anything is written. With ``refuse_new_violations``,
+    batches that add violations raise ``NewViolations`` and nothing is published.
+    """
     ensure_checkpoint_dir(spark)
-    inputs = [p for name in S.FORUM_TABLES + BATCHES for p in table_inputs(spark, root, name)]
+    batch_root = batch_root or root
+    inputs = [p for name in S.FORUM_TABLES for p in table_inputs(spark, root, name)]
+    inputs += [p for name in BATCHES for p in table_inputs(spark, batch_root, name)]
     location = snapshot_location(spark, "apply_change_batches", fingerprint(spark, inputs))
+    done = committed_attempt(spark, location)
+    if done is not None and not refuse_new_violations:
+        return _summary(spark, done)
     forum = load_forum(spark, root)
-    batches = {name: read_table(spark, root, name) for name in BATCHES}
+    batches = {name: read_table(spark, batch_root, name) for name in BATCHES}
     after, held, parts = apply_batches(forum, batches)
+    violations = integrity.integrity_audit(after).checkpoint()
+    if refuse_new_violations:
+        added = new_violations(integrity.integrity_audit(forum), violations).count()
+        if added:
+            raise NewViolations(f"the batches add {added} violations; nothing was published")
     held_count = held.count()
     if held_count:
         log.warning(
@@ -159,7 +187,7 @@ def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
     # link tables only grow: publish the batch rows next to the stored files
     for name, batch in (("question_likes", "like_batch"), ("question_follows", "follow_batch")):
         tables[name] = appended_to(spark, root, name, conform(batches[batch], S.SCHEMAS[name]))
-    tables["violations"] = integrity.integrity_audit(after)
+    tables["violations"] = violations
     tables["held_drafts"] = held
     snapshot = publish(spark, location, tables, sort_keys=_SORT)
     return _summary(spark, snapshot.path)

@@ -21,18 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadfold import schema as S
-from threadfold.operators import changes, integrity
+from threadfold.operators import changes, integrity, validity
 from threadfold.session import ensure_checkpoint_dir
 from threadfold.functions.ids import max_id
 from threadfold.sources.snapshots import (
-    Snapshot,
     appended_to,
+    committed_attempt,
     fingerprint,
     merged_onto,
     publish,
     snapshot_location,
 )
-from threadfold.sources.tables import conform, load_forum, read_table, table_inputs
+from threadfold.sources.tables import conform, load_forum, read_published, read_table, table_inputs
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +51,10 @@ def _location(spark: SparkSession, root: str, job: str, inputs: list[str]) -> st
     return snapshot_location(spark, job, fingerprint(spark, paths, job))
 
 
-def _report(job: str, snapshot: Snapshot, spark: SparkSession) -> None:
-    found = snapshot.read(spark, "violations").count()
-    if found:
-        log.warning("%s: %d violation rows published with %s", job, found, snapshot.path)
+def _published(spark: SparkSession, location: str, table: str) -> DataFrame | None:
+    """The table of the snapshot committed at ``location``, if there is one."""
+    done = committed_attempt(spark, location)
+    return None if done is None else read_table(spark, done, table).select(*S.columns(table))
 
 
 def _publish_table(
@@ -65,15 +65,24 @@ def _publish_table(
     table: str,
     result,
     violations: DataFrame,
+    **reports: DataFrame,
 ) -> DataFrame:
+    """Audit the new state of ``table``, then publish it with the audit's result and other reports."""
     location = _location(spark, root, job, inputs)
+    done = _published(spark, location, table)
+    if done is not None:
+        return done
+    ensure_checkpoint_dir(spark)
+    violations = violations.checkpoint()
+    found = violations.count()
+    if found:
+        log.warning("%s: publishing %s with %d violation rows", job, table, found)
     snapshot = publish(
         spark,
         location,
-        {table: result, "violations": violations},
+        {"violations": violations, **reports, table: result},
         sort_keys={table: _SORT[table]},
     )
-    _report(job, snapshot, spark)
     return snapshot.read(spark, table).select(*S.columns(table))
 
 
@@ -126,24 +135,28 @@ def _save(spark: SparkSession, root: str, job: str, table: str, batch: str, mode
 
     The snapshot holds only the batch's new rows and its latest change per
     stored id; the stored files are read in place and the changes applied
-    when the table is read.
+    when the table is read. Its ``receipts`` tell what became of each change.
     """
     ensure_checkpoint_dir(spark)
+    inputs = list(S.FORUM_TABLES) + [batch]
+    done = _published(spark, _location(spark, root, job, inputs), table)
+    if done is not None:
+        return done
     forum = load_forum(spark, root)
     stored = forum.table(table)
     change_rows = read_table(spark, root, batch)
     empty = change_rows.limit(0)
     inserts = change_rows if mode != "update" else empty
     updates = change_rows if mode != "insert" else empty
-    inserted = changes.new_rows(inserts, max_id(stored), table).checkpoint(eager=True)
+    numbered = changes.numbered_rows(inserts, max_id(stored), table).checkpoint(eager=True)
+    inserted = numbered.select(*S.columns(table))
     latest = changes.stored_changes(stored, updates, table)
     result = changes.update_by_id(stored, latest, table).unionByName(inserted)
     after = forum.with_tables(**{table: result})
     violations = integrity.audit_table(after, table)
     published = merged_onto(spark, root, table, inserted, latest)
-    return _publish_table(
-        spark, root, job, list(S.FORUM_TABLES) + [batch], table, published, violations
-    )
+    receipts = changes.receipts(stored, updates, numbered, table)
+    return _publish_table(spark, root, job, inputs, table, published, violations, receipts=receipts)
 
 
 def insert_users_with_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -174,32 +187,40 @@ def save_replies(spark: SparkSession, root: str) -> DataFrame:
 def insert_questions_by_author_name(spark: SparkSession, root: str) -> DataFrame:
     """Drafts with resolved authors and new ids; appended to questions only if all resolve.
 
-    Unresolved authors are reported as not-null violations of
-    ``questions.author_id``; when there are any, no snapshot is written.
+    If any author is unresolved, questions stay as they are, and only a
+    report of the values that the drafts lack is published.
     """
     ensure_checkpoint_dir(spark)
     forum = load_forum(spark, root)
     drafts = read_table(spark, root, "question_drafts")
     resolved = changes.resolve_drafts(forum, drafts).checkpoint(eager=True)
+    job, inputs = "insert_questions_by_author_name", [*S.FORUM_TABLES, "question_drafts"]
     unresolved = resolved.where(F.col("author_id").isNull()).count()
     if unresolved:
-        log.warning(
-            "insert_questions_by_author_name: questions.author_id not null violated by %d drafts; "
-            "nothing written",
-            unresolved,
-        )
+        report = changes.missing_draft_values(forum.users, drafts)
+        refused = publish(spark, _location(spark, root, f"{job}-refused", inputs), {"missing_values": report})
+        log.warning("%s: %d drafts without a known author, none added; see %s", job, unresolved, refused.path)
         return resolved
-    location = _location(
-        spark, root, "insert_questions_by_author_name", list(S.FORUM_TABLES) + ["question_drafts"]
-    )
-    new_questions = forum.questions.select(*S.columns("questions")).unionByName(
-        resolved.select(*S.columns("questions"))
-    )
-    after = forum.with_tables(questions=new_questions)
-    publish(
-        spark,
-        location,
-        {"questions": new_questions, "violations": integrity.audit_table(after, "questions")},
-        sort_keys={"questions": "id"},
+    added = resolved.select(*S.columns("questions"))
+    after = forum.with_tables(questions=forum.questions.select(*S.columns("questions")).unionByName(added))
+    _publish_table(
+        spark, root, job, inputs, "questions",
+        merged_onto(spark, root, "questions", added, resolved.limit(0)), integrity.audit_table(after, "questions"),
     )
     return resolved
+
+
+def clean_forum(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the part of the forum that keeps all constraints; returns what had to be left out.
+
+    The snapshot holds the valid rows of all five tables, and ``left_out``
+    apart from them: ``table_name, id, user_id, question_id``.
+    """
+    location = _location(spark, root, "clean_forum", list(S.FORUM_TABLES))
+    done = committed_attempt(spark, location)
+    if done is None:
+        forum = load_forum(spark, root)
+        valid = validity.valid_part(forum)
+        tables = {name: valid.table(name) for name in S.FORUM_TABLES}
+        done = publish(spark, location, {"left_out": validity.left_out(forum, valid), **tables}, sort_keys=_SORT).path
+    return read_published(spark, done, "left_out")
