@@ -118,17 +118,17 @@ def _tables(samples: Samples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     parts, roots, row = [], [], 0
     for text in plain:
         edges = automaton((np.searchsorted(used, text) + 2).astype(np.uint8).tobytes())
-        table = np.full((len(edges), width), -1, np.int64)
+        table = np.full((len(edges), width), -1, np.int32)
         for state, out in enumerate(edges):
             table[state, list(out)] = list(out.values())
         fresh = np.where(table[0] >= 0, table[0], 0)
         table = np.where(table >= 0, (table + row) * width, -(fresh + row) * width - 1)
         table[:, 0] = (np.arange(len(edges)) + row) * width
-        parts.append(table)
+        parts.append(table.ravel())
         roots.append(row * width)
         row += len(edges)
     bits = np.array([np.log2(len(t) + 1) for t in plain])
-    return np.concatenate(parts).ravel().astype(np.int32), column, np.array(roots, np.int32), bits
+    return np.concatenate(parts), column, np.array(roots, np.int32), bits
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, samples: Samples) -> np.ndarray:
