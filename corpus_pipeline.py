@@ -30,7 +30,7 @@ def _like(columns: list[str], frame: DataFrame) -> DataFrame:
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no determinable language: null texts and texts without letters."""
     rows = docs.withColumn("_row", F.struct(*docs.columns))
-    found = identify(rows, learn(docs, order=F.xxhash64("doc_id")), id_col="_row")
+    found = identify(rows, learn(docs, order=F.xxhash64("doc_id")), id_col="_row", text_col="_row.text")
     return found.where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
 
 
@@ -49,7 +49,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; no document goes."""
     rows = docs.withColumn("_row", F.struct(*docs.columns))
-    found = find_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_row", cut=True)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_passages(rows, items, id_col="_row", text_col="_row.text", cut=True)
     return _like(docs.columns, found.select("_row.*", "clean").withColumn("text", F.coalesce("clean", "text")))
 
 

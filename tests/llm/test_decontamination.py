@@ -76,3 +76,14 @@ def test_matches_a_plain_search(spark):
 
 def test_benchmark_in_blocks(spark):
     check(spark, items_at_once=2)
+
+
+def test_rows_carried_along_hold_their_own_text(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(DOCS)], "doc_id int, text string")
+    items = spark.createDataFrame(ITEMS, "item_id int, text string")
+    plain = {r.doc_id: (r.n_hit, r.clean) for r in find_passages(docs, items, cut=True).collect()}
+    rows = docs.selectExpr("struct(*) as row")
+    for at_once in (2, 100):
+        found = find_passages(rows, items, id_col="row", text_col="row.text", cut=True, items_at_once=at_once).collect()
+        assert {r.row.doc_id: (r.n_hit, r.clean) for r in found} == plain
+        assert {r.row.doc_id: r.row.text for r in found} == dict(enumerate(DOCS))

@@ -52,9 +52,18 @@ class Chunk:
         return self.data[self.offsets[row] : self.offsets[row + 1]].tobytes()
 
 
-def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a batch of (id, text) into chunks of about ``size`` bytes of whole texts; null reads as empty."""
-    texts = pc.fill_null(batch.column(1), "").cast(pa.large_string())
+def field_of(text_col: str, id_col: str) -> str | None:
+    """The field that holds the text if ``text_col`` lies in the struct ``id_col``, as ``row.text`` does in ``row``."""
+    return text_col.removeprefix(f"{id_col}.") if text_col.startswith(f"{id_col}.") else None
+
+
+def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES, field: str | None = None) -> Iterator[Chunk]:
+    """Cut a batch of (id, text) into chunks of about ``size`` bytes of whole texts; null reads as empty.
+
+    With ``field``, texts are that field of the ids, so that rows carried along hold them only once.
+    """
+    texts = pc.struct_field(batch.column(0), field) if field else batch.column(1)
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -77,15 +86,17 @@ _series: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of ``base`` and of its inverse modulo 2**64; kept, and grown if need be."""
-    if base not in _series or len(_series[base][0]) < n:
-        both = []
-        for x in (base, pow(base, -1, 1 << 64)):
-            powers = np.full(n + n // 8, x, U64)
-            powers[0] = 1
-            both.append(np.multiply.accumulate(powers, out=powers))
+    """At least ``n`` powers of ``base`` and of its inverse modulo 2**64; kept unless a very long text asks for more."""
+    if base in _series and len(_series[base][0]) >= n:
+        return _series[base]
+    both = []
+    for x in (base, pow(base, -1, 1 << 64)):
+        powers = np.full(max(n, CHUNK_BYTES + 1), x, U64)
+        powers[0] = 1
+        both.append(np.multiply.accumulate(powers, out=powers))
+    if n <= CHUNK_BYTES + 1:
         _series[base] = tuple(both)
-    return _series[base]
+    return tuple(both)
 
 
 class Rolling:

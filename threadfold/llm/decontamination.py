@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.llm.buffers import LOWER, Chunk, Words, chunks, covered, runs_of
+from threadfold.llm.buffers import LOWER, Chunk, Words, chunks, covered, field_of, runs_of
 from threadfold.llm.components import stored
 
 SHARD_BYTES = 2 << 20
@@ -174,11 +174,11 @@ def _occurrences(words: Words, hashes: np.ndarray, phrases: Phrases) -> tuple[np
     return asked[np.repeat(phrase, count)], at[index.locate(rows)]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], shared, cut: bool) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], shared, cut: bool, field: str | None) -> Iterator[pa.RecordBatch]:
     phrases: Phrases = shared.value
     for batch in batches:
         done = 0
-        for chunk in chunks(batch, SHARD_BYTES):
+        for chunk in chunks(batch, SHARD_BYTES, field):
             words = Words(chunk, SEPARATORS)
             found, at = _occurrences(words, words.hashes(LOWER[chunk.data]), phrases)
             row = np.searchsorted(words.offsets, at, "right") - 1
@@ -241,8 +241,8 @@ def find_passages(
     One row per document: the id, ``n_words``, ``n_hit`` (words inside any
     occurrence), ``spans`` (their byte ranges, merged), ``items`` (ids of the
     items, as sorted strings) and, with ``cut``, ``clean``: the text without the
-    spans, null if there are none. ``id_col`` may be a struct of columns to carry
-    along. Case doesn't matter for A-Z. An item of fewer words than ``window``
+    spans, null if there are none. ``id_col`` may be a struct that carries whole
+    rows along; then name its own text, as in ``row.text``. Case doesn't matter for A-Z. An item of fewer words than ``window``
     matches as a whole, one without words or id never; null texts have no words.
 
     The benchmark is read in blocks of ``items_at_once`` items, so that what is
@@ -250,22 +250,27 @@ def find_passages(
     """
     spark = docs.sparkSession
     nothing = [F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items")]
-    frame = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *nothing)
+    field = field_of(text_col, id_col)
+    text = (F.lit(None) if field else F.col(text_col)).cast("string").alias("text")
+    frame = docs.select(F.col(id_col).alias("id"), text, *nothing)
     items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"), F.col("text").cast("string"))
 
     def scan(source: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
         phrases = phrases_of(block, window)
         kind = source.schema["id"].dataType.simpleString()
         return source.mapInArrow(
-            partial(_scan, shared=spark.sparkContext.broadcast(phrases), cut=cut),
+            partial(_scan, shared=spark.sparkContext.broadcast(phrases), cut=cut, field=field),
             f"id {kind}, n_words long, n_hit long, spans {SPANS}, items array<string>, clean string",
         )
 
     block: list[tuple[str, str]] = []
     for row in items.toLocalIterator():
         if len(block) == items_at_once:
-            carried = frame.withColumn("id", F.struct("id", "text"))
-            frame = stored(scan(carried, block), "passages").select("id.id", "id.text", "spans", "items")
+            if field:
+                frame = stored(scan(frame, block), "passages").select("id", text, "spans", "items")
+            else:
+                carried = frame.withColumn("id", F.struct("id", "text"))
+                frame = stored(scan(carried, block), "passages").select("id.id", "id.text", "spans", "items")
             block = []
         block.append(tuple(row))
     return scan(frame, block).withColumnRenamed("id", id_col)

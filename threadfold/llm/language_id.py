@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.llm.buffers import LOWER, chunks
+from threadfold.llm.buffers import LOWER, chunks, field_of
 
 SEGMENT = 1024
 UNDETERMINED = "und"
@@ -163,10 +163,10 @@ def phrases(data: np.ndarray, offsets: np.ndarray, samples: Samples) -> np.ndarr
     return out
 
 
-def _identify(batches: Iterator[pa.RecordBatch], samples: Samples) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], samples: Samples, field: str | None) -> Iterator[pa.RecordBatch]:
     names = np.array([lang for lang, _ in samples.texts] + [UNDETERMINED], object)
     for batch in batches:
-        for chunk in chunks(batch, 2 << 20):
+        for chunk in chunks(batch, 2 << 20, field):
             letters = np.concatenate(([0], np.cumsum(_LETTER[chunk.data], dtype=np.int32)))[chunk.offsets]
             known = np.diff(letters) > 0
             for i in np.flatnonzero(~known):
@@ -188,11 +188,14 @@ def identify(docs: DataFrame, samples: Samples, id_col: str = "doc_id", text_col
     The language whose sample needs the fewest bits wins; ``score`` is its
     share of the inverse bits of all languages. A null text, one without any
     letter, or any text if nothing was learned, is ``und`` with score 0. Ties go
-    to the first language by name. Ids may repeat or be null.
+    to the first language by name. Ids may repeat or be null. ``id_col`` may be a
+    struct that carries whole rows along; then name its own text, as in ``row.text``.
     """
+    field = field_of(text_col, id_col)
     kind = docs.select(id_col).dtypes[0][1]
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string")).mapInArrow(
-        partial(_identify, samples=samples), f"_id {kind}, lang_pred string, score double"
+    texts = [] if field else [F.col(text_col).cast("string")]
+    return docs.select(F.col(id_col).alias("_id"), *texts).mapInArrow(
+        partial(_identify, samples=samples, field=field), f"_id {kind}, lang_pred string, score double"
     ).withColumnRenamed("_id", id_col)
 
 
