@@ -48,6 +48,20 @@ def test_matches_a_plain_search(spark):
     assert dedup_bytes(docs.limit(0)).count() == 0
 
 
+def test_crowded_anchors_are_split(spark):
+    rng = random.Random(4)  # made-up texts: one passage everywhere, whole or in part, with surroundings of its own
+    passage = "".join(rng.choices("abcdefgh", k=60))
+    texts = [passage, passage[:20], ""]
+    for i in range(80):
+        left, right = ("".join(rng.choices("xy", k=rng.randrange(12))) for _ in range(2))
+        texts.append(left + passage[rng.choice((0, 0, 9, 31)) : rng.choice((60, 60, 52, 44))] + right)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for length in (20, 47):
+        for group_rows in (1, 10):
+            found = sorted(dedup_bytes(docs, length=length, group_rows=group_rows).collect())
+            assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == expected(texts, length)
+
+
 def test_report_on_documents(spark, testdata):
     path = str(testdata / "sf0.001")
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect())

@@ -135,7 +135,6 @@ def merge(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Front-coded sorted runs of the suffixes asked for, one row per run and range of suffixes."""
-    reach = length - max(1, length // 4)
     held: list[tuple[bytes, bytes, int]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -160,7 +159,8 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterato
             for x in asked:
                 at = x["at"]
                 head = (x["gram"] % 2**64).to_bytes(HEAD)
-                held.append((head + data[at : at + length], data[max(0, at - reach) : at][::-1], x["around"]))
+                right, left = data[at : at + length - x["lo"]], data[max(0, at - x["hi"]) : at]
+                held.append((head + right, left[::-1], x["around"]))
                 size += 2 * length
             if size > RUN_BYTES:
                 yield from flush()
@@ -243,34 +243,74 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def dedup_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
-    """Every document without the bytes of strings that occur more than once.
+def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Cut the strings around each place asked for into up to four blocks, by how far before it they start.
 
-    A byte of the UTF-8 text goes if some ``length`` bytes around it also start
-    anywhere else, in the same document too and overlapping or not; every
-    occurrence goes. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
-    runs) and ``kept``, the remaining bytes. Each row is a text of its own, whatever
-    its id; null reads as empty, and texts shorter than ``length`` lose nothing.
+    All strings of a block have its middle in common, which takes the part of
+    the anchor; a block whose middle doesn't fit into the text has no strings.
     """
-    spark = docs.sparkSession
-    text = F.col(text_col).cast("string").alias("text")
-    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), text)
-    found = source.select("key", "text").mapInArrow(
-        partial(_marks, length=length), "key long, gram array<long>, around array<long>, at array<int>"
-    )
-    found = found.select("key", F.explode(F.arrays_zip("gram", "around", "at")).alias("x")).select("key", "x.*")
-    with passing(found, "anchors") as marks:
+    for batch in batches:
+        for key, text, asked in zip(*batch.columns):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            hashes = Rolling(BYTE_VALUES[data], BYTE_BASE)
+            at, low, high, owner = (asked.values.field(k).to_numpy() for k in ("at", "lo", "hi", "around"))
+            at, low, high = (x.astype(np.int64) for x in (at, low, high))
+            step = (high - low) // 4 + 1
+            for k in range(4):
+                lo = low + k * step
+                hi = np.minimum(lo + step - 1, high)
+                fits = np.flatnonzero((lo <= hi) & (lo <= at) & (at + length - hi <= len(data)))
+                x, lo, hi = at[fits], lo[fits], hi[fits]
+                left, right = np.maximum(x - hi, 0), np.minimum(x + length - lo, len(data))
+                block = mix((lo * 2 * length + hi).astype(U64))
+                middle = mix(hashes.runs(x - lo, x + length - hi) + block)
+                around = mix(hashes.runs(left, right) + block + ((x - left) * 2 * length + right - x).astype(U64))
+                numbers = [pa.array(c.astype(np.int32)) for c in (x, lo, hi)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(owner[fits]), pa.array(np.full(len(x), key.as_py())), *numbers,
+                        pa.array(middle.view(np.int64)), pa.array(around.view(np.int64)),
+                    ],
+                    ["owner", "key", "at", "lo", "hi", "gram", "around"],
+                )
+
+
+def _repeated(places: DataFrame, own: list[str], source: DataFrame, length: int, group_rows: int) -> DataFrame:
+    """Strings around ``places`` that occur twice: the columns ``own``, and start and end from the place.
+
+    A place has the hash ``gram`` of an anchor and looks at strings that start
+    ``lo`` to ``hi`` bytes before it; ``around`` is the hash of all their bytes. An
+    anchor with more than ``group_rows`` different surroundings would crowd one
+    task of the sort, so its strings are cut into blocks with longer anchors,
+    until few are left or a block is a single string, which needs no sorting.
+    """
+    spark = source.sparkSession
+    whole = [(-F.col("hi")).alias("start"), (F.lit(length) - F.col("lo")).alias("end")]
+    with passing(places, "anchors") as marks:
         counts = marks.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
         shared = stored(counts.where("n > 1").select("gram", (F.col("a") < F.col("b")).alias("mixed")), "shared-anchors")
         members = stored(marks.join(shared, "gram"), "repeats")
 
     classes = members.where("mixed").groupBy("around").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "at", "gram")).alias("one")
+        F.count("*").alias("n"), F.min(F.struct("key", "at", "gram", "lo", "hi")).alias("one")
     )
-    classes = stored(classes, "surroundings")
-    asked = classes.groupBy("one.key").agg(F.collect_list(F.struct("one.at", "one.gram", "around")).alias("asked"))
+    classes = stored(classes.select("around", "n", "one.*"), "surroundings")
+    found = classes.where("n > 1").select("around", *whole)
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        asked = some.groupBy("key").agg(F.collect_list(F.struct("at", "gram", "around", "lo", "hi")).alias("asked"))
+        return source.join(asked, "key").select("key", "text", "asked")
+
+    crowded = stored(classes.groupBy("gram").count().where(F.col("count") > group_rows).select("gram"), "crowded-anchors")
+    if not crowded.isEmpty():
+        blocks = texts_of(classes.join(crowded, "gram", "left_semi")).mapInArrow(
+            partial(_blocks, length=length), "owner long, key long, at int, lo int, hi int, gram long, around long"
+        )
+        found = found.union(_repeated(blocks, ["owner"], source, length, group_rows))
+        classes = classes.join(crowded, "gram", "left_anti")
+
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = source.join(asked, "key").select("text", "asked").mapInArrow(
+    runs = texts_of(classes).select("text", "asked").mapInArrow(
         partial(_runs, length=length, parts=parts),
         "part int, shared array<int>, rests binary, sizes array<int>, lefts array<binary>, around array<long>",
     )
@@ -278,13 +318,36 @@ def dedup_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merged(batches, length)
 
-    partly = runs.groupBy("part").applyInArrow(merged, "around long, start int, end int")
-    whole = [F.lit(length // 4 - length).alias("start"), F.lit(length).alias("end")]
-    around = stored(partly.union(classes.where("n > 1").select("around", *whole)), "repeated-strings")
-    spans = members.where("mixed").join(around, "around").select("key", "at", "start", "end").union(
-        members.where("not mixed").select("key", "at", *whole)
+    found = found.union(runs.groupBy("part").applyInArrow(merged, "around long, start int, end int"))
+    found = stored(found, "repeated-strings")
+    return members.where("mixed").join(found, "around").select(*own, "start", "end").union(
+        members.where("not mixed").select(*own, *whole)
+    )
+
+
+def dedup_bytes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_rows: int = 5_000
+) -> DataFrame:
+    """Every document without the bytes of strings that occur more than once.
+
+    A byte of the UTF-8 text goes if some ``length`` bytes around it also start
+    anywhere else, in the same document too and overlapping or not; every
+    occurrence goes. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
+    runs) and ``kept``, the remaining bytes. Each row is a text of its own, whatever
+    its id; null reads as empty, and texts shorter than ``length`` lose nothing.
+
+    ``group_rows`` bounds how many surroundings of one anchor are sorted in one
+    task; it doesn't change the result.
+    """
+    text = F.col(text_col).cast("string").alias("text")
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), text)
+    found = source.select("key", "text").mapInArrow(
+        partial(_marks, length=length), "key long, gram array<long>, around array<long>, at array<int>"
+    )
+    found = found.select("key", F.explode(F.arrays_zip("gram", "around", "at")).alias("x")).select(
+        "key", "x.*", F.lit(0).alias("lo"), F.lit(length - max(1, length // 4)).alias("hi")
     )
-    spans = spans.groupBy("key").agg(
+    spans = _repeated(found, ["key", "at"], source, length, group_rows).groupBy("key").agg(
         F.collect_list(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")
     )
     kind = source.schema["id"].dataType.simpleString()
