@@ -41,6 +41,8 @@ from threadfold.llm.components import passing, stored
 
 RUN_BYTES = 16 << 20
 HEAD = 8  # bytes of an anchor's hash, in front of its suffix in the sort
+GROUP_ROWS = 30_000  # suffixes that a merge holds at a time
+BLOCKS = 13  # two cuts into so many blocks get from all strings around an anchor to single ones
 
 
 def _marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -57,7 +59,8 @@ def _marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             right = np.minimum(chunk.offsets[row + 1], at + length)
             around = mix(hashes.runs(left, right) + ((at - left) * 2 * length + right - at).astype(U64))
             sizes = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(chunk))))).astype(np.int32)
-            lists = [grams[at].view(np.int64), around.view(np.int64), (at - chunk.offsets[row]).astype(np.int32)]
+            # anchors have small hashes; mixed again, they spread evenly over the ranges of the sort
+            lists = [mix(grams[at]).view(np.int64), around.view(np.int64), (at - chunk.offsets[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
                 [chunk.ids, *[pa.ListArray.from_arrays(sizes, pa.array(x)) for x in lists]], ["key", "gram", "around", "at"]
             )
@@ -213,7 +216,7 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     held: list[tuple[bytes, int]] = []
     rights: list[int] = []
     for shared, text, payload in merge(runs):
-        if shared < HEAD and len(held) >= 30_000:  # another anchor: what is held is complete
+        if shared < HEAD and len(held) >= GROUP_ROWS:  # another anchor: what is held is complete
             yield out()
             known, held, rights = [], [], []
         known.append(shared)
@@ -244,7 +247,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the strings around each place asked for into up to four blocks, by how far before it they start.
+    """Cut the strings around each place asked for into blocks, by how far before it they start.
 
     All strings of a block have its middle in common, which takes the part of
     the anchor; a block whose middle doesn't fit into the text has no strings.
@@ -255,8 +258,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             hashes = Rolling(BYTE_VALUES[data], BYTE_BASE)
             at, low, high, owner = (asked.values.field(k).to_numpy() for k in ("at", "lo", "hi", "around"))
             at, low, high = (x.astype(np.int64) for x in (at, low, high))
-            step = (high - low) // 4 + 1
-            for k in range(4):
+            step = (high - low) // BLOCKS + 1
+            for k in range(BLOCKS):
                 lo = low + k * step
                 hi = np.minimum(lo + step - 1, high)
                 fits = np.flatnonzero((lo <= hi) & (lo <= at) & (at + length - hi <= len(data)))
@@ -326,7 +329,7 @@ def _repeated(places: DataFrame, own: list[str], source: DataFrame, length: int,
 
 
 def dedup_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_rows: int = 5_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_rows: int = GROUP_ROWS
 ) -> DataFrame:
     """Every document without the bytes of strings that occur more than once.
 
