@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadfold.llm.components import stored
 from threadfold.llm.decontamination import find_passages
-from threadfold.llm.language_id import UNDETERMINED, identify, learn
+from threadfold.llm.language_id import identify, learn
 from threadfold.llm.line_dedup import dedup_lines
 from threadfold.llm.packing import pack
 from threadfold.llm.simhash import near_duplicates
@@ -28,10 +28,13 @@ def _like(columns: list[str], frame: DataFrame) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no determinable language: null texts and texts without letters."""
+    """Drop documents in no determinable language: null texts and texts without letters.
+
+    Texts with letters stay even if no document has a label to learn from.
+    """
     rows = docs.withColumn("_row", F.struct(*docs.columns))
     found = identify(rows, learn(docs, order=F.xxhash64("doc_id")), id_col="_row", text_col="_row.text")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
+    return found.where("has_letters").select("_row.*")
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, language, run
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -22,3 +22,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert found[1].text == body and found[7].text == "Something else entirely"
     assert found[5].text == "A clean beginning here.  A clean end here." and found[5].n_chars == len(found[5].text)
     assert {r.doc_id for r in run(spark, str(tmp_path)).collect()} == set(found)
+
+
+def test_unlabelled_documents_stay(spark, tmp_path):
+    rows = [(1, "A plain text", None), (2, "你好", None), (3, None, None), (4, "12 + 30!", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language(spark, docs, str(tmp_path)).collect()} == {1, 2}

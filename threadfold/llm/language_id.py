@@ -178,24 +178,25 @@ def _identify(batches: Iterator[pa.RecordBatch], samples: Samples, field: str |
                 share = 1 / np.maximum(bits, 1e-9)
                 score = np.where(known, share.max(axis=0) / share.sum(axis=0), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [chunk.ids, pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"]
+                [chunk.ids, pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
+                ["id", "lang_pred", "score", "has_letters"],
             )
 
 
 def identify(docs: DataFrame, samples: Samples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every text: the id, ``lang_pred`` and ``score``.
+    """The language of every text: the id, ``lang_pred``, ``score`` and ``has_letters``.
 
     The language whose sample needs the fewest bits wins; ``score`` is its
     share of the inverse bits of all languages. A null text, one without any
-    letter, or any text if nothing was learned, is ``und`` with score 0. Ties go
-    to the first language by name. Ids may repeat or be null. ``id_col`` may be a
+    letter, or any text if nothing was learned, is ``und`` with score 0;
+    ``has_letters`` tells these cases apart. Ties go to the first language by name. Ids may repeat or be null. ``id_col`` may be a
     struct that carries whole rows along; then name its own text, as in ``row.text``.
     """
     field = field_of(text_col, id_col)
     kind = docs.select(id_col).dtypes[0][1]
     texts = [] if field else [F.col(text_col).cast("string")]
     return docs.select(F.col(id_col).alias("_id"), *texts).mapInArrow(
-        partial(_identify, samples=samples, field=field), f"_id {kind}, lang_pred string, score double"
+        partial(_identify, samples=samples, field=field), f"_id {kind}, lang_pred string, score double, has_letters boolean"
     ).withColumnRenamed("_id", id_col)
 
 
