@@ -43,10 +43,17 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows without an id come after all others. Ids may repeat: of rows with the
+    same id the hash of the text decides, and of rows with the same text as
+    well the smallest stays.
+    """
+    text_hashes = F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *text_hashes))
+    groups = near_duplicates(keyed, id_col="_key", shingle=3, max_bits=2)
+    firsts = keyed.join(groups.select(F.col("component_id").alias("_key")).distinct(), "_key", "left_semi")
+    return firsts.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*")
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

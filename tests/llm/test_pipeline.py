@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, language, run
+from corpus_pipeline import STAGES, language, near_copies, run
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -28,3 +28,15 @@ def test_unlabelled_documents_stay(spark, tmp_path):
     rows = [(1, "A plain text", None), (2, "你好", None), (3, None, None), (4, "12 + 30!", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in language(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_one_row_stays_of_each_group_of_near_copies(spark, tmp_path):
+    # made-up documents: repeated rows, repeated ids and rows without an id
+    one, two, three = (" ".join(f"{name}{i}" for i in range(400)) for name in ("river", "stone", "cloud"))
+    rows = [
+        (1, one, "en"), (1, one, "en"), (1, one.replace("river7 ", "river7  "), "en"), (None, one, "en"),
+        (None, two, "en"), (None, two, "de"), (None, two.upper(), "en"), (1, three, "en"), (5, three, "en"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [(r.doc_id, r.text.split()[0].lower()) for r in near_copies(spark, docs, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == [(1, "cloud0"), (1, "river0"), (None, "stone0")]
