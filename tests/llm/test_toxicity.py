@@ -14,6 +14,19 @@ def test_finds_altered_words_and_takes_odd_texts(spark):
     assert min(found[0], found[1], found[6]) > 0.7 and max(found[2:6]) < 0.3
 
 
+def test_finds_words_spelt_out(spark):
+    rng = np.random.default_rng(3)  # made-up sentences with a made-up insult
+    plain = ["river", "stone", "garden", "winter", "letter", "paper", "yellow", "simple"]
+    texts = [" ".join(rng.choice(plain, 12)) + (" you grumpelwicht" if i % 3 == 0 else "") for i in range(300)]
+    model = train([t.encode() for t in texts], np.array([int(i % 3 == 0) for i in range(300)]))
+    spelt = [f"you {sign.join('grumpelwicht')} river" for sign in ("", " ", "--", " - ", "*.*")]
+    asked = [*spelt, "you grum---pel---wicht river", "s t o n e garden", "g--a--r--d--e--n", "a", "- -"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string")
+    found = [r.score for r in score_texts(docs, model).orderBy("doc_id").collect()]
+    assert min(found[:6]) > 0.7 and max(found[6:]) < 0.3, found
+    assert np.allclose(found[:5], found[0])
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, toxic int")
     model = train(*sample(docs.select("doc_id", "text"), docs))

@@ -7,6 +7,10 @@ resembles the one that was learned. Nyström landmarks, words picked from the
 labelled texts, span the space in which a linear machine is trained. Its
 decision is then folded into one weight per subsequence, so that scoring a
 word takes a few table look-ups. A text is judged by its worst words.
+
+In texts to be scored, several signs between letters count as one, and letters
+that stand alone one after the other are read as one word, so spelling an
+insult out doesn't hide it.
 """
 
 from __future__ import annotations
@@ -37,6 +41,25 @@ _LETTER[48:58] = np.arange(27, 37)
 _LETTER[128:] = 37 + np.arange(128) % 27
 
 
+def spelt_together(chunk: Chunk) -> Chunk:
+    """The texts with at most one sign between letters, and nothing between three or more letters that stand alone."""
+    sign = (_LETTER[LOWER[chunk.data]] == 0) & ~WHITE_SPACE[chunk.data]
+    keep = np.ones(len(sign), bool)
+    keep[1:] = ~(sign[1:] & sign[:-1])
+    runs = Words(chunk, _LETTER[LOWER] == 0)
+    letters = np.concatenate(([0], np.cumsum(chunk.data & 0xC0 != 0x80)))  # later bytes of a letter don't count
+    alone = letters[runs.ends] - letters[runs.starts] == 1
+    text = np.repeat(np.arange(len(chunk)), runs.counts())
+    link = np.concatenate(([False], alone[:-1] & alone[1:] & (text[:-1] == text[1:]), [False]))
+    joined = np.flatnonzero(link[1:-1] & (link[:-2] | link[2:])) if len(runs) else np.zeros(0, np.int64)
+    gaps = np.zeros(len(sign) + 1, np.int8)
+    np.add.at(gaps, runs.ends[joined], 1)
+    np.add.at(gaps, runs.starts[joined + 1], -1)
+    keep &= np.cumsum(gaps[:-1], dtype=np.int8) == 0
+    place = np.concatenate(([0], np.cumsum(keep)))
+    return Chunk(chunk.ids, chunk.data[keep], place[chunk.offsets])
+
+
 def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pattern: where it starts, the code of its three letters, and its weight."""
     letter = _LETTER[LOWER[data]]
@@ -194,7 +217,7 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: i
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model: Model = shared.value
     for batch in batches:
-        for chunk in chunks(batch):
+        for chunk in map(spelt_together, chunks(batch)):
             words = Words(chunk, WHITE_SPACE)
             _, top = worst_words(word_scores(chunk.data, words, model.weights) + model.shift, words.offsets)
             odds = np.clip(top @ model.line[:-1] + model.line[-1], -500, 500)
