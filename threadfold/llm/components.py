@@ -6,20 +6,25 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadfold.session import work_root
 from threadfold.sources.files import hadoop_fs
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to the shared folder and read it back.
 
     Cuts the lineage, and a lost executor costs no recomputation.
     """
     spark = frame.sparkSession
-    path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -28,7 +33,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def passing(frame: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``stored``, for a table that is needed only inside the ``with`` block; its folder goes after it."""
     spark = frame.sparkSession
-    path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     frame.write.parquet(path)
     yield spark.read.schema(frame.schema).parquet(path)
     fs, folder, _ = hadoop_fs(spark, path)
