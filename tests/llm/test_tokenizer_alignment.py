@@ -6,20 +6,24 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from threadfold.llm import tokenizer_alignment
 from threadfold.llm.perfect_hash import PerfectHash
-from threadfold.llm.tokenizer_alignment import BYTE_LEVEL, PIECES, Words, align_tokenizers
+from threadfold.llm.tokenizer_alignment import Words, align_tokenizers
 
 PARTS = [" ", "  ", "\n", "\r", "\r\n", "\t", ";", "a", "the", "tokens", "ing", "!", "'s", "1", "é", "　", "\x1c", "中文", "́", "<|endoftext|>", "</s>"]
 
 
 def plain(texts):
     """Per text its groups, and all links as (first token, second token)."""
-    words = Words(os.environ["TOKENIZER_DIR"])
+    folder = os.environ["TOKENIZER_DIR"]
+    words = Words(folder)
+    first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    first.encode_special_tokens = True
     out = []
     for text in texts:
-        a = words.first.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = first.encode(" " + text, add_special_tokens=False).ids if text else []
         b = words.second.encode(text) if text else []
         parts = [[words.bytes_a[i] for i in a], [words.bytes_b[i] for i in b]]
         if any(b"".join(p) != (" " + text).encode() for p in parts) if text else True:

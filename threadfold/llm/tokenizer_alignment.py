@@ -14,10 +14,8 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,76 +26,90 @@ from threadfold.llm.buffers import U64, mix
 from threadfold.llm.components import stored
 from threadfold.llm.mapped import maps, packed, ship
 from threadfold.llm.perfect_hash import PerfectHash
+from threadfold.llm.token_counts import RANKS, encoder
 
-BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+PIECES = "piece_bpe_32k.model"
 WHITE = "\t-\r \x85\xa0  -     　"
 # white space and the word after it; some pieces end in a carriage return, so a word never ends before one
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:\r[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
 ACROSS = re.compile(f"[^{WHITE}▁](?!\r)[{WHITE}▁]")
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 19
+TOGETHER = 1 << 10
 BUCKET_PAIRS = 1 << 14
 SLOTS = 1 << 20
 FAN = 16
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: itself if printable, else the next from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Words(dict):
     """Alignments by word: maps a word to its place in the lists below, or to -1 if a tokenizer alters it."""
 
     def __init__(self, folder: str):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_file(os.path.join(folder, BYTE_LEVEL))
-        self.first.encode_special_tokens = True
+        self.first = encoder(os.path.join(folder, RANKS))
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
-        values = _byte_values()
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(values[c] for c in token) for token, i in vocabulary.items() if all(c in values for c in token)}
+        self.bytes_a = [self.first.decode_single_token_bytes(i) for i in range(self.first.max_token_value + 1)]
         self.bytes_b = []
         for i in range(self.second.get_piece_size()):
             piece = self.second.id_to_piece(i)
             if ACROSS.search(piece):
                 raise ValueError(f"{PIECES} has a piece that reaches beyond a word: {piece!r}")
             self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode())
+        self.lengths = [np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b)]
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.groups: list[str] = []
         self.pairs: list[np.ndarray] = []
-        self.sizes: list[tuple[int, int, int]] = []
-
-    def __missing__(self, word: str) -> int:
-        raw = word.encode()
-        a = self.first.encode(word, add_special_tokens=False).ids
-        b = self.second.encode("x" + word)[1:]  # the letter takes the space that is put in front of a text
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        self[word] = place = len(self.groups) if b"".join(parts_a) == raw == b"".join(parts_b) else -1
-        if place >= 0:
-            ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-            links = [(a[bisect_left(ends_a, e)], b[bisect_left(ends_b, e)]) for e in sorted({*ends_a, *ends_b})]
-            groups, last_a, last_b = [], 0, 0
-            for end in sorted({*ends_a} & {*ends_b}):
-                next_a, next_b = bisect_left(ends_a, end) + 1, bisect_left(ends_b, end) + 1
-                groups.append(",".join(map(str, a[last_a:next_a])) + "|" + ",".join(map(str, b[last_b:next_b])))
-                last_a, last_b = next_a, next_b
-            self.groups.append(";".join(groups))
-            self.pairs.append(np.array([x << 32 | y for x, y in links], U64))
-            self.sizes.append((len(a), len(b), len(groups)))
-        return place
-
-    def places(self, text: str | None) -> np.ndarray:
-        """The alignments that make up a text; none if it is empty or a tokenizer alters it."""
-        found = np.fromiter(map(self.__getitem__, WORD.findall(" " + text)), np.int64) if text else np.zeros(0, np.int64)
-        return found if not len(found) or found.min() >= 0 else found[:0]
+        self.sizes: list[np.ndarray] = []
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words in one go. If a tokenizer alters any, halve the list until those are found."""
+        text = "".join(words)
+        a = self.first.encode_ordinary(text)
+        b = self.second.encode("x" + text)[1:]  # the letter takes the space that is put in front of a text
+        raw = text.encode()
+        if not b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b)):
+            if len(words) == 1:
+                self[words[0]] = -1
+                return
+            for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                self.learn(half)
+            return
+        ids = np.array(a), np.array(b)
+        ends = [np.cumsum(length[i]) for length, i in zip(self.lengths, ids)]
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        common = np.intersect1d(*ends, assume_unique=True)
+        # two tokens overlap in exactly one stretch between neighbouring ends
+        stretches = np.union1d(*ends)
+        link_a, link_b = (i[np.searchsorted(e, stretches)].astype(U64) for i, e in zip(ids, ends))
+        per_word = [np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (*ends, common, stretches)]
+        self.pairs += np.split(link_a << U64(32) | link_b, np.cumsum(per_word[3])[:-1])
+        self.sizes += list(np.column_stack(per_word))
+        # order tokens by group and side, and put after each what separates it from the next
+        group = np.concatenate([np.searchsorted(common, e) for e in ends])
+        side = np.repeat([0, 1], [len(a), len(b)])
+        order = np.argsort(2 * group + side, kind="stable")
+        last = np.append(np.diff(2 * group[order] + side[order]) > 0, True)
+        mark = np.where(last, 1 + side[order] * (1 + np.isin(common, word_ends)[group[order]]), 0)
+        signs = [f"{i}{',|;#'[m]}" for i, m in zip(np.concatenate(ids)[order].tolist(), mark.tolist())]
+        self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += "".join(signs).split("#")[:-1]
+
+    def places(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The alignments that make up each text; none if it is empty or a tokenizer alters it."""
+        found = [WORD.findall(" " + text) if text else [] for text in texts]
+        new = [word for word in set().union(*found) if word not in self]
+        for word in new:
+            if word[-1].isspace():  # the end of a text; it would run into the next word
+                self.learn([word])
+        new = [word for word in new if word not in self]
+        for start in range(0, len(new), TOGETHER):
+            self.learn(new[start : start + TOGETHER])
+        places = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in found]
+        return [p if not len(p) or p.min() >= 0 else p[:0] for p in places]
 
 
 _words = cache(Words)
@@ -118,7 +130,7 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         return pa.record_batch([keys.view(np.int64), slots, counts], ["pair", "slot", "n"])
 
     for texts in batches:
-        found = [words.places(text) for text in texts.column(0).to_pylist()]
+        found = words.places(texts.column(0).to_pylist())
         new = np.bincount(np.concatenate([np.zeros(0, np.int64), *found]), minlength=len(words.groups))
         new[: len(times)] += times
         times = new
@@ -235,14 +247,14 @@ def _aligned(batches: Iterator[pa.RecordBatch], folder: str, counts: PairCounts)
     words.forget()
     table = np.zeros((0, len(COUNTS)), np.int64)
     for batch in batches:
-        found = [words.places(text) for text in batch.column(1).to_pylist()]
+        found = words.places(batch.column(1).to_pylist())
         new = words.pairs[len(table) :]
         if new:
             number, best = counts.look_up(np.concatenate(new))
             lengths = np.array([len(p) for p in new])
             starts = np.cumsum(lengths) - lengths
             sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (best, number)]
-            table = np.concatenate((table, np.column_stack((np.array(words.sizes[len(table) :]), lengths, *sums))))
+            table = np.concatenate((table, np.column_stack((np.array(words.sizes[len(table) :]), *sums))))
         rows = np.array([table[places].sum(axis=0) for places in found]).reshape(-1, len(COUNTS))
         groups = [";".join(map(words.groups.__getitem__, places.tolist())) for places in found]
         columns = [batch.column(0), *[pa.array(c) for c in rows.T], pa.array(groups, pa.large_string()).cast(pa.string())]
