@@ -59,6 +59,10 @@ def count_words(docs: DataFrame, text_col: str = "text", min_chars: int = 7, min
     return totals.where(F.col("n") >= min_count)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 class Direction:
     """Suffix ranks of delimited words read in one direction.
 
@@ -68,12 +72,15 @@ class Direction:
     is the word's place.
     """
 
-    def __init__(self, words: list[np.ndarray], symbols: int):
-        text = np.concatenate([part for word in words for part in ([0], word)] + [[0]]).astype(np.int64)
+    def __init__(self, text: np.ndarray, symbols: int):
         order = suffix_order(text)
         before = text[order - 1]
         self.size, self.symbols = len(text), symbols
-        self.sorted = np.sort(before * self.size + np.arange(self.size))
+        self.before = before
+        places = np.argsort(before, kind="stable")
+        self.sorted = before[places] * self.size + places
+        self.step = np.empty_like(places)  # the rank that a suffix gets with the symbol in front of it
+        self.step[places] = np.arange(self.size)
         self.levels = []
         for bit in range(max(1, symbols - 1).bit_length() - 1, -1, -1):
             ones = before >> bit & 1
@@ -83,7 +90,16 @@ class Direction:
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranges of ``symbol`` followed by the patterns of these ranges."""
-        return tuple(np.searchsorted(self.sorted, symbol * self.size + at) for at in (low, high))
+        start, end = np.zeros_like(low), np.zeros_like(low)
+        one = high - low == 1
+        fits = np.flatnonzero(one)
+        fits = fits[self.before[low[fits]] == symbol[fits]]
+        start[fits] = self.step[low[fits]]
+        end[fits] = start[fits] + 1
+        more = np.flatnonzero(~one)
+        for out, at in ((start, low), (end, high)):
+            out[more] = np.searchsorted(self.sorted, symbol[more] * self.size + at[more])
+        return start, end
 
     def smaller(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """How many patterns of each range have a smaller symbol in front."""
@@ -99,20 +115,18 @@ class TwoWayIndex:
     """Finds the words of a sorted vocabulary that are one error away from others."""
 
     def __init__(self, words: list[str]):
-        self.alphabet = np.unique(np.array(list("".join(words)), dtype="U1"))
+        self.alphabet = np.unique(_code_points("".join(words)))
         self.symbols = len(self.alphabet) + 1
-        codes = [self.encode(word) for word in words]
-        backwards = sorted(range(len(words)), key=lambda k: words[k][::-1])
-        self.forth = Direction(codes, self.symbols)
-        self.back = Direction([codes[k][::-1] for k in backwards], self.symbols)
-        self.backwards = np.array(backwards)
-
-    def encode(self, word: str) -> np.ndarray:
-        """Symbol numbers; one past the alphabet for characters that the vocabulary lacks."""
-        letters = np.array(list(word), dtype="U1")
+        readings = [word[::-1] for word in words]
+        self.forth = Direction(self.encode(_code_points("\0".join(["", *words, ""]))), self.symbols)
+        self.back = Direction(self.encode(_code_points("\0".join(["", *sorted(readings), ""]))), self.symbols)
+        self.backwards = np.array(sorted(range(len(words)), key=readings.__getitem__))
+
+    def encode(self, letters: np.ndarray) -> np.ndarray:
+        """Symbol numbers of code points; one past the alphabet for those that the vocabulary lacks, 0 for 0."""
         at = np.searchsorted(self.alphabet, letters)
         known = self.alphabet[np.minimum(at, len(self.alphabet) - 1)] == letters
-        return np.where(known, at + 1, self.symbols)
+        return np.where(letters == 0, 0, np.where(known, at + 1, self.symbols))
 
     def near(self, words: list[str], first_half: bool) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (place in ``words``, place in the vocabulary) of words that agree in one half and differ by one error.
@@ -142,9 +156,9 @@ class TwoWayIndex:
 
     def _table(self, halves: list[str]) -> np.ndarray:
         """Symbols of each half, then a delimiter, then -1."""
-        table = np.full((len(halves), max(map(len, halves)) + 1), -1)
-        for row, half in zip(table, halves):
-            row[: len(half)], row[len(half)] = self.encode(half), 0
+        width = max(map(len, halves)) + 2
+        table = self.encode(np.array(halves, f"U{width}").view(np.uint32).reshape(-1, width))
+        table[np.arange(width) > np.array([len(half) for half in halves])[:, None]] = -1
         return table
 
     def _grow(self, way: Direction, free: np.ndarray, at, low, high, first_half: bool):
@@ -159,12 +173,21 @@ class TwoWayIndex:
             # one left out: go on with the symbol after it
             after = free[at[letter], place[letter] + 1]
             next_.append((at[letter], place[letter] + 2, low[letter], high[letter], np.ones(len(letter), bool), after))
-            # one added or replaced: any symbol that stands there in the vocabulary
-            row, new = np.divmod(np.arange(len(clean) * (self.symbols - 1)), self.symbols - 1)
-            row, new = clean[row], new + 1
+            # one added or replaced: any symbol, for short ranges only those that stand there, one word at a time
+            wide = high[clean] - low[clean] >= self.symbols
+            row, new = np.divmod(np.arange(wide.sum() * (self.symbols - 1)), self.symbols - 1)
+            row, new = clean[wide][row], new + 1
+            spans = [(row, new, low[row], high[row])]
+            narrow = clean[~wide]
+            counts = high[narrow] - low[narrow]
+            row = np.repeat(narrow, counts)
+            one = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            letters = way.before[one] > 0
+            spans.append((row[letters], way.before[one[letters]], one[letters], one[letters] + 1))
+            row, new, start, end = (np.concatenate(x) for x in zip(*spans))
             replaced = (symbol[row] > 0) & (symbol[row] != new)
-            for step, rows, put in ((0, row, new), (1, row[replaced], new[replaced])):
-                next_.append((at[rows], place[rows] + step, low[rows], high[rows], np.ones(len(rows), bool), put))
+            for step, rows in ((0, slice(None)), (1, replaced)):
+                next_.append((at[row[rows]], place[row[rows]] + step, start[rows], end[rows], np.ones(len(row[rows]), bool), new[rows]))
             at, place, low, high, wrong, symbol = (np.concatenate(x) for x in zip(*next_))
             known = symbol < self.symbols
             at, place, low, high, wrong, symbol = (x[known] for x in (at, place, low, high, wrong, symbol))

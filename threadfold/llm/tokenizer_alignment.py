@@ -34,6 +34,7 @@ WHITE = "\t-\r \x85\xa0  -     　"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:\r[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
 ACROSS = re.compile(f"[^{WHITE}▁](?!\r)[{WHITE}▁]")
 HELD_WORDS = 1 << 19
+ROWS_AT_ONCE = 64
 TOGETHER = 1 << 10
 BUCKET_PAIRS = 1 << 14
 SLOTS = 1 << 20
@@ -42,7 +43,11 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 class Words(dict):
-    """Alignments by word: maps a word to its place in the lists below, or to -1 if a tokenizer alters it."""
+    """Alignments by word: maps a word to its place in the lists below, or to -1 if a tokenizer alters it.
+
+    ``pairs`` and ``sizes`` come in blocks of words that were learned together.
+    ``groups`` are only written if asked for.
+    """
 
     def __init__(self, folder: str):
         import sentencepiece
@@ -59,8 +64,10 @@ class Words(dict):
         self.lengths = [np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b)]
         self.forget()
 
-    def forget(self) -> None:
+    def forget(self, write_groups: bool = True) -> None:
         self.clear()
+        self.write_groups = write_groups
+        self.known = 0
         self.groups: list[str] = []
         self.pairs: list[np.ndarray] = []
         self.sizes: list[np.ndarray] = []
@@ -86,26 +93,29 @@ class Words(dict):
         stretches = np.union1d(*ends)
         link_a, link_b = (i[np.searchsorted(e, stretches)].astype(U64) for i, e in zip(ids, ends))
         per_word = [np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (*ends, common, stretches)]
-        self.pairs += np.split(link_a << U64(32) | link_b, np.cumsum(per_word[3])[:-1])
-        self.sizes += list(np.column_stack(per_word))
+        self.pairs.append(link_a << U64(32) | link_b)
+        self.sizes.append(np.column_stack(per_word))
+        self.update(zip(words, range(self.known, self.known + len(words))))
+        self.known += len(words)
+        if not self.write_groups:
+            return
         # order tokens by group and side, and put after each what separates it from the next
         group = np.concatenate([np.searchsorted(common, e) for e in ends])
         side = np.repeat([0, 1], [len(a), len(b)])
         order = np.argsort(2 * group + side, kind="stable")
         last = np.append(np.diff(2 * group[order] + side[order]) > 0, True)
         mark = np.where(last, 1 + side[order] * (1 + np.isin(common, word_ends)[group[order]]), 0)
-        signs = [f"{i}{',|;#'[m]}" for i, m in zip(np.concatenate(ids)[order].tolist(), mark.tolist())]
-        self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
-        self.groups += "".join(signs).split("#")[:-1]
+        mark = np.frombuffer(b",|;#", np.uint8)[mark]
+        signs = [x for pair in zip(np.concatenate(ids)[order].tolist(), mark.tolist()) for x in pair]
+        self.groups += ("%d%c" * len(order) % tuple(signs)).split("#")[:-1]
 
     def places(self, texts: list[str | None]) -> list[np.ndarray]:
         """The alignments that make up each text; none if it is empty or a tokenizer alters it."""
         found = [WORD.findall(" " + text) if text else [] for text in texts]
-        new = [word for word in set().union(*found) if word not in self]
-        for word in new:
-            if word[-1].isspace():  # the end of a text; it would run into the next word
-                self.learn([word])
-        new = [word for word in new if word not in self]
+        for words in found:
+            if words and words[-1][-1].isspace() and words[-1] not in self:  # would run into the next word
+                self.learn(words[-1:])
+        new = list(set().union(*found).difference(self))
         for start in range(0, len(new), TOGETHER):
             self.learn(new[start : start + TOGETHER])
         places = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in found]
@@ -115,28 +125,34 @@ class Words(dict):
 _words = cache(Words)
 
 
+def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few texts, so that only their words are held as objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _pair_counts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """How often each pair is linked in the texts of a task."""
     words = _words(folder)
-    words.forget()
+    words.forget(write_groups=False)
     times = np.zeros(0, np.int64)
 
     def batch() -> pa.RecordBatch:
-        seen = np.flatnonzero(times)
-        parts = [words.pairs[w] for w in seen.tolist()]
-        keys, where = np.unique(np.concatenate([np.zeros(0, U64), *parts]), return_inverse=True)
-        counts = np.bincount(where, np.repeat(times[seen], [len(p) for p in parts]), len(keys)).astype(np.int64)
+        keys, where = np.unique(np.concatenate([np.zeros(0, U64), *words.pairs]), return_inverse=True)
+        links = np.concatenate([np.zeros((0, 4), np.int64), *words.sizes])[:, 3]
+        counts = np.bincount(where, np.repeat(times, links), len(keys)).astype(np.int64)
+        keys, counts = keys[counts > 0], counts[counts > 0]
         slots = (mix(keys) % U64(SLOTS)).astype(np.int64)
         return pa.record_batch([keys.view(np.int64), slots, counts], ["pair", "slot", "n"])
 
-    for texts in batches:
+    for texts in few(batches):
         found = words.places(texts.column(0).to_pylist())
-        new = np.bincount(np.concatenate([np.zeros(0, np.int64), *found]), minlength=len(words.groups))
-        new[: len(times)] += times
-        times = new
+        times = np.concatenate((times, np.zeros(words.known - len(times), np.int64)))
+        np.add.at(times, np.concatenate([np.zeros(0, np.int64), *found]), 1)
         if len(words) > HELD_WORDS:
             yield batch()
-            words.forget()
+            words.forget(write_groups=False)
             times = times[:0]
     yield batch()
 
@@ -246,15 +262,18 @@ def _aligned(batches: Iterator[pa.RecordBatch], folder: str, counts: PairCounts)
     words = _words(folder)
     words.forget()
     table = np.zeros((0, len(COUNTS)), np.int64)
-    for batch in batches:
+    for batch in few(batches):
         found = words.places(batch.column(1).to_pylist())
-        new = words.pairs[len(table) :]
-        if new:
-            number, best = counts.look_up(np.concatenate(new))
-            lengths = np.array([len(p) for p in new])
-            starts = np.cumsum(lengths) - lengths
+        if words.pairs:
+            number, best = counts.look_up(np.concatenate(words.pairs))
+            sizes = np.concatenate(words.sizes)
+            starts = np.cumsum(sizes[:, 3]) - sizes[:, 3]
             sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (best, number)]
-            table = np.concatenate((table, np.column_stack((np.array(words.sizes[len(table) :]), *sums))))
+            rows = np.column_stack((sizes, *sums))
+            if words.known > len(table):
+                table = np.concatenate((table[: words.known - len(rows)], rows, np.zeros((words.known, len(COUNTS)), np.int64)))
+            table[words.known - len(rows) : words.known] = rows
+            words.pairs, words.sizes = [], []
         rows = np.array([table[places].sum(axis=0) for places in found]).reshape(-1, len(COUNTS))
         groups = [";".join(map(words.groups.__getitem__, places.tolist())) for places in found]
         columns = [batch.column(0), *[pa.array(c) for c in rows.T], pa.array(groups, pa.large_string()).cast(pa.string())]

@@ -25,8 +25,8 @@ ADDRESS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(list(batches))
-    if len(rows):
+    if held := list(batches):
+        rows = pa.Table.from_batches(held)
         texts = pc.cast(rows["text"], pa.large_string()).combine_chunks()
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
