@@ -20,6 +20,7 @@ FORUM_AND_BATCHES = (
     "question_drafts",
     "like_batch",
     "follow_batch",
+    "held_likes",
 )
 
 

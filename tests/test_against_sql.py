@@ -16,6 +16,7 @@ from threadfold.operators import (
     lookups,
     metrics,
     rankings,
+    related,
     relations,
     reply_graph,
     similar_titles,
@@ -76,6 +77,8 @@ CASES = [
     (jobs.change_receipts, changes.RECEIPTS_SQL, False),
     (jobs.new_reply_digest, digests.NEW_REPLY_DIGEST_SQL, False),
     (jobs.existing_questions_for_drafts, similar_titles.SIMILAR_QUESTIONS_SQL, False),
+    (jobs.related_questions_by_followers, related.RELATED_QUESTIONS_SQL, False),
+    (jobs.find_like_rings, related.LIKE_RINGS_SQL, False),
     (writes.clean_forum, validity.LEFT_OUT_SQL, False),
 ]
 

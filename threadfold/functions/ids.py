@@ -96,6 +96,26 @@ def assign_dense_ids(df: DataFrame, order, offset: int, id_col: str = "id") -> D
     )
 
 
+def running_total(df: DataFrame, order: list, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over each row and all rows before it in ``order``.
+
+    ``order`` must be unique per row. Rows are dealt into ranges of the order,
+    each summed by a task of its own; only one sum per range meets in one place.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        dealt.withColumn(total, F.sum(value).over(so_far))
+        .join(F.broadcast(starts), "_part")
+        .withColumn(total, F.col(total) + F.col("_start"))
+        .drop("_part", "_start")
+    )
+
+
 def rank_within(df: DataFrame, group: str, order: list, rank_col: str = "rank") -> DataFrame:
     """Add the 1-based position of each row inside its ``group`` under ``order``.
 

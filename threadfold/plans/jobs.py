@@ -20,7 +20,9 @@ from threadfold.operators import (
     lookups,
     metrics,
     rankings,
+    reading_order,
     recommend,
+    related,
     relations,
     reply_graph,
     similar_titles,
@@ -346,3 +348,22 @@ def change_receipts(spark: SparkSession, root: str) -> DataFrame:
 def new_reply_digest(spark: SparkSession, root: str) -> DataFrame:
     """Per follower and followed question, how many new replies others sent."""
     return digests.new_reply_digest(load_forum(spark, root), read_table(spark, root, "reply_changes"))
+
+
+# ---- groups and discussions ----------------------------------------------------
+
+
+def related_questions_by_followers(spark: SparkSession, root: str) -> DataFrame:
+    """For each question, the five others that share the most followers."""
+    return related.related_questions(load_forum(spark, root))
+
+
+def publish_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Every discussion in reading order, replies indented under what they answer."""
+    return reading_order.reading_order(load_forum(spark, root))
+
+
+def find_like_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that like nearly the same questions, held likes included."""
+    likes = read_table(spark, root, "question_likes").unionByName(read_table(spark, root, "held_likes"))
+    return related.like_rings(likes)

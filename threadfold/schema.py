@@ -48,6 +48,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "question_drafts": QUESTION_DRAFTS,
     "like_batch": LIKE_BATCH,
     "follow_batch": FOLLOW_BATCH,
+    "held_likes": QUESTION_LIKES,
 }
 
 # Columns declared NOT NULL, per table, in schema order.
