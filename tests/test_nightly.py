@@ -9,7 +9,7 @@ from tests.small_forum import small_forum
 from threadfold import schema as S
 from threadfold.operators import changes
 from threadfold.plans import nightly
-from threadfold.sources.tables import read_published, read_table
+from threadfold.sources.tables import read_table
 
 TABLE_SQL = {
     "users": changes.SAVE_USERS_SQL,
@@ -32,7 +32,7 @@ def test_nightly_snapshot_matches_batch_results(spark, testdata, export):
         published = read_table(spark, folder, name)
         n = assert_same(published, root, sql)
         assert n == next(r.num_rows for r in summary if r.table_name == name)
-    held = read_published(spark, folder, "held_drafts").count()
+    held = spark.read.parquet(f"{folder}/held_drafts.parquet").count()
     questions = read_table(spark, folder, "questions")
     if held:
         assert_same(questions, root, changes.SAVE_QUESTIONS_SQL)
@@ -41,23 +41,6 @@ def test_nightly_snapshot_matches_batch_results(spark, testdata, export):
     assert {r.snapshot for r in again} == {folder}
 
 
-def test_compaction_folds_parts_and_changes(spark, testdata):
-    from collections import Counter
-
-    from threadfold.plans import maintenance
-    from threadfold.sources.tables import change_folders, table_folders
-
-    root = testdata / "odd"
-    folder = nightly.apply_change_batches(spark, str(root)).first().snapshot
-    compacted = maintenance.compact_forum(spark, folder)
-    for name in S.FORUM_TABLES:
-        assert table_folders(spark, compacted.path, name) == [f"{compacted.path}/{name}.parquet"]
-        assert change_folders(spark, compacted.path, name) == []
-        before = Counter(map(tuple, read_table(spark, folder, name).collect()))
-        after = Counter(map(tuple, read_table(spark, compacted.path, name).collect()))
-        assert before == after
-
-
 def test_batches_that_break_constraints_can_be_refused(spark, scratch_dir):
     forum = small_forum(spark)
     for name in S.FORUM_TABLES:

@@ -10,11 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import assert_same
-from threadfold import schema as S
 from threadfold.operators import changes
 from threadfold.plans import streams
 from threadfold.sources.tables import read_table
-from threadfold.streaming import links, users
+from threadfold.streaming import links
 
 CASES = [
     (streams.streaming_like_counts, links.STREAMING_LIKE_COUNTS_SQL, False),
@@ -33,178 +32,70 @@ def test_stream_job_matches_sql(spark, testdata, export, job, sql, ordered):
     assert_same(job(spark, str(root)), root, sql, ordered=ordered)
 
 
-_TEXT = {"fname", "lname"}
-
-
-def _land(
-    rows: list[tuple], names: list[str], parts: int, folder: Path, which=None, prefix="batch"
-) -> None:
-    """Write the rows as ``parts`` Parquet files (or only the chosen ones) into a landing folder."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for k in range(parts) if which is None else which:
-        chunk = rows[k::parts]
-        columns = {
-            n: pa.array([r[i] for r in chunk], pa.string() if n in _TEXT else pa.int64())
-            for i, n in enumerate(names)
-        }
-        pq.write_table(pa.table(columns), folder / f"{prefix}-{k:03d}.parquet")
-
-
-def _like_batch(spark, testdata):
-    root = str(testdata / "odd")
-    return root, [tuple(r) for r in read_table(spark, root, "like_batch").collect()]
-
-
-def test_counts_survive_a_restart_between_batches(spark, testdata, scratch_dir):
-    root, batch = _like_batch(spark, testdata)
-    landing = Path(scratch_dir) / "landing"
-    _land(batch, ["user_id", "question_id"], 3, landing, which=[0, 1])
-    stored = read_table(spark, root, "question_likes")
-    questions = read_table(spark, root, "questions")
-    location = str(Path(scratch_dir) / "progress")
-    links.stream_counts(spark, stored, questions, str(landing), location, "num_likes", 1).collect()
-    _land(batch, ["user_id", "question_id"], 3, landing, which=[2])
-    got = {
-        r.question_id: r.num_likes
-        for r in links.stream_counts(
-            spark, stored, questions, str(landing), location, "num_likes", 1
-        ).collect()
-    }
-    ids = {r.id for r in questions.collect() if r.id is not None}
-    want = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
-    assert got == {q: want.get(q, 0) for q in ids}
-
-
-def test_top_ten_is_kept_across_batches(spark, testdata, scratch_dir):
-    root, batch = _like_batch(spark, testdata)
-    landing = Path(scratch_dir) / "landing"
-    _land(batch, ["user_id", "question_id"], 4, landing)
-    stored = read_table(spark, root, "question_likes")
-    questions = read_table(spark, root, "questions")
-    location = str(Path(scratch_dir) / "progress")
-    got = [
-        (r.id, r.num_likes)
-        for r in links.stream_top(spark, stored, questions, str(landing), location, 10, 1).collect()
-    ]
-    ids = {r.id for r in questions.collect() if r.id is not None}
-    counts = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-    assert got == want
-
-
-def test_user_changes_apply_in_seq_order_whatever_the_arrival(spark, testdata, scratch_dir):
-    root = str(testdata / "odd")
-    change_rows = [tuple(r) for r in read_table(spark, root, "user_changes").collect()]
-    # deliver the latest changes first and repeat a few rows in a later file
-    arrival = sorted(change_rows, key=lambda r: -r[0]) + change_rows[:5]
-    landing = Path(scratch_dir) / "landing"
-    _land(arrival, ["seq", "id", "fname", "lname"], 3, landing)
-    stored = read_table(spark, root, "users")
-    location = str(Path(scratch_dir) / "progress")
-    got = users.stream_save_users(spark, stored, str(landing), location, 1).collect()
-    again = users.stream_save_users(spark, stored, str(landing), location, 1).collect()
-    assert sorted(got, key=repr) == sorted(again, key=repr)
-
-    batch = read_table(spark, root, "user_changes")
-    expected_updates = changes.update_by_id(stored, batch, "users").collect()
-    stored_max = max(r.id for r in stored.collect())
-    kept = [r for r in got if r.id <= stored_max]
-    assert Counter(map(tuple, kept)) == Counter(map(tuple, expected_updates))
-    inserted = [r for r in got if r.id > stored_max]
-    want_inserts = Counter((r[2], r[3]) for r in {r for r in change_rows if r[1] is None})
-    assert Counter((r.fname, r.lname) for r in inserted) == want_inserts
-    assert len({r.id for r in inserted}) == len(inserted)
-    assert len(got) == stored.count() + sum(want_inserts.values())
-    assert S.columns("users") == list(got[0].asDict())
-
-
-def test_compacted_logs_give_the_same_results(spark, testdata, scratch_dir, monkeypatch):
-    from threadfold.streaming import landing as landing_module
-
-    monkeypatch.setattr(landing_module, "COMPACT_EVERY", 2)
-    root, batch = _like_batch(spark, testdata)
-    landing = Path(scratch_dir) / "landing"
-    _land(batch, ["user_id", "question_id"], 5, landing, which=[0, 1, 2])
-    stored = read_table(spark, root, "question_likes")
-    questions = read_table(spark, root, "questions")
-    counts_at = str(Path(scratch_dir) / "counts")
-    top_at = str(Path(scratch_dir) / "top")
-    links.stream_counts(spark, stored, questions, str(landing), counts_at, "num_likes", 1).collect()
-    _land(batch, ["user_id", "question_id"], 5, landing, which=[3, 4])
-    got = {
-        r.question_id: r.num_likes
-        for r in links.stream_counts(
-            spark, stored, questions, str(landing), counts_at, "num_likes", 1
-        ).collect()
-    }
-    assert (Path(counts_at) / "deltas" / "_compacted").is_dir()
-    ids = {r.id for r in questions.collect() if r.id is not None}
-    want = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
-    assert got == {q: want.get(q, 0) for q in ids}
-    top = [
-        (r.id, r.num_likes)
-        for r in links.stream_top(spark, stored, questions, str(landing), top_at, 10, 1).collect()
-    ]
-    assert top == sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-
-
-def test_compacted_user_changes(spark, testdata, scratch_dir, monkeypatch):
-    from threadfold.streaming import landing as landing_module
-
-    monkeypatch.setattr(landing_module, "COMPACT_EVERY", 2)
-    root = str(testdata / "odd")
-    change_rows = [tuple(r) for r in read_table(spark, root, "user_changes").collect()]
-    arrival = sorted(change_rows, key=lambda r: -r[0]) + change_rows[:5]
-    landing = Path(scratch_dir) / "landing"
-    _land(arrival, ["seq", "id", "fname", "lname"], 5, landing)
-    stored = read_table(spark, root, "users")
-    got = users.stream_save_users(spark, stored, str(landing), str(Path(scratch_dir) / "p"), 1)
-    got = got.collect()
-    expected = changes.update_by_id(stored, read_table(spark, root, "user_changes"), "users")
-    stored_max = max(r.id for r in stored.collect())
-    assert Counter(tuple(r) for r in got if r.id <= stored_max) == Counter(map(tuple, expected.collect()))
-    inserted = [r for r in got if r.id > stored_max]
-    assert len(inserted) == len({r[0] for r in change_rows if r[1] is None})
-    assert len({r.id for r in inserted}) == len(inserted)
-
-
-def test_top_ten_survives_a_restart(spark, testdata, scratch_dir):
-    root, batch = _like_batch(spark, testdata)
-    landing = Path(scratch_dir) / "landing"
-    _land(batch, ["user_id", "question_id"], 4, landing, which=[0, 1])
-    stored = read_table(spark, root, "question_likes")
-    questions = read_table(spark, root, "questions")
-    location = str(Path(scratch_dir) / "progress")
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    links.stream_top(spark, stored, questions, str(landing), location, 10, 1).collect()
-    assert spark.conf.get(provider, None) == before
-    _land(batch, ["user_id", "question_id"], 4, landing, which=[2, 3])
-    got = [
-        (r.id, r.num_likes)
-        for r in links.stream_top(spark, stored, questions, str(landing), location, 10, 1).collect()
-    ]
-    ids = {r.id for r in questions.collect() if r.id is not None}
-    counts = Counter(q for _, q in [tuple(r) for r in stored.collect()] + batch if q in ids)
-    assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-
-
-def test_user_changes_repeated_after_a_restart_apply_once(spark, testdata, scratch_dir):
-    root = str(testdata / "odd")
-    change_rows = [tuple(r) for r in read_table(spark, root, "user_changes").collect()]
-    landing = Path(scratch_dir) / "landing"
-    names = ["seq", "id", "fname", "lname"]
-    _land(change_rows, names, 2, landing, which=[0])
-    stored = read_table(spark, root, "users")
-    location = str(Path(scratch_dir) / "p")
-    users.stream_save_users(spark, stored, str(landing), location, 1).collect()
-    # the second delivery repeats every change, then adds the rest
-    _land(change_rows + change_rows, names, 2, landing, which=[0, 1], prefix="again")
-    _land(change_rows, names, 2, landing, which=[1])
-    got = users.stream_save_users(spark, stored, str(landing), location, 1).collect()
-    stored_max = max(r.id for r in stored.collect())
-    inserted = [r for r in got if r.id > stored_max]
-    assert len(inserted) == len({r[0] for r in change_rows if r[1] is None})
-    assert sorted(r.id for r in inserted) == list(range(stored_max + 1, stored_max + 1 + len(inserted)))
-    expected = changes.update_by_id(stored, read_table(spark, root, "user_changes"), "users")
-    assert Counter(tuple(r) for r in got if r.id <= stored_max) == Counter(map(tuple, expected.collect()))
+def _forum_folder(testdata, folder: Path) -> Path:
+    """The tables that streams read, each as a folder that more files can be added to."""
+    for name in ("users", "questions", "question_likes", "question_follows", "user_changes", "like_batch", "follow_batch"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(pq.read_table(testdata / "odd" / f"{name}.parquet"), folder / f"{name}.parquet" / "first.parquet")
+    return folder
+
+
+def _add(folder: Path, table: str, rows: list[dict]) -> None:
+    old = pq.read_schema(folder / f"{table}.parquet" / "first.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, old), folder / f"{table}.parquet" / f"more-{len(rows)}.parquet")
+
+
+def _rows(spark, root: Path, table: str) -> list[tuple]:
+    return [tuple(r) for r in read_table(spark, str(root), table).collect()]
+
+
+@pytest.mark.parametrize("job", [streams.streaming_like_counts, streams.streaming_most_liked, streams.streaming_append_likes])
+def test_likes_follow_the_stream_and_the_stored_tables(spark, testdata, scratch_dir, job):
+    root = _forum_folder(testdata, Path(scratch_dir) / "forum")
+    job(spark, str(root)).collect()
+    # made up for the test: a new stored question and likes of it, then more streamed ones
+    _add(root, "questions", [{"id": 10**9, "title": "t", "body": "b", "author_id": 1}])
+    _add(root, "question_likes", [{"user_id": u, "question_id": 10**9} for u in range(2000)])
+    _add(root, "like_batch", [{"user_id": u, "question_id": q} for u in range(3) for q in (10**9, 17)])
+    got = job(spark, str(root)).collect()
+    likes = _rows(spark, root, "question_likes") + _rows(spark, root, "like_batch")
+    counts = Counter(question for _, question in likes)
+    ids = {row[0] for row in _rows(spark, root, "questions")}
+    if job is streams.streaming_append_likes:
+        assert Counter(map(tuple, got)) == Counter(likes)
+    elif job is streams.streaming_like_counts:
+        assert {r.question_id: r.num_likes for r in got} == {q: counts[q] for q in ids}
+    else:
+        best = sorted((q for q in ids if counts[q]), key=lambda q: (-counts[q], q))[:10]
+        assert [(r.id, r.num_likes) for r in got] == [(q, counts[q]) for q in best] and 10**9 in best
+
+
+def test_streamed_users_never_share_an_id_with_stored_ones(spark, testdata, scratch_dir):
+    root = _forum_folder(testdata, Path(scratch_dir) / "forum")
+    first = streams.streaming_save_users(spark, str(root))
+    last = max(row[0] for row in _rows(spark, root, "users"))
+    assert first.where(f"id > {last}").count()
+    # made up for the test: stored users with the ids given out before, a late change and a repeated delivery
+    _add(root, "users", [{"id": last + k, "fname": "Stored", "lname": "Later"} for k in (1, 2)])
+    known = _rows(spark, root, "user_changes")
+    old = next(row for row in known if row[1] is not None and row[1] <= last)
+    late = [{"seq": -1, "id": old[1], "fname": "Too", "lname": "Late"}, {"seq": 10**12, "id": None, "fname": "New", "lname": None}]
+    _add(root, "user_changes", late + [dict(zip(("seq", "id", "fname", "lname"), known[0]))])
+    got = streams.streaming_save_users(spark, str(root))
+    users, arrived = read_table(spark, str(root), "users"), read_table(spark, str(root), "user_changes")
+    want = changes.save_batch(users, arrived, "users")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    new = [r.id for r in got.where(f"id > {last + 2}").collect()]
+    assert len(new) == len(set(new)) == arrived.where("id IS NULL").dropDuplicates(["seq"]).count()
+
+
+def test_counts_survive_many_small_batches(spark, testdata, scratch_dir):
+    root = _forum_folder(testdata, Path(scratch_dir) / "forum")
+    for k in range(1, 4):
+        _add(root, "like_batch", [{"user_id": 1, "question_id": 17}] * k)
+    tables = read_table(spark, str(root), "question_likes"), read_table(spark, str(root), "questions")
+    got = links.stream_counts(spark, *tables, str(root / "like_batch.parquet"), f"{scratch_dir}/progress", "n", 1)
+    likes = _rows(spark, root, "question_likes") + _rows(spark, root, "like_batch")
+    assert got.where("question_id = 17").first().n == sum(question == 17 for _, question in likes)
+    published = list((Path(scratch_dir) / "progress" / "totals").iterdir())
+    assert len(published) == 4

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import duckdb
 import pytest
 
 from tests.oracle import assert_same
@@ -9,9 +12,7 @@ from tests.small_forum import small_forum
 from threadfold.functions.ids import assign_dense_ids
 from threadfold.operators import changes
 from threadfold.plans import writes
-from threadfold.sources.files import write_lines
 from threadfold.sources.snapshots import committed_attempt
-from threadfold.sources.tables import read_table
 
 CASES = [
     (writes.append_likes, changes.APPEND_LIKES_SQL),
@@ -104,74 +105,11 @@ def test_unresolved_drafts_write_nothing(spark, testdata):
         assert committed_attempt(spark, location) is None
 
 
-def test_append_writes_only_the_batch_and_chains(spark, testdata, scratch_dir):
-    from threadfold.sources.snapshots import appended_to, publish
-    from threadfold.sources.tables import read_table, table_folders
-
-    root = str(testdata / "odd")
-    stored = read_table(spark, root, "question_likes")
-    batch = read_table(spark, root, "like_batch")
-    result = writes.append_likes(spark, root)
-    files = result.inputFiles()
-    # the stored export file is read in place, not copied into the snapshot
-    assert any(f.endswith("odd/question_likes.parquet") for f in files)
-    snapshot = next(f for f in files if "/attempt-" in f).split("/question_likes.parquet")[0]
-    own = spark.read.parquet(snapshot + "/question_likes.parquet")
-    assert own.count() == batch.count()
-    assert result.count() == stored.count() + batch.count()
-
-    more = spark.createDataFrame([(1, 2), (1, 2)], "user_id bigint, question_id bigint")
-    second = publish(
-        spark,
-        scratch_dir + "/second",
-        {"question_likes": appended_to(spark, snapshot, "question_likes", more)},
-    )
-    chained = read_table(spark, second.path, "question_likes")
-    assert chained.count() == stored.count() + batch.count() + 2
-    assert len(table_folders(spark, second.path, "question_likes")) == 3
-
-
-def test_saves_are_merged_on_read_and_chain(spark, testdata, scratch_dir):
-    from threadfold.sources.snapshots import merged_onto, publish
-    from threadfold.sources.tables import change_folders, read_table
-
-    root = str(testdata / "odd")
-    stored = read_table(spark, root, "users")
-    batch = read_table(spark, root, "user_changes")
-    first = writes.save_users(spark, root)
-    snapshot = next(f for f in first.inputFiles() if "/attempt-" in f).split("/users.parquet")[0]
-    inserts = batch.where("id IS NULL").dropDuplicates(["seq"]).count()
-    assert spark.read.parquet(snapshot + "/users.parquet").count() == inserts
-    assert first.count() == stored.count() + inserts
-
-    after_first = read_table(spark, snapshot, "users")
-    newest = after_first.agg({"id": "max"}).first()[0]
-    oldest = stored.agg({"id": "min"}).first()[0]
-    # made-up follow-up changes: one for a stored user, one for a user the first batch added
-    second_batch = spark.createDataFrame(
-        [(10**15, oldest, "Zed", "Zed"), (10**15 + 1, newest, "New", "Name")],
-        "seq bigint, id bigint, fname string, lname string",
-    )
-    latest = changes.stored_changes(after_first, second_batch, "users")
-    empty = after_first.limit(0)
-    second = publish(
-        spark,
-        scratch_dir + "/second",
-        {"users": merged_onto(spark, snapshot, "users", empty, latest)},
-    )
-    got = sorted(map(tuple, read_table(spark, second.path, "users").collect()), key=repr)
-    want = changes.update_by_id(after_first, second_batch, "users").collect()
-    assert got == sorted(map(tuple, want), key=repr)
-    assert len(change_folders(spark, second.path, "users")) == 2
-
-
-def test_a_later_batch_wins_whatever_its_seq(spark, scratch_dir):
-    users = [(7, "First", "Name")]
-    spark.createDataFrame(users, "id bigint, fname string, lname string").write.parquet(f"{scratch_dir}/users.parquet")
-    folders = []
-    for k, (seq, name) in enumerate([(100, "Second"), (1, "Third")]):
-        folders.append(f"{scratch_dir}/batch{k}")
-        row = [(seq, 7, name, "Name")]
-        spark.createDataFrame(row, "seq bigint, id bigint, fname string, lname string").write.parquet(folders[-1])
-    write_lines(spark, f"{scratch_dir}/users.parquet.updates", folders)
-    assert [tuple(r) for r in read_table(spark, scratch_dir, "users").collect()] == [(7, "Third", "Name")]
+@pytest.mark.parametrize("job,table", [(writes.append_likes, "question_likes"), (writes.save_users, "users")])
+def test_published_tables_are_complete_plain_parquet(spark, testdata, job, table):
+    result = job(spark, str(testdata / "odd"))
+    folder = {f.rsplit("/", 1)[0] for f in result.inputFiles()}
+    assert len(folder) == 1 and (path := folder.pop()).endswith(f"/{table}.parquet")
+    # another Parquet reader sees the same rows
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{path.removeprefix('file:')}/*.parquet')").fetchall()
+    assert Counter(rows) == Counter(map(tuple, result.collect()))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadfold import schema as S
-from threadfold.functions.ids import assign_dense_ids, latest_by_key, max_id, overwrite_latest
+from threadfold.functions.ids import assign_dense_ids, max_id, overwrite_latest
 from threadfold.functions.keys import all_ids
 from threadfold.sources.tables import Forum, conform
 
@@ -39,17 +39,6 @@ def update_by_id(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame
     return overwrite_latest(conform(stored, S.SCHEMAS[table]), changes, _value_columns(table))
 
 
-def stored_changes(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """The latest change (``seq`` and the entity's columns) for each id already stored.
-
-    This is what a batch contributes as updates; changes naming ids that are
-    not stored are dropped here, so they can never apply later.
-    """
-    values = _value_columns(table)
-    latest = latest_by_key(changes, "id", "seq", ["seq", *values])
-    return latest.join(stored.select("id"), "id", "left_semi").select("seq", "id", *values)
-
-
 def numbered_rows(changes: DataFrame, offset: int, table: str) -> DataFrame:
     """Distinct null-id changes with ids ``offset`` + 1, + 2, ... by ``seq``, which is kept."""
     inserts = changes.where(F.col("id").isNull()).dropDuplicates(["seq"])

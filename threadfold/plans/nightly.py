@@ -12,11 +12,9 @@ Order of application, so that each step sees the ids the previous ones made:
 
 The forum after all steps is audited with the full integrity audit, and the
 five tables plus the audit are written as one snapshot under one commit
-marker, so readers see either the old forum or the whole new one. Nothing
-stored is copied: entity tables are published as their new rows plus the
-latest change per stored id, applied on read, and link tables as the batch
-rows, with the stored files listed as read-only parts. The snapshot is itself an export folder, so the next night's run
-can start from it. The result is a per-table summary of the snapshot.
+marker, so readers see either the old forum or the whole new one. The
+snapshot is itself an export folder of plain Parquet tables, so the next
+night's run can start from it. The result is a per-table summary of it.
 """
 
 from __future__ import annotations
@@ -31,22 +29,9 @@ from threadfold import schema as S
 from threadfold.operators import changes, integrity
 from threadfold.session import ensure_checkpoint_dir
 from threadfold.functions.ids import max_id
-from threadfold.sources.snapshots import (
-    appended_to,
-    committed_attempt,
-    fingerprint,
-    merged_onto,
-    publish,
-    snapshot_location,
-)
-from threadfold.sources.tables import (
-    Forum,
-    conform,
-    load_forum,
-    read_published,
-    read_table,
-    table_inputs,
-)
+from threadfold.plans.writes import SORT_KEYS
+from threadfold.sources.snapshots import committed_attempt, fingerprint, publish, snapshot_location
+from threadfold.sources.tables import Forum, load_forum, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -58,60 +43,30 @@ BATCHES = (
     "like_batch",
     "follow_batch",
 )
-_SORT = {
-    "users": "id",
-    "questions": "id",
-    "replies": "id",
-    "question_likes": "question_id",
-    "question_follows": "question_id",
-}
-
-
-def _entity_step(
-    stored: DataFrame, batch: DataFrame, table: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(table after the batch, inserted rows, latest change per stored id)``."""
+
+
+def _entity_step(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """The table after its batch; new rows are numbered once."""
     inserted = changes.new_rows(batch, max_id(stored), table).checkpoint(eager=True)
-    latest = changes.stored_changes(stored, batch, table).checkpoint(eager=True)
-    after = changes.update_by_id(stored, latest, table).unionByName(inserted)
-    return after, inserted, latest
-
-
-def apply_batches(
-    forum: Forum, batches: dict[str, DataFrame]
-) -> tuple[Forum, DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
-    """The forum after all batches, the drafts held back, and per entity table
-    the ``(inserted rows, latest changes)`` that make up its new state."""
-    users, new_users, user_updates = _entity_step(forum.users, batches["user_changes"], "users")
-    questions, new_questions, question_updates = _entity_step(
-        forum.questions, batches["question_changes"], "questions"
-    )
+    return changes.update_by_id(stored, batch, table).unionByName(inserted)
+
+
+def apply_batches(forum: Forum, batches: dict[str, DataFrame]) -> tuple[Forum, DataFrame]:
+    """The forum after all batches, and the drafts held back."""
+    users = _entity_step(forum.users, batches["user_changes"], "users")
+    questions = _entity_step(forum.questions, batches["question_changes"], "questions")
     staged = forum.with_tables(users=users, questions=questions)
     drafts = changes.resolve_drafts(staged, batches["question_drafts"]).checkpoint(eager=True)
     held = drafts.where(F.col("author_id").isNull())
     if held.limit(1).count() == 0:
-        drafted = drafts.select(*S.columns("questions"))
-        questions = questions.unionByName(drafted)
-        new_questions = new_questions.unionByName(drafted)
-        held = drafts.limit(0)
-    replies, new_replies, reply_updates = _entity_step(
-        forum.replies, batches["reply_changes"], "replies"
-    )
-    likes = changes.append_links(forum.likes, batches["like_batch"])
-    follows = changes.append_links(forum.follows, batches["follow_batch"])
-    after = forum.with_tables(
-        users=users,
+        questions = questions.unionByName(drafts.select(*S.columns("questions")))
+    after = staged.with_tables(
         questions=questions,
-        replies=replies,
-        question_likes=likes,
-        question_follows=follows,
+        replies=_entity_step(forum.replies, batches["reply_changes"], "replies"),
+        question_likes=changes.append_links(forum.likes, batches["like_batch"]),
+        question_follows=changes.append_links(forum.follows, batches["follow_batch"]),
     )
-    parts = {
-        "users": (new_users, user_updates),
-        "questions": (new_questions, question_updates),
-        "replies": (new_replies, reply_updates),
-    }
-    return after, held, parts
+    return after, held
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +76,7 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
         for name in S.FORUM_TABLES
     ]
     found = (
-        read_published(spark, folder, "violations")
+        spark.read.parquet(table_path(folder, "violations"))
         .groupBy("table_name")
         .agg(F.sum("num_rows").alias("violating_rows"), F.count(F.lit(1)).alias("violations"))
     )
@@ -159,15 +114,15 @@ def apply_change_batches(
     """
     ensure_checkpoint_dir(spark)
     batch_root = batch_root or root
-    inputs = [p for name in S.FORUM_TABLES for p in table_inputs(spark, root, name)]
-    inputs += [p for name in BATCHES for p in table_inputs(spark, batch_root, name)]
+    inputs = [table_path(root, name) for name in S.FORUM_TABLES]
+    inputs += [table_path(batch_root, name) for name in BATCHES]
     location = snapshot_location(spark, "apply_change_batches", fingerprint(spark, inputs))
     done = committed_attempt(spark, location)
     if done is not None and not refuse_new_violations:
         return _summary(spark, done)
     forum = load_forum(spark, root)
     batches = {name: read_table(spark, batch_root, name) for name in BATCHES}
-    after, held, parts = apply_batches(forum, batches)
+    after, held = apply_batches(forum, batches)
     violations = integrity.integrity_audit(after).checkpoint()
     if refuse_new_violations:
         added = new_violations(integrity.integrity_audit(forum), violations).count()
@@ -179,15 +134,5 @@ def apply_change_batches(
             "apply_change_batches: %d drafts have no resolvable author; all drafts held back",
             held_count,
         )
-    # entity tables: new rows and latest changes on top of the stored files
-    tables = {
-        name: merged_onto(spark, root, name, rows, latest)
-        for name, (rows, latest) in parts.items()
-    }
-    # link tables only grow: publish the batch rows next to the stored files
-    for name, batch in (("question_likes", "like_batch"), ("question_follows", "follow_batch")):
-        tables[name] = appended_to(spark, root, name, conform(batches[batch], S.SCHEMAS[name]))
-    tables["violations"] = violations
-    tables["held_drafts"] = held
-    snapshot = publish(spark, location, tables, sort_keys=_SORT)
-    return _summary(spark, snapshot.path)
+    tables = {name: after.table(name) for name in S.FORUM_TABLES}
+    return _summary(spark, publish(spark, location, {**tables, "violations": violations, "held_drafts": held}, SORT_KEYS))

@@ -8,9 +8,8 @@ snapshot location is derived from the job and a fingerprint of the input
 files, so a rerun after a stop yields the same committed snapshot and never
 appends a row twice. The returned DataFrame reads the published table back.
 
-Stored rows are never copied: a link append publishes only the batch rows,
-and an entity save only its new rows and the latest change per stored id,
-which readers apply (see ``threadfold.sources.tables``).
+Every published table is complete and plain Parquet, so any Parquet reader can
+use it, and the folder can be the input of the next job.
 """
 
 from __future__ import annotations
@@ -24,20 +23,13 @@ from threadfold import schema as S
 from threadfold.operators import changes, integrity, validity
 from threadfold.session import ensure_checkpoint_dir
 from threadfold.functions.ids import max_id
-from threadfold.sources.snapshots import (
-    appended_to,
-    committed_attempt,
-    fingerprint,
-    merged_onto,
-    publish,
-    snapshot_location,
-)
-from threadfold.sources.tables import conform, load_forum, read_published, read_table, table_inputs
+from threadfold.sources.snapshots import committed_attempt, fingerprint, publish, snapshot_location
+from threadfold.sources.tables import load_forum, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Column each published table is sorted by within its files, for row-group skipping.
-_SORT = {
+# Column that each published table is sorted by within its files, for row-group skipping.
+SORT_KEYS = {
     "users": "id",
     "questions": "id",
     "replies": "id",
@@ -47,14 +39,14 @@ _SORT = {
 
 
 def _location(spark: SparkSession, root: str, job: str, inputs: list[str]) -> str:
-    paths = [p for name in inputs for p in table_inputs(spark, root, name)]
+    paths = [table_path(root, name) for name in inputs]
     return snapshot_location(spark, job, fingerprint(spark, paths, job))
 
 
 def _published(spark: SparkSession, location: str, table: str) -> DataFrame | None:
     """The table of the snapshot committed at ``location``, if there is one."""
     done = committed_attempt(spark, location)
-    return None if done is None else read_table(spark, done, table).select(*S.columns(table))
+    return None if done is None else read_table(spark, done, table)
 
 
 def _publish_table(
@@ -63,7 +55,7 @@ def _publish_table(
     job: str,
     inputs: list[str],
     table: str,
-    result,
+    result: DataFrame,
     violations: DataFrame,
     **reports: DataFrame,
 ) -> DataFrame:
@@ -77,13 +69,8 @@ def _publish_table(
     found = violations.count()
     if found:
         log.warning("%s: publishing %s with %d violation rows", job, table, found)
-    snapshot = publish(
-        spark,
-        location,
-        {"violations": violations, **reports, table: result},
-        sort_keys={table: _SORT[table]},
-    )
-    return snapshot.read(spark, table).select(*S.columns(table))
+    folder = publish(spark, location, {"violations": violations, **reports, table: result}, sort_keys=SORT_KEYS)
+    return read_table(spark, folder, table)
 
 
 def _new_link_violations(spark: SparkSession, root: str, batch_name: str, table: str) -> DataFrame:
@@ -94,49 +81,25 @@ def _new_link_violations(spark: SparkSession, root: str, batch_name: str, table:
     return integrity.check_foreign_keys(forum.with_tables(**{table: batch}), refs)
 
 
-def append_likes(spark: SparkSession, root: str) -> DataFrame:
-    """The like table after appending ``like_batch``, published as a snapshot.
+def _append(spark: SparkSession, root: str, job: str, table: str, batch: str) -> DataFrame:
+    """Publish a link table with all rows of a batch added."""
+    rows = changes.append_links(read_table(spark, root, table), read_table(spark, root, batch))
+    violations = _new_link_violations(spark, root, batch, table)
+    return _publish_table(spark, root, job, [table, batch, "users", "questions"], table, rows, violations)
 
-    Only the batch rows are written; the stored like files become read-only
-    parts of the new table.
-    """
-    batch = conform(read_table(spark, root, "like_batch"), S.QUESTION_LIKES)
-    return _publish_table(
-        spark,
-        root,
-        "append_likes",
-        ["question_likes", "like_batch", "users", "questions"],
-        "question_likes",
-        appended_to(spark, root, "question_likes", batch),
-        _new_link_violations(spark, root, "like_batch", "question_likes"),
-    )
 
+def append_likes(spark: SparkSession, root: str) -> DataFrame:
+    """The like table after appending ``like_batch``, published as a snapshot."""
+    return _append(spark, root, "append_likes", "question_likes", "like_batch")
 
-def append_follows(spark: SparkSession, root: str) -> DataFrame:
-    """The follow table after appending ``follow_batch``, published as a snapshot.
 
-    Only the batch rows are written; the stored follow files become read-only
-    parts of the new table.
-    """
-    batch = conform(read_table(spark, root, "follow_batch"), S.QUESTION_FOLLOWS)
-    return _publish_table(
-        spark,
-        root,
-        "append_follows",
-        ["question_follows", "follow_batch", "users", "questions"],
-        "question_follows",
-        appended_to(spark, root, "question_follows", batch),
-        _new_link_violations(spark, root, "follow_batch", "question_follows"),
-    )
+def append_follows(spark: SparkSession, root: str) -> DataFrame:
+    """The follow table after appending ``follow_batch``, published as a snapshot."""
+    return _append(spark, root, "append_follows", "question_follows", "follow_batch")
 
 
 def _save(spark: SparkSession, root: str, job: str, table: str, batch: str, mode: str) -> DataFrame:
-    """Apply one change batch to one entity table and publish it merge-on-read.
-
-    The snapshot holds only the batch's new rows and its latest change per
-    stored id; the stored files are read in place and the changes applied
-    when the table is read. Its ``receipts`` tell what became of each change.
-    """
+    """Apply one change batch to one entity table and publish it, with ``receipts`` of what became of each change."""
     ensure_checkpoint_dir(spark)
     inputs = list(S.FORUM_TABLES) + [batch]
     done = _published(spark, _location(spark, root, job, inputs), table)
@@ -149,14 +112,11 @@ def _save(spark: SparkSession, root: str, job: str, table: str, batch: str, mode
     inserts = change_rows if mode != "update" else empty
     updates = change_rows if mode != "insert" else empty
     numbered = changes.numbered_rows(inserts, max_id(stored), table).checkpoint(eager=True)
-    inserted = numbered.select(*S.columns(table))
-    latest = changes.stored_changes(stored, updates, table)
-    result = changes.update_by_id(stored, latest, table).unionByName(inserted)
+    result = changes.update_by_id(stored, updates, table).unionByName(numbered.select(*S.columns(table)))
     after = forum.with_tables(**{table: result})
     violations = integrity.audit_table(after, table)
-    published = merged_onto(spark, root, table, inserted, latest)
     receipts = changes.receipts(stored, updates, numbered, table)
-    return _publish_table(spark, root, job, inputs, table, published, violations, receipts=receipts)
+    return _publish_table(spark, root, job, inputs, table, result, violations, receipts=receipts)
 
 
 def insert_users_with_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -199,14 +159,11 @@ def insert_questions_by_author_name(spark: SparkSession, root: str) -> DataFrame
     if unresolved:
         report = changes.missing_draft_values(forum.users, drafts)
         refused = publish(spark, _location(spark, root, f"{job}-refused", inputs), {"missing_values": report})
-        log.warning("%s: %d drafts without a known author, none added; see %s", job, unresolved, refused.path)
+        log.warning("%s: %d drafts without a known author, none added; see %s", job, unresolved, refused)
         return resolved
     added = resolved.select(*S.columns("questions"))
     after = forum.with_tables(questions=forum.questions.select(*S.columns("questions")).unionByName(added))
-    _publish_table(
-        spark, root, job, inputs, "questions",
-        merged_onto(spark, root, "questions", added, resolved.limit(0)), integrity.audit_table(after, "questions"),
-    )
+    _publish_table(spark, root, job, inputs, "questions", after.questions, integrity.audit_table(after, "questions"))
     return resolved
 
 
@@ -222,5 +179,5 @@ def clean_forum(spark: SparkSession, root: str) -> DataFrame:
         forum = load_forum(spark, root)
         valid = validity.valid_part(forum)
         tables = {name: valid.table(name) for name in S.FORUM_TABLES}
-        done = publish(spark, location, {"left_out": validity.left_out(forum, valid), **tables}, sort_keys=_SORT).path
-    return read_published(spark, done, "left_out")
+        done = publish(spark, location, {"left_out": validity.left_out(forum, valid), **tables}, sort_keys=SORT_KEYS)
+    return spark.read.parquet(table_path(done, "left_out"))

@@ -31,29 +31,3 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority included)."""
     fs, jpath, _ = hadoop_fs(spark, path)
     return str(fs.makeQualified(jpath).toString())
-
-
-def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Create a new text file holding ``lines``; fails if the file exists."""
-    fs, jpath, _ = hadoop_fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray("".join(f"{line}\n" for line in lines).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_lines(spark: SparkSession, path: str) -> list[str]:
-    """The non-empty lines of a small text file."""
-    fs, jpath, jvm = hadoop_fs(spark, path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
-    lines = []
-    try:
-        line = reader.readLine()
-        while line is not None:
-            if line:
-                lines.append(str(line))
-            line = reader.readLine()
-    finally:
-        reader.close()
-    return lines

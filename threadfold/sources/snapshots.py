@@ -1,13 +1,12 @@
 """Publishing table snapshots so that reruns are safe.
 
-A snapshot is a folder of one or more Parquet tables written together, in
+A snapshot is a folder of one or more complete Parquet tables, in
 the same layout as an export, so a snapshot can be read as the input of the
 next job. It lives at a location derived from the job name and a
 fingerprint of its inputs, so rerunning the same job on the same inputs
 finds the same location:
 
     <location>/attempt-<k>/<table>.parquet/part-*.parquet
-    <location>/attempt-<k>/<table>.parquet.parts   (appended tables only)
     <location>/attempt-<k>/_COMMITTED
 
 Every write goes into a new ``attempt-<k>`` folder and the ``_COMMITTED``
@@ -16,34 +15,17 @@ lowest committed attempt. A job that stopped half way leaves an attempt
 without a marker, which is ignored; the rerun writes the next attempt, and a
 rerun after success writes nothing and returns the committed snapshot. No
 folder is ever deleted or overwritten, and inputs are only read.
-
-An append-only table (likes, follows) can be published as ``Appended``: only
-the new rows are written, and the table's earlier folders are listed in the
-``.parts`` sidecar, so appending a batch costs the batch, not the table. An
-entity table can be published as ``MergedOnRead``: its new rows plus one
-folder of changes, listed with the earlier change folders in the
-``.updates`` sidecar and applied when the table is read.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadfold import schema as S
 from threadfold.session import work_root
-from threadfold.sources.files import hadoop_fs, qualify, write_lines
-from threadfold.sources.tables import (
-    PARTS_SUFFIX,
-    UPDATES_SUFFIX,
-    change_folders,
-    read_published,
-    read_table,
-    table_folders,
-    table_path,
-)
+from threadfold.sources.files import hadoop_fs
+from threadfold.sources.tables import table_path
 
 MARKER = "_COMMITTED"
 
@@ -103,94 +85,23 @@ def committed_attempt(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-@dataclass(frozen=True)
-class Appended:
-    """A table published as its existing folders plus new rows.
-
-    The folders in ``base`` are only read, never copied or changed.
-    """
-
-    base: tuple[str, ...]
-    rows: DataFrame
-
-
-def appended_to(spark: SparkSession, root: str, name: str, rows: DataFrame) -> Appended:
-    """``rows`` appended to table ``name`` as stored at ``root`` (itself possibly appended)."""
-    return Appended(tuple(qualify(spark, p) for p in table_folders(spark, root, name)), rows)
-
-
-@dataclass(frozen=True)
-class MergedOnRead:
-    """An entity table published as its existing folders, new rows and a folder of changes.
-
-    ``changes`` holds ``seq`` and the entity's columns, one row per changed
-    stored id; ``updates`` lists earlier change folders, only ever read.
-    """
-
-    base: tuple[str, ...]
-    updates: tuple[str, ...]
-    rows: DataFrame
-    changes: DataFrame
-
-
-def merged_onto(
-    spark: SparkSession, root: str, name: str, rows: DataFrame, changes: DataFrame
-) -> MergedOnRead:
-    """New ``rows`` and ``changes`` on top of entity table ``name`` as stored at ``root``."""
-    return MergedOnRead(
-        tuple(qualify(spark, p) for p in table_folders(spark, root, name)),
-        tuple(qualify(spark, p) for p in change_folders(spark, root, name)),
-        rows,
-        changes,
-    )
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A committed snapshot folder and the tables it holds."""
-
-    path: str
-    tables: tuple[str, ...]
-    written: bool
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if table in S.SCHEMAS:
-            return read_table(spark, self.path, table)
-        return read_published(spark, self.path, table)
-
-
 def publish(
-    spark: SparkSession,
-    location: str,
-    tables: dict[str, DataFrame | Appended | MergedOnRead],
-    sort_keys: dict[str, str] | None = None,
-) -> Snapshot:
-    """Write ``tables`` as one snapshot at ``location`` unless one is committed there.
+    spark: SparkSession, location: str, tables: dict[str, DataFrame], sort_keys: dict[str, str] | None = None
+) -> str:
+    """Write ``tables`` as one snapshot at ``location`` unless one is committed there; returns its folder.
 
     ``sort_keys`` names a column per table to sort each output file by, so
     Parquet row-group statistics let later key lookups skip data.
     """
-    names = tuple(tables)
     done = committed_attempt(spark, location)
     if done is not None:
-        return Snapshot(done, names, written=False)
+        return done
     attempts = _attempts(spark, location)
-    number = (attempts[-1][0] + 1) if attempts else 0
-    target = f"{location}/attempt-{number}"
-    for name, table in tables.items():
-        rows = table if isinstance(table, DataFrame) else table.rows
+    target = f"{location}/attempt-{attempts[-1][0] + 1 if attempts else 0}"
+    for name, rows in tables.items():
         key = (sort_keys or {}).get(name)
         out = rows.sortWithinPartitions(key) if key else rows
-        path = table_path(target, name)
-        out.write.mode("errorifexists").parquet(path)
-        if isinstance(table, (Appended, MergedOnRead)):
-            write_lines(spark, path + PARTS_SUFFIX, list(table.base))
-        if isinstance(table, MergedOnRead):
-            changes_path = table_path(target, f"{name}.changes")
-            table.changes.write.mode("errorifexists").parquet(changes_path)
-            write_lines(
-                spark, path + UPDATES_SUFFIX, [*table.updates, qualify(spark, changes_path)]
-            )
+        out.write.mode("errorifexists").parquet(table_path(target, name))
     fs, _, jvm = hadoop_fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), False).close()
-    return Snapshot(target, names, written=True)
+    return target

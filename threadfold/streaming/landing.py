@@ -1,14 +1,8 @@
-"""Stream sources, progress folders and per-epoch outputs shared by the streaming jobs.
+"""Stream sources and progress folders shared by the streaming jobs.
 
 Batches arrive as Parquet files in a landing location. A file stream source
-remembers which files it has consumed in its checkpoint, so after a stop the
+remembers in its checkpoint which files it has consumed, so after a stop the
 next run starts where the last committed micro-batch ended.
-
-Outputs written from ``foreachBatch`` go to one folder per epoch id
-(``<log>/epoch=<id>``), published through ``threadfold.sources.snapshots``.
-Spark replays an epoch with the same id and the same input after a failure;
-a replay finds the epoch already committed and writes nothing, so every
-micro-batch takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -16,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threadfold.sources.files import hadoop_fs, is_directory
-from threadfold.sources.snapshots import Snapshot, committed_attempt, publish
-from threadfold.sources.tables import table_path
 from threadfold.session import work_root
+from threadfold.sources.files import is_directory, path_exists
 
 
 def watch_pattern(spark: SparkSession, path: str) -> str:
@@ -56,83 +48,17 @@ def run_until_caught_up(writer) -> None:
         raise query.exception()
 
 
-def epoch_folder(log: str, epoch_id: int) -> str:
-    return f"{log}/epoch={epoch_id:012d}"
-
-
-def write_epoch(spark: SparkSession, log: str, epoch_id: int, tables: dict[str, DataFrame]) -> Snapshot:
-    """Publish one epoch's outputs once; a replay of the epoch returns the committed folder."""
-    return publish(spark, epoch_folder(log, epoch_id), tables)
-
-
-def committed_epochs(spark: SparkSession, log: str) -> list[tuple[int, str]]:
-    """``(epoch id, committed folder)`` for every committed epoch of a log, in order."""
-    fs, jpath, _ = hadoop_fs(spark, log)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("epoch="):
-            done = committed_attempt(spark, f"{log}/{name}")
-            if done is not None:
-                found.append((int(name[6:]), done))
-    return sorted(found)
-
-
-COMPACT_EVERY = 32
-_COMPACTED = "_compacted"
-
-
-def read_log(
-    spark: SparkSession,
-    log: str,
-    table: str,
-    schema: T.StructType,
-    before: int | None = None,
-    through: int | None = None,
+def collected(
+    spark: SparkSession, landing: str, schema: T.StructType, location: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Rows of one table standing for all committed epochs up to a bound.
+    """Every row that has arrived at ``landing`` so far, kept at ``location``.
 
-    Reads the newest compaction within the bound plus the epochs after it,
-    so the cost stays bounded however long the stream has run.
-    """
-    bound = through if through is not None else (before - 1 if before is not None else None)
-
-    def keep(epoch: int) -> bool:
-        return bound is None or epoch <= bound
-
-    merged = [(e, f) for e, f in committed_epochs(spark, f"{log}/{_COMPACTED}") if keep(e)]
-    start, paths = -1, []
-    if merged:
-        start, folder = merged[-1]
-        paths.append(table_path(folder, table))
-    paths += [
-        table_path(folder, table)
-        for e, folder in committed_epochs(spark, log)
-        if start < e and keep(e)
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def compact(
-    spark: SparkSession,
-    log: str,
-    epoch_id: int,
-    tables: dict[str, tuple[T.StructType, object]],
-) -> None:
-    """Every ``COMPACT_EVERY`` epochs, merge the log through ``epoch_id`` into one folder.
-
-    ``tables`` maps a table name to its schema and a function that merges
-    the table's rows (for example summing counts per key). Compactions are
-    published like epochs, so a replay finds the committed one.
+    New files are appended by Spark's file sink, whose log makes each
+    micro-batch land exactly once, also across restarts.
     """
-    if (epoch_id + 1) % COMPACT_EVERY:
-        return
-    merged = {
-        name: merge(read_log(spark, log, name, schema, through=epoch_id))
-        for name, (schema, merge) in tables.items()
-    }
-    publish(spark, epoch_folder(f"{log}/{_COMPACTED}", epoch_id), merged)
+    folder = f"{location}/arrived"
+    stream = batch_stream(spark, landing, schema, files_per_trigger)
+    run_until_caught_up(
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{location}/checkpoint").option("path", folder)
+    )
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)

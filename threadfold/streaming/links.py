@@ -1,80 +1,31 @@
-"""Streaming maintenance of link tables: appends, per-question counts and the top ten.
-
-All three read the batches of new likes (or follows) as a file stream and
-leave the stored table untouched; the current result always combines the
-stored rows with what the stream has committed so far.
-"""
+"""Counts per question that stay current while new likes or follows stream in."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from threadfold import schema as S
+from threadfold.functions.keys import all_ids
+from threadfold.functions.steps import stored
 from threadfold.operators.metrics import link_counts
-from threadfold.operators.rankings import ordered_limit
-from threadfold.sources.files import path_exists
+from threadfold.sources.files import hadoop_fs
 from threadfold.sources.snapshots import committed_attempt, publish
-from threadfold.sources.tables import read_published
-from threadfold.streaming.landing import (
-    batch_stream,
-    compact,
-    committed_epochs,
-    read_log,
-    run_until_caught_up,
-    write_epoch,
-)
-
-COUNT_SCHEMA = T.StructType(
-    [T.StructField("question_id", T.LongType()), T.StructField("n", T.LongType())]
-)
-
-
-def _sum_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("question_id").agg(F.sum("n").alias("n"))
-
+from threadfold.sources.tables import table_path
+from threadfold.streaming.landing import batch_stream, run_until_caught_up
 
-def _stored_ids(questions: DataFrame) -> DataFrame:
-    return (
-        questions.select(F.col("id").alias("question_id"))
-        .where(F.col("question_id").isNotNull())
-        .distinct()
-    )
-
-
-def stream_append(
-    spark: SparkSession,
-    stored: DataFrame,
-    landing: str,
-    location: str,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Append every arriving link row to the table kept at ``location``.
 
-    Uses the Parquet file sink, whose commit log makes each micro-batch land
-    exactly once even across restarts. Returns stored rows plus all appended
-    rows.
-    """
-    stream = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger)
-    run_until_caught_up(
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", f"{location}/checkpoint")
-        .option("path", f"{location}/appended")
-    )
-    appended = (
-        spark.read.schema(S.QUESTION_LIKES).parquet(f"{location}/appended")
-        if path_exists(spark, f"{location}/appended")
-        else spark.createDataFrame([], S.QUESTION_LIKES)
-    )
-    return stored.select(*S.columns("question_likes")).unionByName(appended)
+def _latest(spark: SparkSession, folder: str) -> str | None:
+    """The last committed snapshot below ``folder``, whose subfolders are numbered batches."""
+    fs, path, _ = hadoop_fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    done = (committed_attempt(spark, f"{folder}/{name}") for name in sorted(names, reverse=True))
+    return next((found for found in done if found), None)
 
 
 def stream_counts(
     spark: SparkSession,
-    stored: DataFrame,
+    links: DataFrame,
     questions: DataFrame,
     landing: str,
     location: str,
@@ -83,158 +34,32 @@ def stream_counts(
 ) -> DataFrame:
     """Per stored question: stored plus streamed link rows, 0 when none.
 
-    Stored counts are aggregated once, before the stream starts, and kept as
-    a table with every stored question (0 when none). Each micro-batch then
-    publishes its per-question increments as one epoch of the ``deltas``
-    log; increments are pre-aggregated within the batch, so a hot question
-    adds one row per batch.
+    Spark keeps the streamed counts as the state of the query. After each
+    micro-batch, the new totals of all questions that the stream has touched
+    are published at ``location``. The stored tables are counted anew by every
+    run, so the result follows their changes as well.
     """
-    log = f"{location}/deltas"
-    base = _base_counts(spark, stored, questions, f"{location}/base")
+    ids = all_ids(questions).withColumnRenamed("id", "question_id")
+    before = ids.join(link_counts(links, "before"), "question_id", "left")
+    before = stored(before.select("question_id", F.coalesce("before", F.lit(0)).alias("before")))
+    totals = f"{location}/totals"
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(spark, log, epoch_id, {"counts": link_counts(batch, "n")})
-        compact(spark, log, epoch_id, {"counts": (COUNT_SCHEMA, _sum_counts)})
+    def announce(streamed: DataFrame, batch: int) -> None:
+        known = streamed.join(before, "question_id", "left")
+        total = (F.col("streamed") + F.coalesce("before", F.lit(0))).alias(count_col)
+        publish(spark, f"{totals}/{batch:012d}", {"counts": known.select("question_id", "streamed", total)})
 
-    stream = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger)
+    streamed = link_counts(batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger), "streamed")
     run_until_caught_up(
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
-    )
-    return current_counts(spark, base, log, count_col)
-
-
-def _base_counts(
-    spark: SparkSession, stored: DataFrame, questions: DataFrame, location: str
-) -> DataFrame:
-    """Stored link rows per stored question, 0 included, published once at ``location``."""
-    if committed_attempt(spark, location) is None:
-        counts = _stored_ids(questions).join(link_counts(stored, "n"), "question_id", "left")
-        base = counts.select("question_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-        publish(spark, location, {"counts": base})
-    return read_published(spark, committed_attempt(spark, location), "counts", COUNT_SCHEMA)
-
-
-def current_counts(spark: SparkSession, base: DataFrame, log: str, count_col: str) -> DataFrame:
-    """Base counts plus every committed increment of a stored question."""
-    streamed = read_log(spark, log, "counts", COUNT_SCHEMA).join(
-        base.select("question_id"), "question_id", "left_semi"
-    )
-    return (
-        base.unionByName(streamed)
-        .groupBy("question_id")
-        .agg(F.sum("n").cast("bigint").alias(count_col))
-    )
-
-
-def _top(counts: DataFrame, n: int) -> DataFrame:
-    return ordered_limit(counts, "n", "question_id", n)
-
-
-class RunningCount(StatefulProcessor):
-    """Keeps one question's like total in keyed state; emits it whenever likes arrive."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", T.StructType([T.StructField("n", T.LongType())]))
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.total.update((int(initialState["n"].sum()),))
-
-    def handleInputRows(self, key, rows, timerValues):
-        n = self.total.get()[0] if self.total.exists() else 0
-        for batch in rows:
-            n += len(batch)
-        self.total.update((n,))
-        yield pd.DataFrame({"question_id": [key[0]], "n": [n]})
-
-    def close(self) -> None:
-        pass
-
-
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_with_keyed_state(spark: SparkSession, writer) -> None:
-    """Start a query whose keyed state needs the RocksDB state store.
-
-    The provider is set for this query's start only (a query keeps the
-    settings it started with) and the session's own setting is restored.
-    """
-    before = spark.conf.get(_STATE_PROVIDER, None)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        run_until_caught_up(writer)
-    finally:
-        if before is None:
-            spark.conf.unset(_STATE_PROVIDER)
-        else:
-            spark.conf.set(_STATE_PROVIDER, before)
-
-
-def stream_top(
-    spark: SparkSession,
-    stored: DataFrame,
-    questions: DataFrame,
-    landing: str,
-    location: str,
-    n: int = 10,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The n stored questions with the most stored plus streamed likes.
-
-    Each stored question's total lives in keyed streaming state, seeded once
-    with the stored counts, so a micro-batch updates and emits the totals of
-    just the questions it touched. Counts only grow, so the new top n lies
-    among the previous top n and those emitted totals; each epoch publishes
-    it.
-    """
-    ids = _stored_ids(questions)
-    base_location = f"{location}/base"
-    if committed_attempt(spark, base_location) is None:
-        base = link_counts(stored, "n").join(ids, "question_id", "left_semi")
-        publish(spark, base_location, {"counts": base, "top": _top(base, n)})
-    base_folder = committed_attempt(spark, base_location)
-    base_counts = read_published(spark, base_folder, "counts", COUNT_SCHEMA)
-    tops = f"{location}/top"
-
-    def previous_top(epoch_id: int) -> DataFrame:
-        earlier = [folder for e, folder in committed_epochs(spark, tops) if e < epoch_id]
-        folder = earlier[-1] if earlier else base_folder
-        return read_published(spark, folder, "top", COUNT_SCHEMA)
-
-    def apply(totals: DataFrame, epoch_id: int) -> None:
-        candidates = (
-            previous_top(epoch_id)
-            .unionByName(totals.select("question_id", "n"))
-            .groupBy("question_id")
-            .agg(F.max("n").alias("n"))
-        )
-        write_epoch(spark, tops, epoch_id, {"top": _top(candidates, n)})
-
-    likes = batch_stream(spark, landing, S.QUESTION_LIKES, files_per_trigger).join(
-        ids, "question_id", "left_semi"
-    )
-    totals = likes.groupBy("question_id").transformWithStateInPandas(
-        statefulProcessor=RunningCount(),
-        outputStructType="question_id long, n long",
-        outputMode="Update",
-        timeMode="None",
-        initialState=base_counts.groupBy("question_id"),
-    )
-    _start_with_keyed_state(
-        spark,
-        totals.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
-    )
-    done = committed_epochs(spark, tops)
-    folder = done[-1][1] if done else base_folder
-    top = F.broadcast(read_published(spark, folder, "top", COUNT_SCHEMA))
-    q = questions.select("id", "title", "body", "author_id")
-    return (
-        q.join(top, q["id"] == top["question_id"], "inner")
-        .dropDuplicates(["id"])
-        .select("id", "title", "body", "author_id", F.col("n").cast("bigint").alias("num_likes"))
-        .orderBy(F.col("num_likes").desc(), F.col("id").asc())
+        streamed.writeStream.outputMode("complete").foreachBatch(announce)
+        .option("checkpointLocation", f"{location}/checkpoint")
     )
+    latest = _latest(spark, totals)
+    if latest is None:
+        return before.select("question_id", F.col("before").alias(count_col))
+    added = spark.read.parquet(table_path(latest, "counts")).select("question_id", "streamed")
+    total = F.col("before") + F.coalesce("streamed", F.lit(0))
+    return before.join(added, "question_id", "left").select("question_id", total.alias(count_col))
 
 
 STREAMING_LIKE_COUNTS_SQL = """
