@@ -16,6 +16,7 @@ from threadfold.operators import (
     changes,
     digests,
     experts,
+    fair_karma,
     integrity,
     lookups,
     metrics,
@@ -367,3 +368,8 @@ def find_like_rings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of accounts that like nearly the same questions, held likes included."""
     likes = read_table(spark, root, "question_likes").unionByName(read_table(spark, root, "held_likes"))
     return related.like_rings(likes)
+
+
+def fair_karma_of_users(spark: SparkSession, root: str) -> DataFrame:
+    """Likes per question of every user, drawn towards the forum's norm where questions are few."""
+    return fair_karma.fair_karma(load_forum(spark, root))
