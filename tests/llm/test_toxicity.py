@@ -1,6 +1,53 @@
+from itertools import combinations
+
 import numpy as np
 
-from threadfold.llm.toxicity import sample, score_texts, toxicity_report, train
+from threadfold.llm.toxicity import _features, in_pieces, sample, score_texts, toxicity_report, train
+
+
+def test_kernel_matches_plain_enumeration():
+    def plain(a, b):
+        """Common subsequences of three letters within five places, half the weight for each place skipped."""
+        found = []
+        for word in (a, b):
+            counts = {}
+            for i, j, k in combinations(range(len(word)), 3):
+                if k - i < 5 and all(word[x].isalnum() for x in (i, j, k)):
+                    key = word[i] + word[j] + word[k]
+                    counts[key] = counts.get(key, 0) + 0.5 ** (k - i - 2)
+            found.append(counts)
+        return sum(x * found[1].get(key, 0) for key, x in found[0].items())
+
+    def size(word):
+        steps = [k - i for i, j, k in combinations(range(len(word)), 3) if k - i < 5 and all(word[x].isalnum() for x in (i, j, k))]
+        return sum(0.25 ** (s - 2) for s in steps) ** 0.5
+
+    words = ["banana", "bandana", "b-a-nan", "cabana7", "xyz", "aaaaaaa"]  # made-up words with repeats and signs
+    word, code, weight = _features([w.encode() for w in words])
+    table = np.zeros((len(words), code.max() + 1))
+    np.add.at(table, (word, code), weight)
+    want = [[plain(a, b) / size(a) / size(b) for b in words] for a in words]
+    assert np.allclose(table @ table.T, want)
+
+
+def test_long_words_are_cut_into_overlapping_pieces():
+    for size in (40, 41, 48, 49, 60, 1001):
+        word = bytes(97 + i % 26 for i in range(size))
+        parts = in_pieces(b"one " + word + b"\ntwo").split()
+        assert parts[0] == b"one" and parts[-1] == b"two" and (len(parts) == 3) == (size == 40)
+        assert all(any(word[i : i + 12] in part for part in parts) for i in range(size - 11))
+
+
+def test_learns_from_texts_without_spaces(spark):
+    rng = np.random.default_rng(5)  # made-up texts of random characters, some with a made-up insult
+    signs = [chr(0x4E00 + 37 * i) for i in range(150)]
+    write = lambda n, bad: "".join([*rng.choice(signs, n), "笨驢蛋" * bad, *rng.choice(signs, n)])
+    texts = [write(30, i % 3 == 0) for i in range(600)]
+    model = train([t.encode() for t in texts], np.array([int(i % 3 == 0) for i in range(600)]))
+    docs = spark.createDataFrame([(i, write(40, i % 2)) for i in range(200)], "doc_id int, text string")
+    found = {r.doc_id: r.score > 0.7 for r in score_texts(docs, model).collect()}
+    caught, false = (np.mean([found[i] for i in range(200) if i % 2 == odd]) for odd in (1, 0))
+    assert caught > 0.9 and false < 0.05, (caught, false)
 
 
 def test_finds_altered_words_and_takes_odd_texts(spark):

@@ -10,11 +10,14 @@ word takes a few table look-ups. A text is judged by its worst words.
 
 In texts to be scored, several signs between letters count as one, and letters
 that stand alone one after the other are read as one word, so spelling an
-insult out doesn't hide it.
+insult out doesn't hide it. Words over ``LONGEST`` bytes, such as whole
+sentences in scripts without spaces, are read as overlapping pieces, in
+training as in scoring.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +35,9 @@ PATTERNS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (
 LETTERS = 64
 WORST = 3
 PIECE = 5
-LONGEST = 40  # longer words teach nothing, but are scored
+LONGEST = 40
+SPAN = 24  # bytes of each piece of a longer word; pieces start SPAN / 2 apart
+LONG_WORD = re.compile(rb"\S{%d,}" % (LONGEST + 1))
 
 # letters from 1, digits, then bytes beyond ASCII; 0 is no letter and only fills a gap
 _LETTER = np.zeros(256, np.int32)
@@ -60,6 +65,19 @@ def spelt_together(chunk: Chunk) -> Chunk:
     return Chunk(chunk.ids, chunk.data[keep], place[chunk.offsets])
 
 
+def in_pieces(text: bytes) -> bytes:
+    """The text with each word over ``LONGEST`` bytes written as overlapping pieces, a space between them."""
+    step = SPAN // 2
+    return LONG_WORD.sub(lambda w: b" ".join(w[0][i : i + SPAN] for i in range(0, len(w[0]) - step, step)), text)
+
+
+def all_in_pieces(chunk: Chunk) -> Chunk:
+    if not LONG_WORD.search(chunk.data):
+        return chunk
+    texts = [in_pieces(chunk.text(row)) for row in range(len(chunk))]
+    return Chunk(chunk.ids, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+
+
 def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pattern: where it starts, the code of its three letters, and its weight."""
     letter = _LETTER[LOWER[data]]
@@ -133,8 +151,9 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: i
     machine and taking each toxic text's worst word, and the next if it is at
     least half as bad, against the words of clean texts that come closest.
     """
+    texts = [in_pieces(t) for t in texts]
     pieces = lambda w: {w[i : i + PIECE] for i in range(max(1, len(w) - PIECE + 1))}
-    words_of = lambda t: {w for w in t.translate(LOWER.tobytes()).split() if 3 <= len(w) <= LONGEST}
+    words_of = lambda t: {w for w in t.translate(LOWER.tobytes()).split() if len(w) >= 3}
     bad, good, plain = Counter(), Counter(), Counter()
     for text, label in zip(texts, toxic):
         bag = words_of(text)
@@ -192,7 +211,7 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: i
         clear = (value > value[:, :1] / 2) & (np.arange(WORST) < 2) & (toxic == 1)[:, None]
         worst = [name(i) for i in index[clear]]
         hard = np.flatnonzero(clean)[np.argsort(-score[clean])[:3000]]
-        against |= {name(i) for i in hard if every.ends[i] - every.starts[i] <= LONGEST}
+        against |= {name(i) for i in hard}
         x = embed(worst + sorted(against))
         x = np.column_stack((x, np.ones(len(x))))
         y = np.where(np.arange(len(x)) < len(worst), 1.0, -1.0)
@@ -217,7 +236,7 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: i
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model: Model = shared.value
     for batch in batches:
-        for chunk in map(spelt_together, chunks(batch)):
+        for chunk in map(all_in_pieces, map(spelt_together, chunks(batch))):
             words = Words(chunk, WHITE_SPACE)
             _, top = worst_words(word_scores(chunk.data, words, model.weights) + model.shift, words.offsets)
             odds = np.clip(top @ model.line[:-1] + model.line[-1], -500, 500)
