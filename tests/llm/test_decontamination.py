@@ -1,8 +1,9 @@
+import hashlib
 import re
 
 import numpy as np
 
-from threadfold.llm.decontamination import FMIndex, find_passages, suffix_order
+from threadfold.llm.decontamination import FMIndex, decontamination_report, find_passages, suffix_order
 
 
 def words(text):
@@ -19,7 +20,7 @@ def expected(text, items, window=10):
             for at in range(len(mine) - len(phrase) + 1):
                 if mine[at : at + len(phrase)] == phrase:
                     hit.update(range(at, at + len(phrase)))
-                    found.add(str(item))
+                    found.update([] if item is None else [str(item)])
     return len(mine), len(hit), sorted(found)
 
 
@@ -40,7 +41,7 @@ def test_index_finds_every_phrase():
 
 # made-up items and documents: overlaps, short items, repeats, odd case and letters
 LONG = " ".join(f"w{i}" for i in range(30))
-ITEMS = [(7, LONG), (10, "Tiny item"), (9, " ".join(f"w{i}" for i in range(5, 20))), (3, None), (4, "..."), (11, "é à ü")]
+ITEMS = [(7, LONG), (10, "Tiny item"), (9, " ".join(f"w{i}" for i in range(5, 20))), (3, None), (4, "..."), (11, "é à ü"), (None, "nothing here")]
 DOCS = [
     None,
     "",
@@ -56,7 +57,7 @@ DOCS = [
 
 def check(spark, **options):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(DOCS)], "doc_id int, text string, items string")
-    items = spark.createDataFrame([*ITEMS, (None, "nothing here")], "item_id int, text string")
+    items = spark.createDataFrame(ITEMS, "item_id int, text string")
     found = {r.doc_id: r for r in find_passages(docs, items, cut=True, **options).collect()}
     for i, text in enumerate(DOCS):
         r = found[i]
@@ -87,3 +88,13 @@ def test_rows_carried_along_hold_their_own_text(spark):
         found = find_passages(rows, items, id_col="row", text_col="row.text", cut=True, items_at_once=at_once).collect()
         assert {r.row.doc_id: (r.n_hit, r.clean) for r in found} == plain
         assert {r.row.doc_id: r.row.text for r in found} == dict(enumerate(DOCS))
+
+
+def test_report_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(DOCS)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(ITEMS, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for r in decontamination_report(spark, str(tmp_path)).collect():
+        n_words, n_hit, items = expected(DOCS[r.doc_id], ITEMS)
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        assert tuple(r)[1:] == (n_words, n_hit, len(items), digest, n_hit > 0)

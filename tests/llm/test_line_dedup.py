@@ -57,6 +57,23 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert [r.n_dropped for r in dedup_lines(docs).collect()] == [0, 0, 0]
 
 
+def test_columns_of_any_name_pass_unchanged(spark):
+    names = ["_id", "_text", "_row", "_key", "row", "id", "lost", "lines", "text_hash", "batch", "a.b"]
+    docs = spark.createDataFrame(
+        [(i, "a line that repeats\nshort", *[f"{n}-{i}" for n in names]) for i in (1, 2)],
+        ["doc_id", "text", *names],
+    )
+    found = dedup_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r)[2:-2] for r in found] == [tuple(f"{n}-{i}" for n in names) for i in (1, 2)]
+    assert [r.text for r in found] == ["a line that repeats\nshort", "short"]
+
+
+def test_ids_far_apart(spark):
+    ids = [-(1 << 63), 0, (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, "a line that repeats") for i in ids], "doc_id long, text string")
+    assert [r.n_dropped for r in dedup_lines(docs).orderBy("doc_id").collect()] == [0, 1, 1]
+
+
 def test_report_on_documents(spark, testdata):
     path = str(testdata / "sf0.001")
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{path}/documents.parquet").collect()}

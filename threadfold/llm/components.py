@@ -30,11 +30,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def passing(frame: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like ``stored``, for a table that is needed only inside the ``with`` block; its folder goes after it."""
+def passing(frame: DataFrame, name: str, by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is needed only inside the ``with`` block; its folder goes after it.
+
+    With ``by``, rows lie in a folder for each value of that column, so a filter on it reads only these.
+    """
     spark = frame.sparkSession
     path = new_folder(spark, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
     yield spark.read.schema(frame.schema).parquet(path)
     fs, folder, _ = hadoop_fs(spark, path)
     fs.delete(folder, True)

@@ -114,7 +114,7 @@ class Phrases:
     items: np.ndarray
 
 
-def phrases_of(items: list[tuple[str, str]], window: int) -> Phrases:
+def phrases_of(items: list[tuple[str | None, str]], window: int) -> Phrases:
     """All runs of ``window`` words of the items; an item of fewer words is one phrase."""
     data = np.frombuffer("\n".join(t or "" for _, t in items).encode(), np.uint8)
     sizes = [len((t or "").encode()) + 1 for _, t in items]
@@ -125,7 +125,7 @@ def phrases_of(items: list[tuple[str, str]], window: int) -> Phrases:
     for item, (first, last) in enumerate(zip(words.offsets, words.offsets[1:])):
         mine = (number[first:last] + 1).tolist()
         for at in range(max(1, len(mine) - window + 1) if mine else 0):
-            found[tuple(mine[at : at + window])].add(item)
+            found[tuple(mine[at : at + window])].update([] if items[item][0] is None else [item])
     table = np.zeros((len(found), window), np.int64)
     for row, phrase in zip(table, found):
         row[-len(phrase) :] = phrase
@@ -242,8 +242,10 @@ def find_passages(
     occurrence), ``spans`` (their byte ranges, merged), ``items`` (ids of the
     items, as sorted strings) and, with ``cut``, ``clean``: the text without the
     spans, null if there are none. ``id_col`` may be a struct that carries whole
-    rows along; then name its own text, as in ``row.text``. Case doesn't matter for A-Z. An item of fewer words than ``window``
-    matches as a whole, one without words or id never; null texts have no words.
+    rows along; then name its own text, as in ``row.text``. Case doesn't matter
+    for A-Z. An item of fewer words than ``window``
+    matches as a whole, one without words never; null texts have no words. Passages
+    of an item without an id are hit like all others, but it isn't listed in ``items``.
 
     The benchmark is read in blocks of ``items_at_once`` items, so that what is
     broadcast stays bounded; with several blocks the documents pass once for each.
@@ -253,7 +255,7 @@ def find_passages(
     field = field_of(text_col, id_col)
     text = (F.lit(None) if field else F.col(text_col)).cast("string").alias("text")
     frame = docs.select(F.col(id_col).alias("id"), text, *nothing)
-    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"), F.col("text").cast("string"))
+    items = benchmark.select(F.col(item_col).cast("string"), F.col("text").cast("string"))
 
     def scan(source: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
         phrases = phrases_of(block, window)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import string
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadfold.llm.components import passing, stored
 from threadfold.session import work_root
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -63,15 +65,19 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE)), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _drops(docs: DataFrame, runs: LineRuns, min_chars: int) -> DataFrame:
-    """Positions of the lines that each document of one batch loses; remembers the batch's lines."""
-    lines = (
-        docs.select("_id", "_row", F.posexplode(F.split("_text", "\n", -1)).alias("_at", "_line"))
-        .select("_id", "_row", "_at", line_key(F.col("_line")).alias("_key"))
-        .where(F.char_length("_key") >= min_chars)
-        .select("_id", "_row", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
+def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Where each line of (id, text_hash, text) stands and the hashes of its key; lines with shorter keys are left out."""
+    return (
+        docs.select("id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+        .select("id", "text_hash", "at", line_key(F.col("line")).alias("key"))
+        .where(F.char_length("key") >= min_chars)
+        .select("id", "text_hash", "at", F.xxhash64("key").alias("_h1"), F.xxhash64(F.lit(1), "key").alias("_h2"))
     )
-    found = lines.groupBy(*KEY).agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+
+
+def _drops(lines: DataFrame, runs: LineRuns) -> DataFrame:
+    """Positions of the lines that each document of one batch loses; remembers the batch's lines."""
+    found = lines.groupBy(*KEY).agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
     seen = runs.read()
     if seen is None:
         found = found.withColumn("_old", F.lit(False))
@@ -84,7 +90,7 @@ def _drops(docs: DataFrame, runs: LineRuns, min_chars: int) -> DataFrame:
     found = runs.spark.read.schema(found.schema).parquet(path)
     runs.add(path)
     repeated = found.where("_old or _first < _last").select(*KEY, "_first", "_old")
-    return lines.join(repeated, KEY).where("_old or _id > _first").select("_id", "_row", "_at")
+    return lines.join(repeated, KEY).where("_old or id > _first").select("id", "text_hash", "at")
 
 
 def dedup_lines(
@@ -93,7 +99,7 @@ def dedup_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_chars: int = 10,
-    batches: int = 3,
+    batches: int = FANOUT + 1,
 ) -> DataFrame:
     """``docs`` without the lines that a document with a smaller id holds.
 
@@ -110,37 +116,31 @@ def dedup_lines(
     doesn't change the result.
     """
     runs = runs or LineRuns(docs.sparkSession)
-    named = docs.withColumns({
-        "_id": F.col(id_col).cast("long"), "_text": F.coalesce(text_col, F.lit("")), "_row": F.xxhash64(text_col),
-    })
-    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
-    parts = []
+    text = F.col("row").getField(text_col)
+    named = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash")
+    )
+    low, high = named.agg(F.min("id"), F.max("id")).first()
+    drop = F.lit(None).cast("array<int>")
     if low is not None:
-        step = max(1, -(-(high - low + 1) // batches))
-        for start in range(low, high + 1, step):
-            part = named.where((F.col(id_col) >= start) & (F.col(id_col) < start + step))
-            parts.append(_drops(part.select("_id", "_text", "_row"), runs, min_chars))
-    lines = F.split("_text", "\n", -1)
-    if parts:
-        drops = parts[0]
-        for part in parts[1:]:
-            drops = drops.union(part)
-        drops = drops.groupBy("_id", "_row").agg(F.collect_set("_at").alias("_drop"))
-        named = named.join(drops, ["_id", "_row"], "left")
-    else:
-        named = named.withColumn("_drop", F.lit(None).cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
-    cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    out = named.withColumn("_lines", lines).withColumns({
-        "_text": F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(cut),
-        "_n": F.size("_lines").cast("long"),
-        "_d": F.coalesce(F.size("_drop"), F.lit(0)).cast("long"),
-    })
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        step = -(-(high - low + 1) // batches)
+        lines = line_hashes(named.where("id is not null").select("id", "text_hash", text.alias("text")), min_chars)
+        numbered = lines.withColumn("batch", F.expr(f"cast((cast(id as decimal(20)) - {low}) div {step} as int)"))
+        with passing(numbered, "line-hashes", by="batch") as lines:
+            drops = [_drops(lines.where(F.col("batch") == n), runs) for n in range(-(-(high - low + 1) // step))]
+            lost = reduce(DataFrame.union, drops).groupBy("id", "text_hash").agg(F.collect_set("at").alias("lost"))
+            named = named.join(stored(lost, "lost-lines"), ["id", "text_hash"], "left")
+        drop = F.col("lost")
+    split = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    out = named.select("row", drop.alias("lost"), split.alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("lost"))
+    cut = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")
+    values = {c: F.col("row").getField(c) for c in docs.columns if c not in ("n_lines", "n_dropped")}
+    values[text_col] = F.when(F.col("lost").isNull(), text).otherwise(cut)
     return out.select(
-        *[F.col("_text").alias(c) if c == text_col else F.col(c) for c in columns],
-        F.col("_n").alias("n_lines"),
-        F.when(F.col("_drop").isNull(), F.lit(0)).otherwise(F.col("_d")).cast("long").alias("n_dropped"),
+        *[value.alias(c) for c, value in values.items()],
+        F.size("lines").cast("long").alias("n_lines"),
+        F.when(F.col("lost").isNull(), F.lit(0)).otherwise(F.size("lost")).cast("long").alias("n_dropped"),
     )
 
 
