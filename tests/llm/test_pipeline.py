@@ -24,6 +24,31 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in run(spark, str(tmp_path)).collect()} == set(found)
 
 
+def test_columns_of_any_name_pass_every_stage(spark, tmp_path):
+    names = ["_id", "_text", "_row", "_key", "row", "key", "clean", "n_lines", "spans", "score", "id", "lost", "a.b"]
+    text = " ".join(f"word{i}" for i in range(60))  # made-up text, shared by both but for one line
+    docs = spark.createDataFrame(
+        [(i, f"{text}\n{' '.join(f'{w}{i}' for w in 'abcdefghijklmnopq' * 9)}", "en", *[f"{n}-{i}" for n in names]) for i in (1, 2)],
+        ["doc_id", "text", "lang", *names],
+    )
+    spark.createDataFrame([(1, text)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = docs
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    assert {tuple(r)[3:] for r in kept.collect()} == {tuple(f"{n}-{i}" for n in names) for i in (1, 2)}
+
+
+def test_documents_without_a_language_are_labelled(spark, tmp_path):
+    # made-up sentences of two languages
+    texts = {"de": "der Hund und die Katze schlafen nicht im Garten", "en": "the dog and the cat are not asleep in the garden"}
+    rows = [(i, f"{texts[lang]} {i}", lang) for i, lang in enumerate(["de", "en"] * 5)]
+    rows += [(20, "die Katze und der Garten", None), (21, "the cat and the garden", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in language(spark, docs, str(tmp_path)).collect()}
+    assert len(found) == 12 and (found[0], found[1], found[20], found[21]) == ("de", "en", "de", "en")
+
+
 def test_unlabelled_documents_stay(spark, tmp_path):
     rows = [(1, "A plain text", None), (2, "你好", None), (3, None, None), (4, "12 + 30!", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 U64 = np.uint64
 CHUNK_BYTES = 1 << 20
@@ -57,6 +59,11 @@ def field_of(text_col: str, id_col: str) -> str | None:
     return text_col.removeprefix(f"{id_col}.") if text_col.startswith(f"{id_col}.") else None
 
 
+def result_type(frame: DataFrame, id_col: str, others: str) -> T.StructType:
+    """The id of ``frame`` as ``id``, whatever its type and the names in it, and the columns that ``others`` declares."""
+    return T.StructType([T.StructField("id", frame.select(id_col).schema[0].dataType), *T.StructType.fromDDL(others)])
+
+
 def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES, field: str | None = None) -> Iterator[Chunk]:
     """Cut a batch of (id, text) into chunks of about ``size`` bytes of whole texts; null reads as empty.
 

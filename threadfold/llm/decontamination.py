@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.llm.buffers import LOWER, Chunk, Words, chunks, covered, field_of, runs_of
+from threadfold.llm.buffers import LOWER, Chunk, Words, chunks, covered, field_of, result_type, runs_of
 from threadfold.llm.components import stored
 
 SHARD_BYTES = 2 << 20
@@ -259,10 +259,9 @@ def find_passages(
 
     def scan(source: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
         phrases = phrases_of(block, window)
-        kind = source.schema["id"].dataType.simpleString()
         return source.mapInArrow(
             partial(_scan, shared=spark.sparkContext.broadcast(phrases), cut=cut, field=field),
-            f"id {kind}, n_words long, n_hit long, spans {SPANS}, items array<string>, clean string",
+            result_type(source, "id", f"n_words long, n_hit long, spans {SPANS}, items array<string>, clean string"),
         )
 
     block: list[tuple[str, str]] = []

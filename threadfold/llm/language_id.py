@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadfold.llm.buffers import LOWER, chunks, field_of
+from threadfold.llm.buffers import LOWER, chunks, field_of, result_type
 
 SEGMENT = 1024
 UNDETERMINED = "und"
@@ -46,7 +46,8 @@ def learn(
     """Draw a bounded sample of text per language from labelled documents.
 
     Of each language about ``documents`` documents, chosen by the hash
-    ``order``, give up to ``sample_bytes`` bytes in all; that is all that reaches
+    ``order``, give up to ``sample_bytes`` bytes in all, a longer text one piece
+    of a twelfth of that from a place set by the hash; that is all that reaches
     the driver. Rows without label or letters teach nothing.
     """
     order = F.xxhash64(text_col) if order is None else order
@@ -58,9 +59,10 @@ def learn(
     for lang, n in sizes.items():
         share = F.when(F.col(lang_col) == lang, F.lit(int(min(1.0, documents / n) * (1 << 30)))).otherwise(share)
     each = sample_bytes // 12
+    start = F.pmod(F.xxhash64(order), F.greatest(F.char_length(text_col) - each, F.lit(0)) + 1) + 1
     rows = (
         labelled.where(F.pmod(order, F.lit(1 << 30)) <= share)
-        .select(lang_col, order.alias("_o"), F.substring(text_col, 1, each))
+        .select(lang_col, order.alias("_o"), F.substring(text_col, start.cast("int"), F.lit(each)))
         .collect()
     )
     out: dict[str, bytes] = {}
@@ -193,11 +195,11 @@ def identify(docs: DataFrame, samples: Samples, id_col: str = "doc_id", text_col
     struct that carries whole rows along; then name its own text, as in ``row.text``.
     """
     field = field_of(text_col, id_col)
-    kind = docs.select(id_col).dtypes[0][1]
     texts = [] if field else [F.col(text_col).cast("string")]
-    return docs.select(F.col(id_col).alias("_id"), *texts).mapInArrow(
-        partial(_identify, samples=samples, field=field), f"_id {kind}, lang_pred string, score double, has_letters boolean"
-    ).withColumnRenamed("_id", id_col)
+    return docs.select(F.col(id_col).alias("id"), *texts).mapInArrow(
+        partial(_identify, samples=samples, field=field),
+        result_type(docs, id_col, "lang_pred string, score double, has_letters boolean"),
+    ).withColumnRenamed("id", id_col)
 
 
 def split_of(id_col: str, parts: int) -> Column:
