@@ -19,6 +19,7 @@ from threadfold.operators import (
     related,
     relations,
     reply_graph,
+    similar_names,
     similar_titles,
     threads,
     validity,
@@ -79,6 +80,7 @@ CASES = [
     (jobs.existing_questions_for_drafts, similar_titles.SIMILAR_QUESTIONS_SQL, False),
     (jobs.related_questions_by_followers, related.RELATED_QUESTIONS_SQL, False),
     (jobs.find_like_rings, related.LIKE_RINGS_SQL, False),
+    (jobs.suggest_draft_authors, similar_names.SUGGEST_AUTHORS_SQL, False),
     (writes.clean_forum, validity.LEFT_OUT_SQL, False),
 ]
 

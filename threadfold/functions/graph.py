@@ -1,8 +1,10 @@
-"""Groups of linked nodes."""
+"""Groups of linked nodes, and how closely they are linked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadfold.functions.steps import stored
@@ -30,3 +32,82 @@ def linked_groups(edges: DataFrame) -> DataFrame:
         roots = jumped.select("node", "root")
         if not jumped.where("moved").limit(1).count():
             return roots
+
+
+def circles(edges: DataFrame) -> DataFrame:
+    """Groups in which every node reaches every other along the directed ``edges`` (a, b): (node, root).
+
+    Only nodes in a group of at least two appear; ``root`` is the smallest.
+
+    Every node learns the first node that reaches it and the first that it
+    reaches, in an order drawn anew each round by hashing. Where both are the
+    same, the node belongs to that one's group. Other groups lie wholly among
+    nodes that agree in both, so only edges between such nodes stay for the
+    next round. As the order is random, rounds grow with the logarithm of the
+    number of nodes, also along chains.
+    """
+    edges = edges.where("a <> b").select("a", "b").distinct()
+    found = []
+    while True:
+        # a node without an edge in or out is in no group
+        edges = stored(edges)
+        inner = edges.select(F.col("b").alias("a")).intersect(edges.select("a"))
+        edges = stored(edges.join(inner, "a", "left_semi").join(inner.withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b"))
+        if not edges.limit(1).count():
+            break
+        ends = _first_ends(edges, seed=len(found))
+        settled = ends.where("before = after").select("node", F.col("before").alias("pivot"))
+        found.append(settled)
+        rest = ends.where("before <> after")
+        left = edges.join(rest.toDF("a", "before", "after"), "a")
+        edges = left.join(rest.toDF("b", "before", "after"), ["b", "before", "after"]).select("a", "b")
+    if not found:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    every = reduce(DataFrame.union, found)
+    groups = every.groupBy("pivot").agg(F.min("node").alias("root"), F.count("*").alias("n")).where("n > 1")
+    return every.join(groups, "pivot").select("node", "root")
+
+
+def _first_ends(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node the first one that reaches it and the first that it reaches, itself included: (node, before, after)."""
+    ways = edges.select(F.lit(True).alias("ahead"), "a", "b").union(edges.select(F.lit(False), "b", "a"))
+    ways = stored(ways)
+    place = lambda node: F.struct(F.xxhash64(F.lit(seed), node).alias("at"), F.col(node).alias("id"))
+    first = stored(ways.select("ahead", F.col("a").alias("node")).distinct().withColumn("first", place("node")))
+    while True:
+        near = ways.join(first.withColumnRenamed("node", "a"), ["ahead", "a"]).groupBy("ahead", F.col("b").alias("node")).agg(F.min("first").alias("near"))
+        step = first.join(near, ["ahead", "node"], "left").select("ahead", "node", F.col("first").alias("old"), F.least("first", "near").alias("first"))
+        step = stored(step)
+        # what reaches the first node reaches this one as well
+        jump = step.select("ahead", F.col("node").alias("id"), F.col("first").alias("next"))
+        step = step.withColumn("id", F.col("first.id")).join(jump, ["ahead", "id"])
+        step = stored(step.select("ahead", "node", F.col("next").alias("first"), (F.col("next") != F.col("old")).alias("moved")))
+        first = step.select("ahead", "node", "first")
+        if not step.where("moved").limit(1).count():
+            break
+    ends = first.groupBy("node").agg(
+        F.max(F.when(F.col("ahead"), F.col("first.id"))).alias("before"), F.max(F.when(~F.col("ahead"), F.col("first.id"))).alias("after")
+    )
+    return stored(ends)
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """How deep each node of the undirected ``edges`` (a, b) sits in the core: (node, core).
+
+    ``core`` is the largest k for which the node belongs to a set whose members
+    all have k neighbours in the set. Starting from the number of neighbours,
+    each node lowers its value to the largest k for which k neighbours have at
+    least k, until nothing changes. Neighbours are counted by value before they
+    meet, so a node with very many is no burden for one task.
+    """
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    cores = stored(both.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("core")))
+    down = Window.partitionBy("node").orderBy(F.desc("value"))
+    while True:
+        near = both.join(cores.select(F.col("node").alias("b"), F.col("core").alias("value")), "b").groupBy(F.col("a").alias("node"), "value")
+        counts = near.agg(F.count("*").alias("n")).withColumn("n", F.sum("n").over(down))
+        lower = counts.groupBy("node").agg(F.max(F.least("value", "n")).alias("new"))
+        step = stored(cores.join(lower, "node").select("node", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("moved")))
+        cores = step.select("node", "core")
+        if not step.where("moved").limit(1).count():
+            return cores

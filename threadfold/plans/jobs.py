@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadfold.functions.ids import max_id
 from threadfold.operators import (
     changes,
+    communities,
     digests,
     experts,
     fair_karma,
@@ -26,6 +27,7 @@ from threadfold.operators import (
     related,
     relations,
     reply_graph,
+    similar_names,
     similar_titles,
     sketches,
     threads,
@@ -373,3 +375,18 @@ def find_like_rings(spark: SparkSession, root: str) -> DataFrame:
 def fair_karma_of_users(spark: SparkSession, root: str) -> DataFrame:
     """Likes per question of every user, drawn towards the forum's norm where questions are few."""
     return fair_karma.fair_karma(load_forum(spark, root))
+
+
+def answer_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Circles of users who all reach each other by answering questions."""
+    return communities.answer_circles(load_forum(spark, root))
+
+
+def active_core(spark: SparkSession, root: str) -> DataFrame:
+    """How deep every user and question sits in the web of likes."""
+    return communities.active_core(load_forum(spark, root))
+
+
+def suggest_draft_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Users with nearly the name that a draft gives as its author, where nobody has exactly that name."""
+    return similar_names.suggest_authors(read_table(spark, root, "users"), read_table(spark, root, "question_drafts"))
