@@ -10,9 +10,10 @@ import pytest
 from tests.oracle import assert_same
 from tests.small_forum import small_forum
 from threadfold.functions.ids import assign_dense_ids
-from threadfold.operators import changes
+from threadfold.operators import changes, validity
 from threadfold.plans import writes
 from threadfold.sources.snapshots import committed_attempt
+from threadfold.sources.tables import load_forum
 
 CASES = [
     (writes.append_likes, changes.APPEND_LIKES_SQL),
@@ -113,3 +114,14 @@ def test_published_tables_are_complete_plain_parquet(spark, testdata, job, table
     # another Parquet reader sees the same rows
     rows = duckdb.sql(f"SELECT * FROM read_parquet('{path.removeprefix('file:')}/*.parquet')").fetchall()
     assert Counter(rows) == Counter(map(tuple, result.collect()))
+
+
+def test_rows_left_out_are_found_without_sorting_all_others(spark, testdata):
+    forum = load_forum(spark, str(testdata / "odd"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = validity.left_out(forum, validity.valid_part(forum))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

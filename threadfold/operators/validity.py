@@ -25,8 +25,13 @@ def _complete(forum: Forum, table: str) -> DataFrame:
     return forum.table(table).select(*S.columns(table)).dropna(subset=list(S.REQUIRED[table]))
 
 
-def _having(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    return rows.join(parents.select(F.col("id").alias(column)), column, "left_semi").select(*rows.columns)
+def _having(rows: DataFrame, column: str, parents: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``column`` is an id of ``parents``; ``left_anti``: the others.
+
+    Only the ids are held in memory: rows needn't be sorted, however many refer to one id.
+    """
+    ids = parents.select(F.col("id").alias(column)).hint("shuffle_hash")
+    return rows.join(ids, column, how).select(*rows.columns)
 
 
 def valid_part(forum: Forum) -> Forum:
@@ -52,11 +57,16 @@ def valid_part(forum: Forum) -> Forum:
 def left_out(forum: Forum, valid: Forum) -> DataFrame:
     """Ids and links of ``forum`` without any row in ``valid``: ``table_name, id, user_id, question_id``."""
     nothing = F.lit(None).cast("bigint")
+    gone = {table: _having(forum.table(table).select("id"), "id", valid.table(table), "left_anti") for table in ENTITIES}
+    for table in LINKS:
+        links = forum.table(table).select("user_id", "question_id")
+        gone[table] = _having(links, "user_id", valid.users, "left_anti").union(
+            _having(links, "question_id", valid.questions, "left_anti")
+        )
     parts = []
-    for table, keys in [*((t, ["id"]) for t in ENTITIES), *((t, ["user_id", "question_id"]) for t in LINKS)]:
-        gone = forum.table(table).select(*keys).distinct().join(valid.table(table).select(*keys), keys, "left_anti")
-        columns = [F.col(c) if c in keys else nothing.alias(c) for c in ("id", "user_id", "question_id")]
-        parts.append(gone.select(F.lit(table).alias("table_name"), *columns))
+    for table, rows in gone.items():
+        columns = [F.col(c) if c in rows.columns else nothing.alias(c) for c in ("id", "user_id", "question_id")]
+        parts.append(rows.distinct().select(F.lit(table).alias("table_name"), *columns))
     return reduce(DataFrame.unionByName, parts)
 
 
