@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from threadfold.functions import graph
 from threadfold.functions.graph import circles, core_numbers
 from threadfold.plans import jobs
 
@@ -92,3 +93,12 @@ def test_active_core_matches_removal_one_by_one(spark, testdata, export):
 def test_core_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
     assert {r.core for r in core_numbers(edges).collect()} == {1}
+
+
+def test_circles_bring_no_table_to_the_driver(spark, monkeypatch):
+    plans, plain = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or plain(rows))
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4)]
+    found = circles(spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.root for r in found.collect()} == plain_circles(edges)
+    assert any("Join" in plan for plan in plans) and not any("BroadcastExchange" in plan for plan in plans)

@@ -45,27 +45,37 @@ def circles(edges: DataFrame) -> DataFrame:
     nodes that agree in both, so only edges between such nodes stay for the
     next round. As the order is random, rounds grow with the logarithm of the
     number of nodes, also along chains.
+
+    Tables are dealt out for every join: broadcasting them would bring each one
+    to the driver in every round.
     """
     edges = edges.where("a <> b").select("a", "b").distinct()
     found = []
     while True:
         # a node without an edge in or out is in no group
         edges = stored(edges)
-        inner = edges.select(F.col("b").alias("a")).intersect(edges.select("a"))
-        edges = stored(edges.join(inner, "a", "left_semi").join(inner.withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b"))
+        inner = edges.select(F.col("b").alias("a")).distinct().join(_dealt(edges.select("a").distinct()), "a", "left_semi")
+        inner = stored(inner)
+        edges = edges.join(_dealt(inner), "a", "left_semi").join(_dealt(inner.toDF("b")), "b", "left_semi").select("a", "b")
+        edges = stored(edges)
         if not edges.limit(1).count():
             break
         ends = _first_ends(edges, seed=len(found))
         settled = ends.where("before = after").select("node", F.col("before").alias("pivot"))
         found.append(settled)
         rest = ends.where("before <> after")
-        left = edges.join(rest.toDF("a", "before", "after"), "a")
-        edges = left.join(rest.toDF("b", "before", "after"), ["b", "before", "after"]).select("a", "b")
+        left = edges.join(_dealt(rest.toDF("a", "before", "after")), "a")
+        edges = left.join(_dealt(rest.toDF("b", "before", "after")), ["b", "before", "after"]).select("a", "b")
     if not found:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     every = reduce(DataFrame.union, found)
     groups = every.groupBy("pivot").agg(F.min("node").alias("root"), F.count("*").alias("n")).where("n > 1")
-    return every.join(groups, "pivot").select("node", "root")
+    return every.join(_dealt(groups), "pivot").select("node", "root")
+
+
+def _dealt(nodes: DataFrame) -> DataFrame:
+    """``nodes``, one row per key, to be joined by dealing out both sides; the other side isn't sorted, however often it has a key."""
+    return nodes.hint("shuffle_hash")
 
 
 def _first_ends(edges: DataFrame, seed: int) -> DataFrame:
@@ -75,12 +85,12 @@ def _first_ends(edges: DataFrame, seed: int) -> DataFrame:
     place = lambda node: F.struct(F.xxhash64(F.lit(seed), node).alias("at"), F.col(node).alias("id"))
     first = stored(ways.select("ahead", F.col("a").alias("node")).distinct().withColumn("first", place("node")))
     while True:
-        near = ways.join(first.withColumnRenamed("node", "a"), ["ahead", "a"]).groupBy("ahead", F.col("b").alias("node")).agg(F.min("first").alias("near"))
-        step = first.join(near, ["ahead", "node"], "left").select("ahead", "node", F.col("first").alias("old"), F.least("first", "near").alias("first"))
+        near = ways.join(_dealt(first.withColumnRenamed("node", "a")), ["ahead", "a"]).groupBy("ahead", F.col("b").alias("node")).agg(F.min("first").alias("near"))
+        step = first.join(_dealt(near), ["ahead", "node"], "left").select("ahead", "node", F.col("first").alias("old"), F.least("first", "near").alias("first"))
         step = stored(step)
         # what reaches the first node reaches this one as well
         jump = step.select("ahead", F.col("node").alias("id"), F.col("first").alias("next"))
-        step = step.withColumn("id", F.col("first.id")).join(jump, ["ahead", "id"])
+        step = step.withColumn("id", F.col("first.id")).join(_dealt(jump), ["ahead", "id"])
         step = stored(step.select("ahead", "node", F.col("next").alias("first"), (F.col("next") != F.col("old")).alias("moved")))
         first = step.select("ahead", "node", "first")
         if not step.where("moved").limit(1).count():

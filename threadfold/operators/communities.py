@@ -20,11 +20,11 @@ def answer_circles(forum: Forum) -> DataFrame:
     users = all_ids(forum.users)
     asked = forum.questions.select(F.col("id").alias("question_id"), F.col("author_id").alias("a")).distinct()
     replied = forum.replies.select("question_id", F.col("user_id").alias("b")).distinct()
-    edges = asked.join(replied, "question_id").select("a", "b").distinct()
-    edges = edges.join(users.toDF("a"), "a", "left_semi").join(users.toDF("b"), "b", "left_semi")
+    edges = asked.join(replied.hint("merge"), "question_id").select("a", "b").distinct()
+    edges = edges.join(users.toDF("a").hint("merge"), "a", "left_semi").join(users.toDF("b").hint("merge"), "b", "left_semi")
     found = circles(edges)
     sizes = found.groupBy("root").agg(F.count("*").alias("circle_size"))
-    return found.join(sizes, "root").select(F.col("node").alias("user_id"), F.col("root").alias("circle_id"), "circle_size")
+    return found.join(sizes.hint("merge"), "root").select(F.col("node").alias("user_id"), F.col("root").alias("circle_id"), "circle_size")
 
 
 def active_core(forum: Forum) -> DataFrame:
