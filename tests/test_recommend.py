@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from threadfold.operators import recommend
+from threadfold.schema import SCHEMAS
 from threadfold.sources.tables import forum_from_frames, load_forum
 
 
@@ -84,3 +85,14 @@ def test_chunked_rank_ranges_give_the_same_answer(spark, testdata, monkeypatch):
     monkeypatch.setattr(recommend, "RANK_CHUNK", 3)
     forum = load_forum(spark, str(testdata / "odd"))
     assert _got(recommend.recommend_questions(forum, 4)) == _brute(forum, 4)
+
+
+def test_no_more_ranks_are_looked_up_than_can_matter(spark, monkeypatch):
+    # made-up forum: one author with 2 questions, one with 20; the user liked one of the first author's
+    questions = [(q, "t", "b", 8) for q in (1, 2)] + [(q, "t", "b", 9) for q in range(10, 30)]
+    tables = {"users": [(1, "A", "A")], "questions": questions, "replies": [], "question_follows": [(1, 10)], "question_likes": [(1, 1)]}
+    forum = forum_from_frames(**{name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()})
+    ranks, plain = [], recommend._rank_range
+    monkeypatch.setattr(recommend, "_rank_range", lambda *a: ranks.append(plain(*a)) or ranks[-1])
+    assert _got(recommend.recommend_questions(forum, 10)) == _brute(forum, 10)
+    assert [r.count() for r in ranks] == [2 + 10, 0]

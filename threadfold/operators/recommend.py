@@ -10,22 +10,23 @@ The result is exact for this score without scoring every user against every
 question. Within one author every question has the same affinity, so only
 that author's first ``k`` admissible questions in popularity order can
 matter, and those sit at ranks ``1 .. k + m``, where m counts the author's
-questions the user liked. Candidate ranks therefore cost ``k`` per (user,
-author) pair plus one per like, and are looked up with an equi-join on
-``(author, rank)``, which spreads a prolific author over many tasks. The
-same construction over the forum-wide popularity order supplies questions
-by authors the user never engaged with. Ranks within an author come
+questions the user liked. Candidate ranks therefore cost at most ``k`` per
+(user, author) pair plus one per like, never more than the author has
+questions, and nothing if the user liked them all. They are looked up with an
+equi-join on ``(author, rank)``, which spreads a prolific author over many
+tasks. Only users whom these authors leave short of ``k`` questions need others:
+the same construction over the forum-wide popularity order supplies them. Ranks within an author come
 from one range-partitioned global order, and the final top ``k`` per user is
-taken in two salted stages, so neither a hot author nor a hot user lands on a
+cut down in every task before it is dealt out by user, so neither a hot author nor a hot user lands on a
 single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadfold.functions.ids import assign_dense_ids, rank_within, top_k_per_group
+from threadfold.functions.ids import assign_dense_ids, rank_within
 from threadfold.functions.keys import all_ids
 from threadfold.operators.metrics import unique_questions
 from threadfold.session import ensure_checkpoint_dir
@@ -54,18 +55,19 @@ RANK_CHUNK = 4096
 def _rank_range(df: DataFrame, keys: list[str], total: str, rank_col: str) -> DataFrame:
     """``keys`` repeated for ranks ``1 .. total``.
 
-    A range is first cut into chunks of ``RANK_CHUNK`` ranks that are hashed
+    A longer range is first cut into chunks of ``RANK_CHUNK`` ranks that are hashed
     over tasks, so a user with a huge range does not expand on one task.
     """
     chunk = F.lit(RANK_CHUNK)
-    chunks = df.select(
+    short = df.where(F.col(total) <= chunk).select(*keys, F.explode(F.sequence(F.lit(1).cast("bigint"), total)).alias(rank_col))
+    chunks = df.where(F.col(total) > chunk).select(
         *keys,
         total,
         F.explode(F.sequence(F.lit(0), ((F.col(total) - 1) / chunk).cast("bigint"))).alias("_c"),
     ).repartition(*keys, "_c")
     first = F.col("_c") * chunk + 1
     last = F.least(F.col(total), (F.col("_c") + 1) * chunk)
-    return chunks.select(*keys, F.explode(F.sequence(first, last)).alias(rank_col))
+    return short.union(chunks.select(*keys, F.explode(F.sequence(first, last)).alias(rank_col)))
 
 
 def recommend_questions(forum: Forum, k: int = 10) -> DataFrame:
@@ -102,30 +104,39 @@ def recommend_questions(forum: Forum, k: int = 10) -> DataFrame:
         .groupBy("user_id", "author_id")
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    author_totals = affinity.join(liked_by_author, ["user_id", "author_id"], "left").select(
-        "user_id", "author_id", (F.coalesce("m", F.lit(0)) + k).alias("total")
+    # stored, so that Spark can split the pairs of a prolific author in the join
+    sizes = by_author.groupBy("author_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    m = F.coalesce("m", F.lit(0))
+    offers = (
+        affinity.join(liked_by_author, ["user_id", "author_id"], "left")
+        .join(sizes, "author_id")
+        .where(F.col("n") > m)
+        .select("user_id", "author_id", "aff", F.least(m + k, "n").alias("total"), (F.col("n") - m).alias("free"))
+        .checkpoint()
     )
     from_authors = (
-        _rank_range(author_totals, ["user_id", "author_id"], "total", "arank")
+        _rank_range(offers, ["user_id", "author_id", "aff"], "total", "arank")
         .join(by_author, ["author_id", "arank"], "inner")
-        .join(affinity, ["user_id", "author_id"], "inner")
         .select("user_id", "question_id", "author_id", "aff", "pop")
     )
 
-    # the forum-wide popularity order, for authors the user never engaged with
+    # the forum-wide popularity order, for users whose authors have fewer than k questions left for them
+    served = offers.groupBy("user_id").agg(F.sum("free").alias("free")).where(F.col("free") >= k)
+    short = users.join(served, "user_id", "left_anti")
     own = unique_questions(forum).select(
         F.col("author_id").alias("user_id"), F.col("id").alias("question_id")
     )
     excluded = (
         liked.unionByName(own)
         .distinct()
+        .join(short, "user_id", "left_semi")
         .join(overall.select("question_id"), "question_id", "left_semi")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    user_totals = users.join(excluded, "user_id", "left").select(
+    user_totals = short.join(excluded, "user_id", "left").select(
         "user_id", (F.coalesce("m", F.lit(0)) + k).alias("total")
-    )
+    ).checkpoint()
     from_everyone = (
         _rank_range(user_totals, ["user_id"], "total", "grank")
         .join(overall, "grank", "inner")
@@ -139,12 +150,9 @@ def recommend_questions(forum: Forum, k: int = 10) -> DataFrame:
         .groupBy("user_id", "question_id")
         .agg(F.max("aff").alias("aff"), F.max("pop").alias("pop"))
     )
-    top = top_k_per_group(
-        candidates,
-        "user_id",
-        [F.col("aff").desc(), F.col("pop").desc(), F.col("question_id").asc()],
-        k,
-    )
+    # Spark keeps k rows per user in every task before it brings a user's rows together
+    best = Window.partitionBy("user_id").orderBy(F.col("aff").desc(), F.col("pop").desc(), F.col("question_id").asc())
+    top = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return top.select(
         "user_id",
         "question_id",
