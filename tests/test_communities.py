@@ -95,6 +95,16 @@ def test_core_of_a_chain(spark):
     assert {r.core for r in core_numbers(edges).collect()} == {1}
 
 
+def test_settled_links_are_not_counted_again(spark, monkeypatch):
+    # a long chain falls link by link from its ends, beside a group of 40 in which all are linked
+    chain, group = [(i, i + 1) for i in range(12)], [(a, b) for a in range(100, 140) for b in range(100, a)]
+    looked, plain = [], graph._supported
+    monkeypatch.setattr(graph, "_supported", lambda links, *rest: looked.append(links.count()) or plain(links, *rest))
+    edges = chain + group
+    assert {r.node: r.core for r in core_numbers(spark.createDataFrame(edges, "a long, b long")).collect()} == plain_cores(edges)
+    assert len(looked) > 4 and max(looked[2:]) < 10 < len(edges) < looked[0]
+
+
 def test_circles_bring_no_table_to_the_driver(spark, monkeypatch):
     plans, plain = [], graph.stored
     monkeypatch.setattr(graph, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or plain(rows))

@@ -105,19 +105,55 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """How deep each node of the undirected ``edges`` (a, b) sits in the core: (node, core).
 
     ``core`` is the largest k for which the node belongs to a set whose members
-    all have k neighbours in the set. Starting from the number of neighbours,
-    each node lowers its value to the largest k for which k neighbours have at
-    least k, until nothing changes. Neighbours are counted by value before they
-    meet, so a node with very many is no burden for one task.
+    all have k neighbours in the set.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    cores = stored(both.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("core")))
+    # with every edge stored both ways, both sides hold all nodes and get the same cores
+    return two_sided_cores(edges.select("a", "b").union(edges.select("b", "a")))[0]
+
+
+def two_sided_cores(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The core numbers of all ``a`` and of all ``b``, where ``links`` (a, b) lead from one side to the other: (node, core).
+
+    Starting from the number of links, the sides take turns: a node's value
+    falls to the largest k for which k of its neighbours have at least k, until
+    nothing changes. ``support`` counts the neighbours that have at least the
+    node's own value. After the first turns few values still fall, so a turn
+    only takes losses off the support, and looks at all neighbours again only
+    where too little is left.
+    """
+    links = stored(links.select("a", "b").distinct())
+    degrees = stored(links.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("core")))
+    here, there = "a", "b"
+    cores = {here: stored(_supported(links, here, there, degrees))}
+    cores[there] = stored(_supported(links, there, here, cores[here]))
+    fallen = degrees.withColumnRenamed("core", "old").join(cores[there], "node").where("core < old").select("node", "old", "core")
+    fallen = stored(fallen)
+    while fallen.limit(1).count():
+        lost = links.join(fallen.withColumnRenamed("node", there), there).groupBy(F.col(here).alias("node"), "old", F.col("core").alias("new")).agg(F.count("*").alias("n"))
+        lost = lost.join(cores[here], "node").where("new < core AND core <= old").groupBy("node", "core", "support").agg(F.sum("n").alias("n"))
+        lost = stored(lost.select("node", "core", (F.col("support") - F.col("n")).alias("support")))
+        weak = lost.where("support < core").select("node", F.col("core").alias("old"))
+        near = links.join(weak.select(F.col("node").alias(here)), here)
+        again = stored(_supported(near, here, there, cores[there]).join(weak, "node"))
+        news = lost.where("support >= core").union(again.select("node", "core", "support"))
+        news = news.select("node", F.struct("core", "support").alias("new"))
+        own = F.struct("core", "support")
+        cores[here] = stored(cores[here].join(news, "node", "left").select("node", F.coalesce("new", own).alias("now")).select("node", "now.*"))
+        fallen = again.select("node", "old", "core")
+        here, there = there, here
+    return cores["a"].select("node", "core"), cores["b"].select("node", "core")
+
+
+def _supported(links: DataFrame, here: str, there: str, cores: DataFrame) -> DataFrame:
+    """For each node ``here`` the largest k for which k neighbours have at least k, and how many have: (node, core, support).
+
+    Neighbours are counted by value before they meet, so a node with very many
+    is no burden for one task.
+    """
+    near = links.join(cores.select(F.col("node").alias(there), F.col("core").alias("value")), there)
+    counts = near.groupBy(F.col(here).alias("node"), "value").agg(F.count("*").alias("n"))
     down = Window.partitionBy("node").orderBy(F.desc("value"))
-    while True:
-        near = both.join(cores.select(F.col("node").alias("b"), F.col("core").alias("value")), "b").groupBy(F.col("a").alias("node"), "value")
-        counts = near.agg(F.count("*").alias("n")).withColumn("n", F.sum("n").over(down))
-        lower = counts.groupBy("node").agg(F.max(F.least("value", "n")).alias("new"))
-        step = stored(cores.join(lower, "node").select("node", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("moved")))
-        cores = step.select("node", "core")
-        if not step.where("moved").limit(1).count():
-            return cores
+    counts = counts.withColumn("n", F.sum("n").over(down))
+    # of the values that give the same k, the lowest counts all neighbours with at least k
+    best = counts.groupBy("node").agg(F.max(F.struct(F.least("value", "n").alias("core"), F.col("n").alias("support"))).alias("best"))
+    return best.select("node", "best.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadfold.functions.graph import circles, core_numbers
+from threadfold.functions.graph import circles, two_sided_cores
 from threadfold.functions.keys import all_ids
 from threadfold.sources.tables import Forum
 
@@ -34,9 +34,11 @@ def active_core(forum: Forum) -> DataFrame:
     questions that each have k likes from or for others of the set; 0 without
     likes. Repeated likes count once, those of unknown users or questions never.
     """
-    member = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
     users, questions = all_ids(forum.users), all_ids(forum.questions)
     likes = forum.likes.join(users.toDF("user_id"), "user_id", "left_semi").join(questions.toDF("question_id"), "question_id", "left_semi")
-    cores = core_numbers(likes.select(member("user", "user_id").alias("a"), member("question", "question_id").alias("b")))
-    everybody = users.select(member("user", "id").alias("node")).union(questions.select(member("question", "id")))
-    return everybody.join(cores, "node", "left").select("node.kind", "node.id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
+    found = two_sided_cores(likes.select(F.col("user_id").alias("a"), F.col("question_id").alias("b")))
+    parts = []
+    for kind, ids, cores in zip(("user", "question"), (users, questions), found):
+        every = ids.join(cores.withColumnRenamed("node", "id"), "id", "left")
+        parts.append(every.select(F.lit(kind).alias("kind"), "id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+    return parts[0].union(parts[1])
