@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from threadfold.llm.suffix_dedup import decode, dedup_bytes, front_code, merge, suffix_dedup_report
 
 
@@ -62,6 +64,27 @@ def test_crowded_anchors_are_split(spark):
             assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == expected(texts, length)
 
 
+def test_splitting_crowded_anchors_reads_no_text_again(spark):
+    rng = random.Random(5)  # made-up texts: one passage with surroundings of its own each time
+    passage = "".join(rng.choices("abcdefgh", k=60))
+    texts = ["".join(rng.choices("xyé", k=12)) + passage + "".join(rng.choices("xyé", k=12)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def texts_read(group_rows):
+        read = spark.sparkContext.accumulator(0)
+
+        @F.udf("string")
+        def counted(text):
+            read.add(1)
+            return text
+
+        found = sorted(dedup_bytes(docs.withColumn("text", counted("text")), length=20, group_rows=group_rows).collect())
+        assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == expected(texts, 20)
+        return read.value
+
+    assert texts_read(group_rows=5) == texts_read(group_rows=1000) > 0
+
+
 def test_report_on_documents(spark, testdata):
     path = str(testdata / "sf0.001")
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect())

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from threadfold.llm.buffers import (
     BYTE_BASE,
     BYTE_VALUES,
+    CHUNK_BYTES,
     U64,
     Rolling,
     anchors,
@@ -66,6 +67,28 @@ def _marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             )
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All bytes that strings around each place asked for may have; the place then counts from the first of them."""
+    names = ["gram", "around", "n", "lo", "hi", "at", "text"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    held: list[tuple] = []
+
+    def out() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
+
+    for batch in batches:
+        for text, asked in zip(batch.column(0), batch.column(1).to_pylist()):
+            data = text.as_py()
+            for x in asked:
+                left = max(0, x["at"] - x["hi"])
+                held.append((*[x[k] for k in names[:5]], x["at"] - left, data[left : x["at"] + length - x["lo"]]))
+            if len(held) * 2 * length > CHUNK_BYTES:
+                yield out()
+                held = []
+    if held:
+        yield out()
+
+
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """The length of the common prefix, at least ``known``."""
     end = min(len(a), len(b))
@@ -137,7 +160,7 @@ def merge(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted runs of the suffixes asked for, one row per run and range of suffixes."""
+    """Front-coded sorted runs of the suffixes at the given places, one row per run and range of suffixes."""
     held: list[tuple[bytes, bytes, int]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -157,14 +180,9 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterato
 
     size = 0
     for batch in batches:
-        for text, asked in zip(batch.column(0), batch.column(1).to_pylist()):
-            data = text.as_py().encode()
-            for x in asked:
-                at = x["at"]
-                head = (x["gram"] % 2**64).to_bytes(HEAD)
-                right, left = data[at : at + length - x["lo"]], data[max(0, at - x["hi"]) : at]
-                held.append((head + right, left[::-1], x["around"]))
-                size += 2 * length
+        for gram, around, at, text in zip(*[c.to_pylist() for c in batch.columns]):
+            held.append(((gram % 2**64).to_bytes(HEAD) + text[at:], text[:at][::-1], around))
+            size += 2 * length
             if size > RUN_BYTES:
                 yield from flush()
                 size = 0
@@ -247,35 +265,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the strings around each place asked for into blocks, by how far before it they start.
+    """Cut the strings around each place into blocks, by how far before it they start.
 
     All strings of a block have its middle in common, which takes the part of
     the anchor; a block whose middle doesn't fit into the text has no strings.
     """
-    for batch in batches:
-        for key, text, asked in zip(*batch.columns):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            hashes = Rolling(BYTE_VALUES[data], BYTE_BASE)
-            at, low, high, owner = (asked.values.field(k).to_numpy() for k in ("at", "lo", "hi", "around"))
-            at, low, high = (x.astype(np.int64) for x in (at, low, high))
-            step = (high - low) // BLOCKS + 1
-            for k in range(BLOCKS):
-                lo = low + k * step
-                hi = np.minimum(lo + step - 1, high)
-                fits = np.flatnonzero((lo <= hi) & (lo <= at) & (at + length - hi <= len(data)))
-                x, lo, hi = at[fits], lo[fits], hi[fits]
-                left, right = np.maximum(x - hi, 0), np.minimum(x + length - lo, len(data))
-                block = mix((lo * 2 * length + hi).astype(U64))
-                middle = mix(hashes.runs(x - lo, x + length - hi) + block)
-                around = mix(hashes.runs(left, right) + block + ((x - left) * 2 * length + right - x).astype(U64))
-                numbers = [pa.array(c.astype(np.int32)) for c in (x, lo, hi)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(owner[fits]), pa.array(np.full(len(x), key.as_py())), *numbers,
-                        pa.array(middle.view(np.int64)), pa.array(around.view(np.int64)),
-                    ],
-                    ["owner", "key", "at", "lo", "hi", "gram", "around"],
-                )
+    rows = max(1, CHUNK_BYTES // (2 * length))
+    for batch in (whole.slice(first, rows) for whole in batches for first in range(0, len(whole), rows)):
+        texts = batch.column(4).to_pylist()
+        ends = np.cumsum([len(x) for x in texts])
+        begins = np.concatenate(([0], ends[:-1]))
+        hashes = Rolling(BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], BYTE_BASE)
+        key, at, low, high = (c.to_numpy().astype(np.int64) for c in batch.columns[:4])
+        step = (high - low) // BLOCKS + 1
+        for k in range(BLOCKS):
+            lo = low + k * step
+            hi = np.minimum(lo + step - 1, high)
+            fits = np.flatnonzero((lo <= hi) & (lo <= at) & (at + length - hi <= ends - begins))
+            x, lo, hi = (begins + at)[fits], lo[fits], hi[fits]
+            left, right = np.maximum(x - hi, begins[fits]), np.minimum(x + length - lo, ends[fits])
+            block = mix((lo * 2 * length + hi).astype(U64))
+            middle = mix(hashes.runs(x - lo, x + length - hi) + block)
+            around = mix(hashes.runs(left, right) + block + ((x - left) * 2 * length + right - x).astype(U64))
+            numbers = [pa.array(c.astype(np.int32)) for c in (at[fits], lo, hi)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[fits]), *numbers, pa.array(middle.view(np.int64)), pa.array(around.view(np.int64))],
+                ["key", "at", "lo", "hi", "gram", "around"],
+            )
 
 
 def _repeated(places: DataFrame, own: list[str], source: DataFrame, length: int, group_rows: int) -> DataFrame:
@@ -286,6 +302,8 @@ def _repeated(places: DataFrame, own: list[str], source: DataFrame, length: int,
     anchor with more than ``group_rows`` different surroundings would crowd one
     task of the sort, so its strings are cut into blocks with longer anchors,
     until few are left or a block is a single string, which needs no sorting.
+    Texts are joined once: the bytes around each place are stored, and what is
+    sorted or cut into blocks is read from there.
     """
     spark = source.sparkSession
     whole = [(-F.col("hi")).alias("start"), (F.lit(length) - F.col("lo")).alias("end")]
@@ -297,32 +315,33 @@ def _repeated(places: DataFrame, own: list[str], source: DataFrame, length: int,
     classes = members.where("mixed").groupBy("around").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "at", "gram", "lo", "hi")).alias("one")
     )
-    classes = stored(classes.select("around", "n", "one.*"), "surroundings")
-    found = classes.where("n > 1").select("around", *whole)
-
-    def texts_of(some: DataFrame) -> DataFrame:
-        asked = some.groupBy("key").agg(F.collect_list(F.struct("at", "gram", "around", "lo", "hi")).alias("asked"))
-        return source.join(asked, "key").select("key", "text", "asked")
-
-    crowded = stored(classes.groupBy("gram").count().where(F.col("count") > group_rows).select("gram"), "crowded-anchors")
-    if not crowded.isEmpty():
-        blocks = texts_of(classes.join(crowded, "gram", "left_semi")).mapInArrow(
-            partial(_blocks, length=length), "owner long, key long, at int, lo int, hi int, gram long, around long"
-        )
-        found = found.union(_repeated(blocks, ["owner"], source, length, group_rows))
-        classes = classes.join(crowded, "gram", "left_anti")
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts_of(classes).select("text", "asked").mapInArrow(
-        partial(_runs, length=length, parts=parts),
-        "part int, shared array<int>, rests binary, sizes array<int>, lefts array<binary>, around array<long>",
+    asked = classes.select("around", "n", "one.*").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "around", "n", "lo", "hi", "at")).alias("asked")
+    )
+    pieces = source.join(asked, "key").select("text", "asked").mapInArrow(
+        partial(_pieces, length=length), "gram long, around long, n long, lo int, hi int, at int, text binary"
     )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merged(batches, length)
 
-    found = found.union(runs.groupBy("part").applyInArrow(merged, "around long, start int, end int"))
-    found = stored(found, "repeated-strings")
+    with passing(pieces, "surroundings") as few:
+        found = few.where("n > 1").select("around", *whole)
+        crowded = stored(few.groupBy("gram").count().where(F.col("count") > group_rows).select("gram"), "crowded-anchors")
+        if not crowded.isEmpty():
+            many = few.join(crowded, "gram", "left_semi").select(F.col("around").alias("key"), "at", "lo", "hi", "text")
+            blocks = many.mapInArrow(
+                partial(_blocks, length=length), "key long, at int, lo int, hi int, gram long, around long"
+            )
+            found = found.union(_repeated(blocks, ["key"], many.select("key", "text"), length, group_rows))
+            few = few.join(crowded, "gram", "left_anti")
+        runs = few.select("gram", "around", "at", "text").mapInArrow(
+            partial(_runs, length=length, parts=parts),
+            "part int, shared array<int>, rests binary, sizes array<int>, lefts array<binary>, around array<long>",
+        )
+        found = found.union(runs.groupBy("part").applyInArrow(merged, "around long, start int, end int"))
+        found = stored(found.distinct(), "repeated-strings")
     return members.where("mixed").join(found, "around").select(*own, "start", "end").union(
         members.where("not mixed").select(*own, *whole)
     )
@@ -350,7 +369,8 @@ def dedup_bytes(
     found = found.select("key", F.explode(F.arrays_zip("gram", "around", "at")).alias("x")).select(
         "key", "x.*", F.lit(0).alias("lo"), F.lit(length - max(1, length // 4)).alias("hi")
     )
-    spans = _repeated(found, ["key", "at"], source, length, group_rows).groupBy("key").agg(
+    texts = source.select("key", F.col("text").cast("binary").alias("text"))
+    spans = _repeated(found, ["key", "at"], texts, length, group_rows).groupBy("key").agg(
         F.collect_list(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")
     )
     kind = source.schema["id"].dataType.simpleString()
